@@ -26,6 +26,7 @@ from tidesync.operators.classify import (
     NEW,
     NOOP,
     OLD,
+    STORED_FLAG,
     UPDATE,
     classify,
     key_join,
@@ -39,13 +40,18 @@ CHANGES = (INSERT, UPDATE, DELETE)
 
 
 def next_state(result: DataFrame) -> DataFrame:
-    """The table after the change: every row except deleted ones, without ``action``."""
-    return result.where(F.col(ACTION).isNull() | (F.col(ACTION) != DELETE)).drop(ACTION)
+    """The table after the change, without ``action``: deleted rows leave, and
+    a conflicted key that was not stored does not appear."""
+    act = F.col(ACTION)
+    keep = act.isNull() | (act != DELETE)
+    if STORED_FLAG in result.columns:
+        keep = keep & (act.isNull() | (act != CONFLICTED) | F.col(STORED_FLAG))
+    return result.where(keep).drop(ACTION, STORED_FLAG)
 
 
 def change_feed(result: DataFrame) -> DataFrame:
     """Only rows that really changed: inserts, updates and deletes."""
-    return result.where(F.col(ACTION).isin(*CHANGES))
+    return result.where(F.col(ACTION).isin(*CHANGES)).drop(STORED_FLAG)
 
 
 def change_summary(result: DataFrame, actions: Sequence[str] = (INSERT, UPDATE, DELETE, NOOP, CONFLICTED)) -> DataFrame:
@@ -59,9 +65,11 @@ def change_summary(result: DataFrame, actions: Sequence[str] = (INSERT, UPDATE,
     return counts.select(F.expr(f"stack({len(actions)}, {pairs}) as (action, rows)"))
 
 
-def _result(target: DataFrame, source: DataFrame, spec: TableSpec, classified: DataFrame, conflict_col: str | None = None) -> DataFrame:
+def _result(
+    target: DataFrame, source: DataFrame, spec: TableSpec, classified: DataFrame, conflict_col: str | None = None, old_values: Sequence[str] = ()
+) -> DataFrame:
     scols = [c for c in source.columns if c != conflict_col]
-    return resulting_rows(classified, target.columns, spec, scols)
+    return resulting_rows(classified, target.columns, spec, scols, old_values=old_values)
 
 
 def merge(
@@ -75,6 +83,7 @@ def merge(
     mode: str = NULL_SAFE,
     conflict_col: str | None = None,
     compared: Sequence[str] | None = None,
+    old_values: Sequence[str] = (),
 ) -> DataFrame:
     """MERGE with no-op updates skipped.
 
@@ -96,12 +105,21 @@ def merge(
         classified = classified.withColumn(ACTION, F.when(act == UPDATE, F.lit(NOOP)).otherwise(act))
     if not insert:
         classified = classified.where(act.isNull() | (act != INSERT))
-    return _result(target, source, spec, classified, conflict_col)
+    return _result(target, source, spec, classified, conflict_col, old_values)
 
 
-def sync_snapshot(target: DataFrame, snapshot: DataFrame, spec: TableSpec, *, mode: str = NULL_SAFE, conflict_col: str | None = None, compared: Sequence[str] | None = None) -> DataFrame:
+def sync_snapshot(
+    target: DataFrame,
+    snapshot: DataFrame,
+    spec: TableSpec,
+    *,
+    mode: str = NULL_SAFE,
+    conflict_col: str | None = None,
+    compared: Sequence[str] | None = None,
+    old_values: Sequence[str] = (),
+) -> DataFrame:
     """Make the table match a full snapshot with the fewest row changes."""
-    return merge(target, snapshot, spec, delete=True, mode=mode, conflict_col=conflict_col, compared=compared)
+    return merge(target, snapshot, spec, delete=True, mode=mode, conflict_col=conflict_col, compared=compared, old_values=old_values)
 
 
 def update_if_changed(target: DataFrame, source: DataFrame, spec: TableSpec, *, mode: str = NULL_SAFE, compared: Sequence[str] | None = None) -> DataFrame:

@@ -35,6 +35,7 @@ IN_TARGET = "_in_target"
 IN_SOURCE = "_in_source"
 CONFLICT = "_conflict"
 ACTION = "action"
+STORED_FLAG = "_stored"
 
 INSERT, UPDATE, DELETE, NOOP, CONFLICTED = "insert", "update", "delete", "noop", "conflict"
 
@@ -145,12 +146,15 @@ def resulting_rows(
     source_columns: Sequence[str],
     *,
     keep: Sequence[str] = (),
+    old_values: Sequence[str] = (),
 ) -> DataFrame:
     """The row each key ends up with: written rows for insert and update, the
     stored row otherwise (for ``delete`` it is the row that goes away).
 
     Updates copy assignable columns, keep preserved ones, and recompute computed
     columns; inserts take every supplied column and recompute computed columns.
+    ``old_values`` adds the stored value of those columns as ``_old_<name>``
+    (for instance the partition a row leaves).
     """
     keys = list(spec.keys)
     assigned = set(spec.assigned(target_columns, source_columns))
@@ -176,7 +180,13 @@ def resulting_rows(
         else:
             value = F.when(is_insert, F.lit(None)).otherwise(stored)
         cols.append(value.alias(c))
-    out = classified.select(*cols, act, *[col(k) for k in keep])
+    out = classified.select(
+        *cols,
+        act,
+        F.col(OLD).isNotNull().alias(STORED_FLAG),
+        *[col(k) for k in keep],
+        *[old(c).alias(f"_old_{c}") for c in old_values],
+    )
     if spec.computed:
         written = act.isin(INSERT, UPDATE)
         out = out.withColumns({c: F.when(written, expr).otherwise(col(c)) for c, expr in spec.computed_columns().items()})

@@ -73,10 +73,12 @@ def _feed_output(result: DataFrame) -> DataFrame:
     return result.select(col(KEY), F.col(ACTION), *[col(c) for c in CATALOG_COLUMNS[1:]])
 
 
-def sync_result(catalog: DataFrame, lines: DataFrame, *, mode: str = NULL_SAFE, spec: TableSpec = CATALOG_SPEC) -> DataFrame:
+def sync_result(
+    catalog: DataFrame, lines: DataFrame, *, mode: str = NULL_SAFE, spec: TableSpec = CATALOG_SPEC, old_values: tuple[str, ...] = ()
+) -> DataFrame:
     """Every stored or incoming product with its action and resulting row."""
     source = snapshot_source(lines)
-    return sync_snapshot(catalog, source, spec, mode=mode, conflict_col="_conflict")
+    return sync_snapshot(catalog, source, spec, mode=mode, conflict_col="_conflict", old_values=old_values)
 
 
 # --- queries ------------------------------------------------------------------

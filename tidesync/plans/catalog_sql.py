@@ -207,3 +207,69 @@ SELECT c.category,
   CAST(coalesce(b.n, 0) AS BIGINT) AS rows_before, CAST(coalesce(a.n, 0) AS BIGINT) AS rows_after
 FROM cats c LEFT JOIN b ON c.category IS NOT DISTINCT FROM b.category LEFT JOIN a ON c.category IS NOT DISTINCT FROM a.category
 """
+
+# Accepted rows and conflicts of every file, with the file's position.
+ALL_FILES = """
+WITH files AS (SELECT feed_file, max(snapshot_ts) AS snapshot_ts, row_number() OVER (ORDER BY max(snapshot_ts), feed_file) AS file_seq
+               FROM catalog_feed GROUP BY feed_file),
+d AS (SELECT DISTINCT feed_file, product_id, supplier_code, sku, name, description, category, unit_price, size, color
+      FROM catalog_feed WHERE product_id IS NOT NULL),
+k AS (SELECT feed_file, product_id, count(*) AS versions FROM d GROUP BY ALL),
+acc AS (SELECT d.*, files.snapshot_ts, files.file_seq FROM d JOIN k USING (feed_file, product_id) JOIN files USING (feed_file)
+        WHERE k.versions = 1),
+conf AS (SELECT k.feed_file, k.product_id, files.file_seq FROM k JOIN files USING (feed_file) WHERE versions > 1)
+"""
+
+READ_FEED_SQL = ALL_FILES + """
+SELECT feed_file, snapshot_ts, product_id, supplier_code, sku, name, description, category, unit_price, size, color
+FROM acc WHERE file_seq = 1
+"""
+
+FEED_QUARANTINE_SQL = ALL_FILES + """
+SELECT feed_file, line_no, NULL::BIGINT AS product_id, 'null_key' AS reason FROM catalog_feed WHERE product_id IS NULL
+UNION ALL
+SELECT c.feed_file, c.line_no, c.product_id, 'conflict' FROM catalog_feed c JOIN conf USING (feed_file, product_id)
+"""
+
+FEED_KEY_CHECK_SQL = ALL_FILES + """
+, per AS (SELECT feed_file, max(snapshot_ts) AS snapshot_ts, max(received_at) AS received_at, count(*) AS lines,
+                 count(*) FILTER (WHERE product_id IS NULL) AS null_key_lines FROM catalog_feed GROUP BY feed_file),
+dist AS (SELECT feed_file, count(*) AS n FROM d GROUP BY feed_file),
+kk AS (SELECT feed_file, count(*) FILTER (WHERE versions > 1) AS conflicted_keys,
+              count(*) FILTER (WHERE versions = 1) AS accepted_keys FROM k GROUP BY feed_file)
+SELECT p.feed_file, p.snapshot_ts, p.received_at, p.lines, p.null_key_lines,
+       p.lines - p.null_key_lines - coalesce(dist.n, 0) AS repeated_lines,
+       coalesce(kk.conflicted_keys, 0) AS conflicted_keys, coalesce(kk.accepted_keys, 0) AS accepted_keys,
+       EXISTS (SELECT 1 FROM per o WHERE o.snapshot_ts > p.snapshot_ts AND o.received_at < p.received_at) AS late
+FROM per p LEFT JOIN dist USING (feed_file) LEFT JOIN kk USING (feed_file)
+"""
+
+CATALOG_LATEST_ACCEPTED_SQL = ALL_FILES + """
+SELECT product_id, feed_file, snapshot_ts, supplier_code, sku, name, description, category, unit_price, size, color
+FROM acc QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY snapshot_ts DESC) = 1
+"""
+
+_PAIR_DIFF = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _COLS)
+
+SNAPSHOT_PAIR_DIFF_SQL = ALL_FILES + f"""
+, n AS (SELECT max(file_seq) AS n FROM files),
+keys AS (SELECT product_id, file_seq FROM acc WHERE file_seq >= 2
+         UNION SELECT product_id, file_seq + 1 FROM acc WHERE file_seq + 1 <= (SELECT n FROM n)),
+x AS (
+  SELECT k.product_id, k.file_seq,
+    CASE WHEN b.product_id IS NULL THEN 'insert' WHEN a.product_id IS NULL THEN 'delete'
+         WHEN {_PAIR_DIFF} THEN 'update' END AS action
+  FROM keys k
+  LEFT JOIN acc a ON a.product_id = k.product_id AND a.file_seq = k.file_seq
+  LEFT JOIN acc b ON b.product_id = k.product_id AND b.file_seq = k.file_seq - 1
+  WHERE NOT EXISTS (SELECT 1 FROM conf c WHERE c.product_id = k.product_id AND c.file_seq IN (k.file_seq, k.file_seq - 1)))
+SELECT files.feed_file, x.product_id, x.action FROM x JOIN files USING (file_seq) WHERE x.action IS NOT NULL
+"""
+
+SUPPLIER_CHANGE_RATE_SQL = ALL_FILES + f"""
+SELECT files.feed_file, a.supplier_code, count(*) AS present, count(*) FILTER (WHERE {_PAIR_DIFF}) AS changed,
+       (count(*) FILTER (WHERE {_PAIR_DIFF}))::DOUBLE / count(*) AS rate
+FROM acc a JOIN acc b ON a.product_id = b.product_id AND b.file_seq = a.file_seq - 1
+JOIN files ON files.file_seq = a.file_seq
+GROUP BY files.feed_file, a.supplier_code
+"""

@@ -24,35 +24,35 @@ from tidesync.functions.names import col
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    value = spark.conf.get(CHECKPOINT_CONF, None)
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and staged writes.
+
+    It is the cluster's ``spark.checkpoint.dir``. When the session names none,
+    a folder inside the session's warehouse (the shared location where the
+    cluster keeps its tables) is used instead, never a machine-local temp dir.
+    """
+    value = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if value:
         return value
-    return spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{warehouse.rstrip('/')}/_tidesync_checkpoints"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``SparkContext`` checkpoints go to ``spark.checkpoint.dir``.
-
-    The folder must be set by the cluster (a shared file system). Without it
-    there is nowhere reliable to cut lineage, so this raises.
-    """
+    """Make sure ``SparkContext`` checkpoints go to the shared checkpoint folder."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder to run jobs that cut lineage")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for staged data of this run."""
     root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder to stage writes")
     return f"{root.rstrip('/')}/tidesync-{name}-{uuid.uuid4().hex}"
 
 

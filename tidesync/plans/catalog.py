@@ -358,3 +358,15 @@ def price_band_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.where(~F.col("price_band").eqNullSafe(expected)).select(
         col(KEY), "unit_price", F.col("price_band").alias("stored_band"), expected.alias("expected_band")
     )
+
+
+def catalog_csv_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Export the catalog as CSV in the supplier's format and read it back with
+    the declared types; the result equals the stored catalog exactly."""
+    from tidesync.sources.csv import read_csv, write_csv
+    from tidesync.sources.sink import scratch_path
+
+    catalog = read_table(spark, data_dir, CATALOG)
+    target = path or scratch_path(spark, "csv-export")
+    write_csv(catalog, target)
+    return read_csv(spark, target, catalog.schema)

@@ -273,3 +273,5 @@ FROM acc a JOIN acc b ON a.product_id = b.product_id AND b.file_seq = a.file_seq
 JOIN files ON files.file_seq = a.file_seq
 GROUP BY files.feed_file, a.supplier_code
 """
+
+CATALOG_CSV_EXPORT_SQL = "SELECT * FROM product_catalog"

@@ -58,7 +58,7 @@ def snapshot_source(lines: DataFrame, keep_conflicts: bool = True) -> DataFrame:
     Inserts take ``created`` from the file's snapshot time and ``modified`` NULL;
     the spec ignores both in the change test and keeps them on update.
     """
-    acc = accepted_rows(lines, KEY, COMPARED, group=("snapshot_ts",), keep_conflicts=keep_conflicts)
+    acc = accepted_rows(lines, KEY, COMPARED, group=(), keep_conflicts=keep_conflicts, carry=("snapshot_ts",))
     extra = [F.col("_conflict")] if keep_conflicts else []
     return acc.select(
         col(KEY),

@@ -205,7 +205,7 @@ def replay_files(
     of a step is harmless). Each step reads the table written by the previous
     one, so lineage never grows across files.
     """
-    from tidesync.operators.changes import change_feed, next_state
+    from tidesync.operators.changes import change_feed
     from tidesync.plans.catalog import sync_result
     from tidesync.sources.sink import write_changed, write_table
 
@@ -217,12 +217,11 @@ def replay_files(
     for name in names:
         current = spark.read.parquet(table).select(*[col(c) for c in CATALOG_COLUMNS])
         result = sync_result(current, snapshot_lines(feed, file=name), old_values=(partition_col,))
-        changes = change_feed(result)
-        changes.drop(f"_old_{partition_col}").withColumn("feed_file", F.lit(name)).write.mode("overwrite").option(
+        done = write_changed(spark, table, result, partition_col, old_partition_col=f"_old_{partition_col}")
+        staged = spark.read.parquet(done["staged"])
+        change_feed(staged).drop(f"_old_{partition_col}").withColumn("feed_file", F.lit(name)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("feed_file").parquet(changes_dir)
-        state = next_state(result).drop(f"_old_{partition_col}")
-        write_changed(spark, table, state, changes, partition_col, old_partition_col=f"_old_{partition_col}")
     return spark.read.parquet(table).select(*[col(c) for c in CATALOG_COLUMNS])
 
 

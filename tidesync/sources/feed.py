@@ -57,24 +57,29 @@ def accepted_rows(
     values: Sequence[str],
     group: Sequence[str] = ("feed_file", "snapshot_ts"),
     keep_conflicts: bool = True,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per ``(group, key)`` with a non-NULL key.
 
-    Columns: ``group``, ``key``, ``_conflict`` (the key has differing lines)
-    and the value columns (NULL for conflicted keys). With
-    ``keep_conflicts=False`` only accepted keys are returned.
+    Columns: ``group``, ``key``, ``carry``, ``_conflict`` (the key has
+    differing lines) and the value columns (NULL for conflicted keys). With
+    ``keep_conflicts=False`` only accepted keys are returned. ``carry`` names
+    columns that are constant within a group (such as a file's snapshot time);
+    they ride along as aggregates instead of widening the grouping key, so
+    the output stays hash-partitioned on exactly ``(group, key)``.
     """
     group = list(group)
     vals = F.struct(*[col(c) for c in values])
     agg = (
         lines.where(col(key).isNotNull())
         .groupBy(*[col(g) for g in group], col(key))
-        .agg(F.min(vals).alias("_lo"), F.max(vals).alias("_hi"))
+        .agg(F.min(vals).alias("_lo"), F.max(vals).alias("_hi"), *[F.max(col(c)).alias(c) for c in carry])
     )
     conflict = ~F.col("_lo").eqNullSafe(F.col("_hi"))
     out = agg.select(
         *[col(g) for g in group],
         col(key),
+        *[col(c) for c in carry],
         conflict.alias("_conflict"),
         *[F.when(~conflict, F.col("_lo").getField(c)).alias(c) for c in values],
     )

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidesync.functions.names import col
+from tidesync.functions.names import col, quote
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -64,68 +64,80 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
-def touched_partitions(changes: DataFrame, old_col: str, new_col: str) -> DataFrame:
-    """Partition values a change feed touches: the old and the new value of every
-    changed row (a row that moves touches both). Partition values are few, so
-    the result is small."""
-    return (
-        changes.select(F.explode(F.array(col(old_col), col(new_col))).alias("_part"))
-        .distinct()
-    )
-
-
 def write_changed(
     spark: SparkSession,
     path: str,
-    new_state: DataFrame,
-    changes: DataFrame,
+    result: DataFrame,
     partition_col: str,
     *,
     old_partition_col: str | None = None,
+    action_col: str = "action",
 ) -> dict:
-    """Rewrite only the partitions of ``path`` that hold a real change.
-
-    ``new_state`` is the whole table after the change, ``changes`` the change
-    feed (with the old partition value in ``old_partition_col`` for updates and
-    deletes). Returns what was done: the rewritten and emptied partition values.
+    """Rewrite only the partitions of the table at ``path`` that hold a real change.
+
+    ``result`` is a change result (every row with its ``action``; deleted rows
+    keep their stored values; ``old_partition_col`` holds the partition a row
+    had before). It is staged once in the checkpoint folder, so the plan that
+    reads the table runs once and the table can then be overwritten. One small
+    aggregation over the staged rows gives, per partition value, whether a row
+    changed there and how many rows remain; only those partitions are written.
+    Returns the rewritten and emptied partition values and the staged copy of
+    ``result`` (for writing a change feed without recomputing it).
     """
+    from tidesync.operators.changes import next_state
+
     old_col = old_partition_col or partition_col
-    touched = [r["_part"] for r in touched_partitions(changes, old_col, partition_col).collect()]
+    staged_path = scratch_path(spark, "stage")
+    result.write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    act = F.col(action_col)
+    changed = act.isin("insert", "update", "delete")
+    remains = act.isNull() | (act != "delete")
+    if "_stored" in staged.columns:
+        remains = remains & (act.isNull() | (act != "conflict") | F.col("_stored"))
+    marks = staged.select(
+        F.explode(
+            F.array(
+                F.struct(col(old_col).alias("_part"), (changed & F.col("_stored") if "_stored" in staged.columns else changed).alias("_touch"), F.lit(0).alias("_n")),
+                F.struct(col(partition_col).alias("_part"), changed.alias("_touch"), remains.cast("int").alias("_n")),
+            )
+        ).alias("m")
+    ).select("m.*")
+    # One row per partition value: a short list, safe to bring to the driver.
+    parts = marks.groupBy("_part").agg(F.max("_touch").alias("touched"), F.sum("_n").alias("rows")).collect()
+    touched = [(r["_part"], r["rows"]) for r in parts if r["touched"]]
     if not touched:
-        return {"rewritten": [], "emptied": []}
-    has_null = any(v is None for v in touched)
-    values = [v for v in touched if v is not None]
-    in_touched = col(partition_col).isin(values) if values else F.lit(False)
-    if has_null:
-        in_touched = in_touched | col(partition_col).isNull()
-    staged = scratch_path(spark, "stage")
-    new_state.where(in_touched).write.mode("overwrite").partitionBy(partition_col).parquet(staged)
-    rows = spark.read.parquet(staged)
-    present = {r[partition_col] for r in rows.select(partition_col).distinct().collect()}
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
-    emptied = [v for v in touched if v not in present]
+        return {"rewritten": [], "emptied": [], "staged": staged_path}
+    rewritten = [v for v, n in touched if n > 0]
+    emptied = [v for v, n in touched if n == 0]
+    if rewritten:
+        keep = [v for v in rewritten if v is not None]
+        cond = col(partition_col).isin(keep) if keep else F.lit(False)
+        if any(v is None for v in rewritten):
+            cond = cond | col(partition_col).isNull()
+        rows = next_state(staged.where(cond)).drop(*[c for c in staged.columns if c.startswith("_old_")])
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
     for value in emptied:
-        _empty_partition(spark, path, partition_col, value, rows.schema)
-    return {"rewritten": sorted([v for v in touched if v in present], key=str), "emptied": emptied}
+        _empty_partition(spark, path, partition_col, value)
+    return {"rewritten": sorted(rewritten, key=str), "emptied": emptied, "staged": staged_path}
 
 
-def _empty_partition(spark: SparkSession, path: str, partition_col: str, value, schema) -> None:
+def _empty_partition(spark: SparkSession, path: str, partition_col: str, value) -> None:
     """Overwrite one partition with no rows.
 
     A static-partition ``INSERT OVERWRITE`` of an empty result clears that
-    partition and writes nothing back; no other partition is touched.
+    partition and writes nothing back; no other partition is touched. The
+    table is registered only for the statement, over the existing folder.
     """
-    view = f"_tidesync_target_{uuid.uuid4().hex}"
-    spark.read.parquet(path).createOrReplaceTempView(view)
-    literal = "NULL" if value is None else "'" + str(value).replace("'", "''") + "'"
-    others = ", ".join(f"`{f.name}`" for f in schema.fields if f.name != partition_col)
+    schema = spark.read.parquet(path).schema
+    literal = "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    others = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote(f.name)}" for f in schema.fields if f.name != partition_col)
     table = f"_tidesync_t_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE TABLE {table} ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in schema.fields)}) USING parquet PARTITIONED BY (`{partition_col}`) LOCATION '{path}'")
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({quote(partition_col)}) LOCATION '{location}'")
     try:
-        spark.sql(f"MSCK REPAIR TABLE {table}")
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition_col}` = {literal}) SELECT {others} FROM {view} WHERE false"
-        )
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({quote(partition_col)} = {literal})")
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({quote(partition_col)} = {literal}) SELECT {others} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.dropTempView(view)

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidesync.functions.names import col
-from tidesync.operators.changes import change_feed, next_state
 from tidesync.plans.catalog import CATALOG_COLUMNS, sync_result
 from tidesync.sources.sink import write_changed, write_table
 
@@ -67,14 +66,7 @@ def apply_file(spark: SparkSession, lines: DataFrame, batch_id: int, table_dir:
     else:
         current = spark.read.parquet(_catalog_path(table_dir)).select(*[col(c) for c in CATALOG_COLUMNS])
         result = sync_result(current, lines, old_values=(partition_col,))
-        write_changed(
-            spark,
-            _catalog_path(table_dir),
-            next_state(result).drop(f"_old_{partition_col}"),
-            change_feed(result),
-            partition_col,
-            old_partition_col=f"_old_{partition_col}",
-        )
+        write_changed(spark, _catalog_path(table_dir), result, partition_col, old_partition_col=f"_old_{partition_col}")
     entry = spark.createDataFrame(
         [(batch_id, name, ts, status)], "batch_id long, feed_file string, snapshot_ts timestamp_ntz, status string"
     )

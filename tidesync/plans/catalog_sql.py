@@ -188,9 +188,8 @@ CATALOG_CHANGED_PARTITIONS_SQL = NEWEST_SNAPSHOT + f"""
   UNION ALL SELECT s.product_id, s.category FROM acc s
    WHERE s.product_id NOT IN (SELECT product_id FROM product_catalog) ),
 after2 AS (
-  SELECT a.product_id, coalesce(s.category, a.category) AS category FROM after a LEFT JOIN acc s USING (product_id)
-  -- a conflicted stored row keeps its category
-  WHERE TRUE),
+  SELECT a.product_id, CASE WHEN s.product_id IS NOT NULL THEN s.category ELSE a.category END AS category
+  FROM after a LEFT JOIN acc s USING (product_id)),
 touched AS (
   SELECT t.category FROM acc s JOIN product_catalog t USING (product_id) WHERE {_DIFF}
   UNION ALL SELECT s.category FROM acc s JOIN product_catalog t USING (product_id) WHERE {_DIFF}

@@ -45,6 +45,7 @@ def snapshot_events(
     values: Sequence[str],
     *,
     mode: str = NULL_SAFE,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Events of replaying files 1..``file_count`` onto ``initial``.
 
@@ -52,17 +53,23 @@ def snapshot_events(
     position in snapshot order), ``_conflict`` and the value columns (see
     :func:`tidesync.sources.feed.accepted_rows`). Returns columns ``key``,
     ``seq``, ``action``, ``before`` (values before the event), ``after``
-    (values after it) and ``present`` (key present after the event).
+    (values after it) and ``present`` (key present after the event), plus
+    ``stored_extra``: the stored row's ``carry`` columns (NULL for keys that
+    were not stored), so callers need not join the stored table again.
     """
     vals_type = initial.select(F.struct(*[col(c) for c in values]).alias("v")).schema["v"].dataType
+    extra = F.struct(*[col(c) for c in carry]) if carry else F.lit(None).cast("struct<_none:int>")
+    extra_type = initial.select(extra.alias("x")).schema["x"].dataType
     stored = initial.select(
-        col(key), F.lit(0).alias("seq"), F.lit(STORED).alias("kind"), F.struct(*[col(c) for c in values]).alias("vals")
+        col(key), F.lit(0).alias("seq"), F.lit(STORED).alias("kind"), F.struct(*[col(c) for c in values]).alias("vals"),
+        extra.alias("_extra"),
     )
     seen = appearances.select(
         col(key),
         F.col("file_seq").cast("int").alias("seq"),
         F.when(F.col("_conflict"), F.lit("conflict")).otherwise(F.lit("accepted")).alias("kind"),
         F.when(~F.col("_conflict"), F.struct(*[col(c).cast(vals_type[c].dataType).alias(c) for c in values])).alias("vals"),
+        F.lit(None).cast(extra_type).alias("_extra"),
     )
     rows = stored.unionByName(seen)
     w = Window.partitionBy(col(key)).orderBy("seq")
@@ -79,6 +86,7 @@ def snapshot_events(
         .withColumn("_cur", F.last(F.when(F.col("kind") != "conflict", F.col("vals")), ignorenulls=True).over(before_row))
         .withColumn("_cur_incl", F.last(F.when(F.col("kind") != "conflict", F.col("vals")), ignorenulls=True).over(upto))
         .withColumn("_is_last", F.lead("seq").over(w).isNull())
+        .withColumn("stored_extra", F.first("_extra", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     )
     rows = rows.withColumn("_present_before", F.coalesce(F.lag("_present_after").over(w), F.lit(False)))
 
@@ -112,13 +120,14 @@ def snapshot_events(
         F.col("_is_last") & F.col("_present_after") & (F.col("seq") < F.lit(file_count)),
         event(F.col("seq") + 1, F.lit("delete"), F.col("_cur_incl"), F.col("_cur_incl"), F.lit(False)),
     )
-    events = rows.select(col(key), F.explode(F.filter(F.array(gap_delete, main, trailing), lambda e: e.isNotNull())).alias("e"))
-    return events.select(col(key), "e.*")
+    events = rows.select(
+        col(key), "stored_extra", F.explode(F.filter(F.array(gap_delete, main, trailing), lambda e: e.isNotNull())).alias("e")
+    )
+    return events.select(col(key), "e.*", "stored_extra")
 
 
 def with_audit(
     events: DataFrame,
-    initial: DataFrame,
     key: str,
     files: DataFrame,
     *,
@@ -127,7 +136,8 @@ def with_audit(
     modified: str = "modified",
 ) -> DataFrame:
     """Add the file (``feed_file``, ``snapshot_ts``) of each event and the audit
-    and computed columns after it: ``created`` is the stored one until the key
+    and computed columns after it (the events must carry the stored row's
+    audit and computed columns in ``stored_extra``): ``created`` is the stored one until the key
     is (re)inserted, then that file's snapshot time; ``modified`` is the stored
     one until a re-insert, then NULL; each computed column keeps its stored
     value until the key is first written (insert or update), after which it is
@@ -135,10 +145,9 @@ def with_audit(
     over the values after the event (a function from a column name to a
     Column)."""
     computed = computed or {}
-    audit_cols = [created, modified, *computed]
-    stored_audit = initial.select(col(key), F.struct(*[col(c) for c in audit_cols]).alias("_audit"))
+    # The file table has one row per delivered file; broadcasting it is safe.
     ev = events.join(F.broadcast(files.select(F.col("file_seq").cast("int").alias("seq"), "feed_file", "snapshot_ts")), "seq", "left")
-    ev = ev.join(stored_audit, key, "left")
+    ev = ev.withColumn("_audit", F.col("stored_extra"))
     w = Window.partitionBy(col(key)).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_insert = F.last(F.when(F.col("action") == "insert", F.col("snapshot_ts")), ignorenulls=True).over(w)
     any_insert = F.max((F.col("action") == "insert").cast("int")).over(w) == 1
@@ -155,7 +164,7 @@ def with_audit(
 
     for c, rule in computed.items():
         out = out.withColumn(c, F.when(F.col("_written"), rule(after)).otherwise(F.col("_audit").getField(c)))
-    return out.drop("_audit", "_written")
+    return out.drop("_audit", "_written", "stored_extra")
 
 
 def final_state(events: DataFrame, key: str) -> DataFrame:

@@ -111,13 +111,14 @@ def supplier_change_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- replay -------------------------------------------------------------------
 
 
-def replay_events(catalog: DataFrame, feed: DataFrame) -> DataFrame:
+def replay_events(catalog: DataFrame, feed: DataFrame, with_files: bool = False):
     """Events of applying every file in snapshot order to ``catalog``, with the
     file of each event and the audit and derived columns after it."""
     acc, files = _appearances(feed)
     n = files.count()
-    events = snapshot_events(catalog, acc, n, KEY, COMPARED)
-    return with_audit(events, catalog, KEY, files, computed={"price_band": lambda after: price_band(after("unit_price"))})
+    events = snapshot_events(catalog, acc, n, KEY, COMPARED, carry=("created", "modified", "price_band"))
+    out = with_audit(events, KEY, files, computed={"price_band": lambda after: price_band(after("unit_price"))})
+    return (out, files) if with_files else out
 
 
 def _state_rows(events: DataFrame) -> DataFrame:
@@ -145,8 +146,7 @@ def replay_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file in snapshot order: inserts, updates, deletes, no-ops, conflicts."""
     catalog = read_table(spark, data_dir, CATALOG)
     feed = read_table(spark, data_dir, FEED)
-    files = file_order(feed)
-    events = replay_events(catalog, feed)
+    events, files = replay_events(catalog, feed, with_files=True)
     counts = events.where(F.col("seq") > 0).groupBy("seq").agg(
         *[F.count_if(F.col("action") == a).alias(name) for a, name in
           (("insert", "inserts"), ("update", "updates"), ("delete", "deletes"), ("noop", "noops"), ("conflict", "conflicts"))]

@@ -163,11 +163,16 @@ def file_checks(lines: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
 def file_order(feed: DataFrame) -> DataFrame:
     """One row per file with its position (1, 2, ...) in snapshot order.
 
-    The number of files grows with time, not with the data volume, so this
-    small table is safe to broadcast.
+    The feed's file-name and time columns are scanned once and aggregated to
+    one row per delivered file; that list grows with time, not with the data
+    volume, so it is brought to the driver and handed back as a small local
+    table that later plans can broadcast without scanning the feed again.
     """
-    files = feed.groupBy("feed_file").agg(F.max("snapshot_ts").alias("snapshot_ts"))
-    return files.withColumn("file_seq", F.row_number().over(Window.orderBy("snapshot_ts", "feed_file")))
+    spark = feed.sparkSession
+    files = feed.groupBy("feed_file").agg(F.max("snapshot_ts").alias("snapshot_ts")).collect()
+    ordered = sorted(files, key=lambda r: (r["snapshot_ts"] is None, r["snapshot_ts"], r["feed_file"]))
+    data = [(r["feed_file"], r["snapshot_ts"], i) for i, r in enumerate(ordered, start=1)]
+    return spark.createDataFrame(data, "feed_file string, snapshot_ts timestamp_ntz, file_seq int")
 
 
 def ntz(text: str) -> Column:

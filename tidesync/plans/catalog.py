@@ -21,6 +21,7 @@ from tidesync.functions.compare import both_set_unequal, changed_column_names, o
 from tidesync.functions.fingerprint import row_fingerprint
 from tidesync.functions.names import col
 from tidesync.functions.rules import price_band
+from tidesync.functions.sizing import broadcast_if_small
 from tidesync.operators.changes import change_feed, change_summary, merge, sync_snapshot, update_from
 from tidesync.operators.classify import ACTION, DELETE, INSERT, NEW, NOOP, OLD, UPDATE, classify, new, old
 from tidesync.sources.feed import accepted_rows, file_by_snapshot
@@ -127,7 +128,9 @@ def supplier_scoped_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     result = sync_snapshot(catalog, source, CATALOG_SPEC, conflict_col="_conflict")
-    # Suppliers are far fewer than products; Spark broadcasts this side when small.
+    # A supplier may hold a large share of products, so the supplier list is
+    # broadcast (behind a measured bound) rather than shuffled on supplier_code.
+    covered = broadcast_if_small(covered)
     scoped = result.join(covered, result["supplier_code"] == covered["_covered"], "left")
     act = F.when((F.col(ACTION) == DELETE) & F.col("_covered").isNull(), F.lit(None)).otherwise(F.col(ACTION))
     return _feed_output(change_feed(scoped.withColumn(ACTION, act).drop("_covered")))

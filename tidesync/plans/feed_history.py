@@ -47,8 +47,10 @@ def feed_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def _appearances(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per (file, product): accepted values or conflict, with the file's position."""
     files = file_order(feed)
-    acc = accepted_rows(feed, KEY, COMPARED, group=("feed_file",))
-    # The file table has one row per delivered file; broadcasting it is safe.
+    # Lines are hash-partitioned on the product first: the per-file grouping and
+    # every later per-product join or window reuse that partitioning.
+    acc = accepted_rows(feed.repartition(col(KEY)), KEY, COMPARED, group=("feed_file",))
+    # The file table has one row per delivered file (a local table); broadcasting it is safe.
     acc = acc.join(F.broadcast(files), "feed_file")
     return acc, files
 
@@ -56,7 +58,7 @@ def _appearances(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def catalog_latest_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, its values in the latest file where it was accepted."""
     feed = read_table(spark, data_dir, FEED)
-    acc = accepted_rows(feed, KEY, COMPARED, group=("feed_file", "snapshot_ts"), keep_conflicts=False)
+    acc = accepted_rows(feed.repartition(col(KEY)), KEY, COMPARED, group=("feed_file",), keep_conflicts=False, carry=("snapshot_ts",))
     latest = acc.groupBy(col(KEY)).agg(
         F.max_by(F.struct("feed_file", "snapshot_ts", *[col(c) for c in COMPARED]), F.col("snapshot_ts")).alias("v")
     )
@@ -65,13 +67,42 @@ def catalog_latest_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _consecutive(feed: DataFrame) -> DataFrame:
     """Each file after the first paired with its predecessor, per product:
-    ``_cur``/``_prev`` hold (conflict flag, values) or NULL when absent."""
+    ``_cur``/``_prev`` hold (conflict flag, values) or NULL when absent.
+
+    ``lag``/``lead`` over a product's files (already partitioned by product)
+    find the neighbouring file, so no self-join or extra shuffle is needed; a
+    product missing from the next file yields a pair with ``_cur`` NULL.
+    """
     acc, files = _appearances(feed)
-    state = F.struct(F.col("_conflict").alias("conflict"), *[col(c) for c in COMPARED])
-    later = acc.select(col(KEY), F.col("file_seq"), state.alias("_cur"))
-    earlier = acc.select(col(KEY), (F.col("file_seq") + 1).alias("file_seq"), state.alias("_prev"))
     n = files.count()
-    pairs = later.join(earlier, [KEY, "file_seq"], "full_outer").where((F.col("file_seq") >= 2) & (F.col("file_seq") <= n))
+    state = F.struct(F.col("_conflict").alias("conflict"), *[col(c) for c in COMPARED])
+    w = Window.partitionBy(col(KEY)).orderBy("file_seq")
+    rows = acc.select(col(KEY), F.col("file_seq"), state.alias("_state")).select(
+        col(KEY),
+        "file_seq",
+        "_state",
+        F.lag("file_seq").over(w).alias("_prev_seq"),
+        F.lag("_state").over(w).alias("_prev_state"),
+        F.lead("file_seq").over(w).alias("_next_seq"),
+    )
+    seq = F.col("file_seq")
+    pair_type = rows.select(F.struct(F.lit(0).alias("file_seq"), F.col("_state").alias("_cur"), F.col("_state").alias("_prev")).alias("p")).schema["p"].dataType
+    here = F.when(
+        seq >= 2,
+        F.struct(
+            seq.alias("file_seq"),
+            F.col("_state").alias("_cur"),
+            F.when(F.col("_prev_seq") == seq - 1, F.col("_prev_state")).alias("_prev"),
+        ),
+    )
+    gone = F.when(
+        (F.coalesce(F.col("_next_seq"), F.lit(n + 1)) != seq + 1) & (seq + 1 <= F.lit(n)),
+        F.struct((seq + 1).alias("file_seq"), F.lit(None).cast(pair_type["_cur"].dataType).alias("_cur"), F.col("_state").alias("_prev")),
+    )
+    pairs = rows.select(col(KEY), F.explode(F.filter(F.array(here, gone), lambda x: x.isNotNull())).alias("p")).select(
+        col(KEY), "p.file_seq", "p._cur", "p._prev"
+    )
+    # The file table has one row per delivered file (a local table); broadcasting it is safe.
     return pairs.join(F.broadcast(files.select("file_seq", "feed_file")), "file_seq")
 
 

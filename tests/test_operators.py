@@ -267,3 +267,20 @@ def test_change_summary_includes_zero_counts(spark):
     stored = spark.createDataFrame([(1, "a")], "k long, v string")
     got = {r["action"]: r["rows"] for r in change_summary(sync_snapshot(stored, stored, TableSpec(keys=("k",)))).collect()}
     assert got == {"insert": 0, "update": 0, "delete": 0, "noop": 1, "conflict": 0}
+
+
+def test_diff_operators(spark):
+    from tidesync.operators.diff import changed_rows, changed_rows_strict, match_rows, new_rows, null_only_changes, removed_rows
+
+    schema = "k long, a string, b int"
+    stored = spark.createDataFrame([(1, "x", 1), (2, None, 2), (3, "y", 3), (4, "z", 4)], schema)
+    source = spark.createDataFrame([(1, "x", 1), (2, "q", 2), (3, "Y", None), (5, "n", 5)], schema)
+    spec = TableSpec(keys=("k",))
+    assert sorted(r["k"] for r in match_rows(stored, source, spec).collect()) == [1, 2, 3]
+    got = {r["k"]: r["changed_columns"] for r in changed_rows(stored, source, spec).collect()}
+    assert got == {2: ["a"], 3: ["a", "b"]}
+    assert {r["k"]: r["changed_columns"] for r in changed_rows_strict(stored, source, spec).collect()} == {3: ["a"]}
+    assert {r["k"]: r["null_changed_columns"] for r in null_only_changes(stored, source, spec).collect()} == {2: ["a"]}
+    before = spark.createDataFrame([(1,), (4,)], "k long")
+    assert sorted(r["k"] for r in new_rows(source, before, spec).collect()) == [2, 3, 5]
+    assert [r["k"] for r in removed_rows(stored, source, before, spec).collect()] == [4]

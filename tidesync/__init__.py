@@ -16,10 +16,17 @@ from tidesync.operators.changes import (
     update_set,
 )
 from tidesync.operators.classify import classify
+from tidesync.operators.diff import changed_rows, changed_rows_collated, changed_rows_strict, match_rows, new_rows, removed_rows
 from tidesync.spec import TableSpec
 
 __all__ = [
     "TableSpec",
+    "changed_rows",
+    "changed_rows_collated",
+    "changed_rows_strict",
+    "match_rows",
+    "new_rows",
+    "removed_rows",
     "apply_changes",
     "change_feed",
     "change_summary",

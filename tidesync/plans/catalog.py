@@ -16,14 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidesync.functions.compare import COLLATED, NULL_SAFE, STRICT, any_true, column_differences
-from tidesync.functions.compare import both_set_unequal, changed_column_names, one_side_null
+from tidesync.functions.compare import COLLATED, NULL_SAFE, STRICT, column_differences
 from tidesync.functions.fingerprint import row_fingerprint
 from tidesync.functions.names import col
 from tidesync.functions.rules import price_band
 from tidesync.functions.sizing import broadcast_if_small
 from tidesync.operators.changes import change_feed, change_summary, merge, sync_snapshot, update_from
-from tidesync.operators.classify import ACTION, DELETE, INSERT, NEW, NOOP, OLD, UPDATE, classify, new, old
+from tidesync.operators import diff
+from tidesync.operators.classify import ACTION, DELETE, INSERT, NOOP, OLD, UPDATE, classify, new, old
 from tidesync.sources.feed import accepted_rows, file_by_snapshot
 from tidesync.sources.tables import read_table
 from tidesync.spec import TableSpec
@@ -189,14 +189,16 @@ def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify(catalog, source, CATALOG_SPEC, deletes=False, how="inner")
 
 
+def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    catalog, feed = load(spark, data_dir)
+    return catalog, snapshot_source(snapshot_lines(feed), keep_conflicts=False).drop("created", "modified")
+
+
 def changed_rows(spark: SparkSession, data_dir: str, mode: str = NULL_SAFE) -> DataFrame:
     """Matched products whose row differs under ``mode``, with the names of the
     differing columns in column order."""
-    matched = _matched(spark, data_dir)
-    catalog_schema = read_table(spark, data_dir, CATALOG).schema
-    diffs = column_differences(catalog_schema, COMPARED, old, new, mode)
-    names = changed_column_names(diffs)
-    return matched.where(any_true(list(diffs.values()))).select(col(KEY), names.alias("changed_columns"))
+    catalog, source = _sources(spark, data_dir)
+    return diff.changed_rows(catalog, source, CATALOG_SPEC, mode, COMPARED).select(col(KEY), "changed_columns")
 
 
 def changed_rows_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,12 +212,8 @@ def changed_rows_collated(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products whose only differences are to or from NULL, which a plain
     inequality misses."""
-    matched = _matched(spark, data_dir)
-    nulls = {c: one_side_null(old(c), new(c)) for c in COMPARED}
-    unequal = any_true([both_set_unequal(old(c), new(c)) for c in COMPARED])
-    return matched.where(any_true(list(nulls.values())) & ~unequal).select(
-        col(KEY), changed_column_names(nulls).alias("null_changed_columns")
-    )
+    catalog, source = _sources(spark, data_dir)
+    return diff.null_only_changes(catalog, source, CATALOG_SPEC, COMPARED)
 
 
 def column_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,8 +239,8 @@ def guard_savings_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and incoming name, price and category side by side per matched product."""
-    matched = _matched(spark, data_dir)
-    return matched.select(
+    catalog, source = _sources(spark, data_dir)
+    return diff.match_rows(catalog, source, CATALOG_SPEC).select(
         col(KEY),
         old("name").alias("stored_name"),
         new("name").alias("feed_name"),

@@ -162,19 +162,23 @@ def insert_rows(target: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFram
 
     Identity and computed columns of ``rows`` are ignored (identity must be
     assigned before, see :func:`tidesync.operators.columns.assign_identity`);
-    computed columns are derived. The duplicate check is part of the same plan:
-    the key join raises as soon as a new row meets a stored one.
+    computed columns are derived. The existence check joins only key columns
+    (the new rows' keys against the stored keys), and the append itself is a
+    union: the stored rows are never shuffled.
     """
     keys = list(spec.keys)
-    supplied = [c for c in rows.columns if c in target.columns and c not in spec.computed]
-    classified = classify(target, rows.select(*[col(c) for c in supplied]), spec, deletes=False, compared=[])
-    act = F.col(ACTION)
-    dup = F.raise_error(F.concat(F.lit("insert of an existing key: "), F.to_json(F.struct(*[col(k) for k in keys]))))
-    classified = classified.withColumn(
-        ACTION,
-        F.when(F.col(OLD).isNotNull() & F.col(NEW).isNotNull(), dup.cast("string")).when(act == NOOP, F.lit(None)).otherwise(act),
-    )
-    return resulting_rows(classified, target.columns, spec, supplied)
+    new_keys = rows.select(*[col(k) for k in keys])
+    clash = key_join(new_keys, target.select(*[col(k) for k in keys]), keys, "left_semi", spec.null_safe_keys).limit(1).collect()
+    if clash:
+        raise ValueError(f"insert of an existing key: {clash[0].asDict()}")
+    supplied = [c for c in rows.columns if c in target.columns and c not in spec.computed and c != spec.identity or c in keys]
+    fill = {c: F.lit(None).cast(target.schema[c].dataType) for c in target.columns if c not in supplied}
+    added = rows.select(*[col(c) for c in supplied]).withColumns(fill)
+    if spec.computed:
+        added = added.withColumns(spec.computed_columns())
+    added = added.select(*[col(c).cast(target.schema[c].dataType).alias(c) for c in target.columns])
+    stored = target.withColumn(ACTION, F.lit(None).cast("string")).withColumn(STORED_FLAG, F.lit(True))
+    return stored.unionByName(added.withColumn(ACTION, F.lit(INSERT)).withColumn(STORED_FLAG, F.lit(False)))
 
 
 def delete_rows(target: DataFrame, spec: TableSpec, *, keys: DataFrame | None = None, condition: Column | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidesync.functions.compare import CASE_INSENSITIVE, NULL_SAFE, STRICT
+from tidesync.functions.compare import CASE_INSENSITIVE, NULL_SAFE, STRICT, any_true, column_differences
 from tidesync.functions.names import col
 from tidesync.operators.changes import (
     change_feed,
@@ -27,7 +27,7 @@ from tidesync.operators.changes import (
     update_keys,
     update_set,
 )
-from tidesync.operators.classify import ACTION, DELETE, INSERT, NOOP, UPDATE, classify
+from tidesync.operators.classify import ACTION, DELETE, INSERT, NOOP, UPDATE, classify, new, old
 from tidesync.operators.columns import assign_identity, duplicate_keys, fill_defaults, reliable_checkpoint
 from tidesync.spec import TableSpec
 
@@ -49,21 +49,28 @@ def compare_modes(
     """How each comparison rule classifies the same sync: one row per mode and
     action (insert, update, delete, noop), zeros included.
 
-    The key join runs once; every mode is a different expression over the same
-    paired rows, counted in one aggregation.
+    The key join runs once; each mode is a different expression over the same
+    paired rows, and all counters come from one aggregation.
     """
     spec = TableSpec(keys=tuple(keys), preserved=())
-    per_mode = []
+    paired = classify(target, source, spec, compared=list(compared))
+    act = F.col(ACTION)
+    counters = []
     for mode in modes:
-        classified = classify(target, source, spec, mode=mode, compared=list(compared))
-        per_mode.append(classified.select(F.lit(mode).alias("mode"), ACTION))
-    # The classifications differ only in the final CASE; union and count them.
-    union = per_mode[0]
-    for df in per_mode[1:]:
-        union = union.unionByName(df)
-    counts = union.groupBy("mode").agg(*[F.count_if(F.col(ACTION) == a).alias(a) for a in (INSERT, UPDATE, DELETE, NOOP)])
-    pairs = ", ".join(f"'{a}', `{a}`" for a in (INSERT, UPDATE, DELETE, NOOP))
-    return counts.select("mode", F.expr(f"stack(4, {pairs}) as (action, rows)"))
+        diffs = column_differences(target.schema, list(compared), old, new, mode)
+        changed = any_true(list(diffs.values()))
+        matched = act.isin(UPDATE, NOOP)
+        counters += [
+            F.count_if(act == INSERT).alias(f"{mode}|{INSERT}"),
+            F.count_if(matched & changed).alias(f"{mode}|{UPDATE}"),
+            F.count_if(act == DELETE).alias(f"{mode}|{DELETE}"),
+            F.count_if(matched & ~changed).alias(f"{mode}|{NOOP}"),
+        ]
+    counts = paired.agg(*counters)
+    pairs = ", ".join(
+        f"'{m}', '{a}', `{m}|{a}`" for m in modes for a in (INSERT, UPDATE, DELETE, NOOP)
+    )
+    return counts.select(F.expr(f"stack({4 * len(modes)}, {pairs}) as (mode, action, rows)"))
 
 
 def rewrite_column(target: DataFrame, keys: Sequence[str], column: str, expr: Column) -> DataFrame:

@@ -141,3 +141,43 @@ def test_changed_share_estimate_is_within_tolerance(spark, small_dir):
     changed = catalog.changed_rows(spark, small_dir).count()
     assert est["matched"] == matched
     assert abs(est["changed_share"] - changed / matched) <= 0.01
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_replay_analytics_equal_file_by_file_syncs(spark, data_root, folder):
+    """Counts per file, price changes and version history equal what applying
+    the files one by one with the single-file sync produces."""
+    from tidesync.operators.changes import change_summary, next_state
+    from tidesync.sources.feed import file_order
+
+    sf = os.path.join(data_root, folder)
+    catalog_df = read_table(spark, sf, "product_catalog")
+    feed = read_table(spark, sf, "catalog_feed")
+    files = [(r["feed_file"], r["snapshot_ts"]) for r in file_order(feed).orderBy("file_seq").collect()]
+    state = catalog_df.select(*catalog.CATALOG_COLUMNS)
+    schema = state.schema
+    counts, prices, versions, open_versions = {}, [], [], {}
+    for r in state.collect():
+        open_versions[r["product_id"]] = (None, tuple(r[c] for c in catalog.COMPARED))
+    for name, ts in files:
+        before = {r["product_id"]: r for r in state.collect()}
+        result = catalog.sync_result(state, catalog.snapshot_lines(feed, file=name)).cache()
+        s = {r["action"]: r["rows"] for r in change_summary(result).collect()}
+        counts[name] = (s["insert"], s["update"], s["delete"], s["noop"], s["conflict"])
+        for r in result.where("action in ('insert', 'update', 'delete')").collect():
+            pid = r["product_id"]
+            if r["action"] in ("update", "delete"):
+                start, vals = open_versions.pop(pid)
+                versions.append((pid, start, ts, *vals))
+            if r["action"] == "update" and before[pid]["unit_price"] != r["unit_price"]:
+                prices.append((pid, name, ts, before[pid]["unit_price"], r["unit_price"]))
+            if r["action"] in ("insert", "update"):
+                open_versions[pid] = (ts, tuple(r[c] for c in catalog.COMPARED))
+        state = spark.createDataFrame(next_state(result).select(*catalog.CATALOG_COLUMNS).collect(), schema)
+        result.unpersist()
+    versions += [(pid, start, None, *vals) for pid, (start, vals) in open_versions.items()]
+    got_counts = {r["feed_file"]: tuple(r[c] for c in ("inserts", "updates", "deletes", "noops", "conflicts"))
+                  for r in feed_history.replay_change_counts(spark, sf).collect()}
+    assert got_counts == counts
+    assert rows(feed_history.price_change_log(spark, sf)) == rows(prices)
+    assert rows(feed_history.catalog_history(spark, sf)) == rows(versions)

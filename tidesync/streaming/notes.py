@@ -3,12 +3,20 @@
 Image files land in a folder, each holding whole statements (a statement is
 never split across files). The stream takes one file per micro-batch in arrival
 order; ``foreachBatch`` applies the batch's statements in (stmt_ts, stmt_id)
-order with the no-op-skipping rules and writes the note table.
+order with the no-op-skipping rules.
+
+The note table is stored partitioned by a hash bucket of ``note_id``. A batch
+reads only the notes its images name, computes their new state, and rewrites
+only the buckets holding a real change; buckets the batch does not touch keep
+their files.
 
 Exactly-once effect across restarts: a ``_log`` table holds, per applied batch,
-the folder of the note table it wrote and the identity high-water mark after
-it. A batch already in the log is skipped, so a replay changes nothing and
-issues no ids; a restart reads the latest entry and goes on from there.
+the identity high-water mark after it. A batch already in the log is skipped,
+so a replay changes nothing and issues no ids; a restart reads the latest entry
+and goes on from there. A crash between the table write and the log entry is
+safe too: the batch is applied again to the already-updated notes, its
+updates are then no-ops, and new notes get the same ids (they follow the
+logged high-water mark), so each bucket is rewritten with the same content.
 """
 
 from __future__ import annotations
@@ -17,13 +25,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidesync.plans.notes import final_notes, high_water, note_events
+from tidesync.functions.names import col
+from tidesync.operators.classify import ACTION, STORED_FLAG
+from tidesync.plans.notes import KEY, NOTE_COLUMNS, final_notes, high_water, note_events
+from tidesync.sources.sink import write_changed, write_table
+
+BUCKET = "_bucket"
+BUCKETS = 64
 
 
 def _log_path(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/_log"
 
 
+def _notes_path(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/notes"
+
+
 def _read_log(spark: SparkSession, table_dir: str) -> DataFrame | None:
     try:
         return spark.read.parquet(_log_path(table_dir))
@@ -31,31 +49,55 @@ def _read_log(spark: SparkSession, table_dir: str) -> DataFrame | None:
         return None
 
 
-def _latest(spark: SparkSession, table_dir: str) -> tuple[str, int] | None:
+def _high_water(spark: SparkSession, table_dir: str) -> int | None:
     log = _read_log(spark, table_dir)
     if log is None:
         return None
-    row = log.orderBy(F.col("batch_id").desc()).select("version_path", "high_water").first()
-    return (row["version_path"], row["high_water"]) if row else None
+    return log.agg(F.max("high_water")).first()[0]
 
 
-def _write_version(spark: SparkSession, table_dir: str, notes: DataFrame, batch_id: int, high: int) -> None:
-    path = f"{table_dir.rstrip('/')}/notes/batch={batch_id}"
-    notes.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(batch_id, path, high)], "batch_id long, version_path string, high_water long").write.mode(
-        "append"
-    ).parquet(_log_path(table_dir))
+def _bucket(c) -> F.Column:
+    return F.pmod(F.xxhash64(c), F.lit(BUCKETS)).cast("int")
 
 
 def apply_batch(spark: SparkSession, images: DataFrame, batch_id: int, table_dir: str) -> None:
     log = _read_log(spark, table_dir)
     if log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
         return
-    path, high = _latest(spark, table_dir)
-    current = spark.read.parquet(path)
-    events = note_events(current, images, high=high)
+    high = log.agg(F.max("high_water")).first()[0]
+    table = spark.read.parquet(_notes_path(table_dir))
+    named = images.where(col(KEY).isNotNull()).select(col(KEY)).distinct()
+    # Buckets are a fixed, small set: the list of named buckets prunes the scan
+    # to those partitions, and only notes the batch names can change.
+    buckets = [r[0] for r in named.select(_bucket(col(KEY))).distinct().collect()]
+    in_named = table.where(col(BUCKET).isin(buckets)) if buckets else table.limit(0)
+    reached = in_named.join(named, KEY, "left_semi").select(*[col(c) for c in NOTE_COLUMNS])
+    events = note_events(reached, images, high=high).cache()
     inserted = events.where(F.col("action") == "insert").count()
-    _write_version(spark, table_dir, final_notes(events), batch_id, high + inserted)
+    after = final_notes(events)
+    touched = events.where(F.col("action").isin("insert", "update", "delete")).select(col(KEY)).distinct()
+    deleted = events.where(F.col("action") == "delete").select(col(KEY))
+    changed_rows = after.join(touched, KEY, "left_semi").withColumn(ACTION, F.lit("update"))
+    gone = reached.join(deleted, KEY, "left_semi").withColumn(ACTION, F.lit("delete"))
+    touched_buckets = [r[0] for r in touched.select(_bucket(col(KEY))).distinct().collect()]
+    # The rest of each touched bucket is carried unchanged so the bucket can be rewritten whole.
+    untouched = (
+        table.where(col(BUCKET).isin(touched_buckets))
+        .drop(BUCKET)
+        .join(touched, KEY, "left_anti")
+        .withColumn(ACTION, F.lit(None).cast("string"))
+    )
+    result = (
+        changed_rows.unionByName(gone)
+        .unionByName(untouched)
+        .withColumn(STORED_FLAG, F.lit(True))
+        .withColumn(BUCKET, _bucket(col(KEY)))
+    )
+    write_changed(spark, _notes_path(table_dir), result, BUCKET)
+    events.unpersist()
+    spark.createDataFrame([(batch_id, high + inserted)], "batch_id long, high_water long").write.mode("append").parquet(
+        _log_path(table_dir)
+    )
 
 
 def image_stream(
@@ -68,8 +110,11 @@ def image_stream(
 ) -> DataFrame:
     """Run the stream over every file present (``availableNow``) and return the
     note table afterwards. ``initial`` seeds the table on the first run."""
-    if _latest(spark, table_dir) is None:
-        _write_version(spark, table_dir, initial, -1, high_water(initial))
+    if _high_water(spark, table_dir) is None:
+        write_table(initial.select(*[col(c) for c in NOTE_COLUMNS]).withColumn(BUCKET, _bucket(col(KEY))), _notes_path(table_dir), [BUCKET])
+        spark.createDataFrame([(-1, high_water(initial))], "batch_id long, high_water long").write.mode("append").parquet(
+            _log_path(table_dir)
+        )
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing_dir)
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, bid, table_dir))
@@ -78,5 +123,4 @@ def image_stream(
         .start()
     )
     query.awaitTermination()
-    path, _ = _latest(spark, table_dir)
-    return spark.read.parquet(path)
+    return spark.read.parquet(_notes_path(table_dir)).select(*[col(c) for c in NOTE_COLUMNS])

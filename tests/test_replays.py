@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows
-from note_reference import COMPARED as NOTE_COMPARED
-from note_reference import replay as replay_notes
+from note_stepwise import COMPARED as NOTE_COMPARED
+from note_stepwise import replay as replay_notes
 from tidesync.operators.classify import key_join
 from tidesync.plans import catalog, feed_history, notes
 from tidesync.plans import stock
@@ -64,7 +64,7 @@ def test_note_jobs_equal_statement_by_statement_replay(spark, data_root, folder)
     assert {k: v for k, v in summary.items() if v != (0, 0, 0, 0)} == expected
 
 
-def test_single_statement_apply_matches_reference(spark, small_dir):
+def test_single_statement_apply_matches_stepwise_replay(spark, small_dir):
     imgs = _pandas(f"{small_dir}/note_images.parquet")
     s = imgs[imgs["stmt_kind"] == "MERGE"]["stmt_id"].min()
     _, feed, _ = replay_notes(_pandas(f"{small_dir}/notes.parquet"), imgs[imgs["stmt_id"] == s])

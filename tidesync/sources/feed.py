@@ -136,12 +136,13 @@ def file_checks(lines: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_if(col(key).isNull()).alias("null_key_lines"),
     )
-    # Files are few (one per delivery), so the late test is a small self-join.
-    other = per_file.select(F.col("feed_file").alias("_f"), F.col("snapshot_ts").alias("_s"), F.col("received_at").alias("_r"))
-    late = (
-        per_file.join(other, (other["_s"] > per_file["snapshot_ts"]) & (other["_r"] < per_file["received_at"]), "left_semi")
-        .select("feed_file")
-        .withColumn("late", F.lit(True))
+    # A file is late when a file with a later snapshot arrived before it: the
+    # earliest arrival among later snapshots, over the small per-file table.
+    by_snapshot = per_file.groupBy("snapshot_ts").agg(F.min("received_at").alias("_first_arrival"))
+    later = Window.orderBy(F.col("snapshot_ts").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    first_later = by_snapshot.select("snapshot_ts", F.min("_first_arrival").over(later).alias("_later_arrival"))
+    late = per_file.join(first_later, "snapshot_ts").select(
+        "feed_file", F.coalesce(F.col("_later_arrival") < F.col("received_at"), F.lit(False)).alias("late")
     )
     return (
         per_file.join(versions, "feed_file", "left")

@@ -65,6 +65,7 @@ def apply_batch(spark: SparkSession, images: DataFrame, batch_id: int, table_dir
     if log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
         return
     high = log.agg(F.max("high_water")).first()[0]
+    images = images.persist()
     table = spark.read.parquet(_notes_path(table_dir))
     named = images.where(col(KEY).isNotNull()).select(col(KEY)).distinct()
     # Buckets are a fixed, small set: the list of named buckets prunes the scan
@@ -95,6 +96,7 @@ def apply_batch(spark: SparkSession, images: DataFrame, batch_id: int, table_dir
     )
     write_changed(spark, _notes_path(table_dir), result, BUCKET)
     events.unpersist()
+    images.unpersist()
     spark.createDataFrame([(batch_id, high + inserted)], "batch_id long, high_water long").write.mode("append").parquet(
         _log_path(table_dir)
     )

@@ -3,82 +3,56 @@
 Moves land as files in ascending ``loaded_at``. The stream drops redelivered
 moves (identical rows) with a watermarked de-duplication, so copies count once
 even when they land in different batches while the de-duplication state stays
-bounded. Each micro-batch's moves are aggregated per group and added to the
-running per-group totals of the stream (a small state table keyed by group);
-only groups whose rollup values change are written, as one change file per
-batch. The current rollup is the stored rollup overlaid with the latest change
-of each group.
-
-A replayed batch overwrites its own change file with the same content and reads
-only changes of earlier batches, so replays change nothing.
+bounded. A streaming aggregation then keeps each group's totals over the whole
+stream in Spark's checkpointed state store; in update mode every micro-batch
+hands over exactly the groups whose totals moved, with their full values.
+
+The rollup table is stored partitioned by a hash bucket of the group. Each
+batch reads only the buckets its groups fall in, compares the new totals with
+the stored rows (NULL warehouse matching NULL), and rewrites only buckets with
+a real change. A replayed batch carries the same totals, finds nothing to
+change and writes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidesync.functions.names import col
-from tidesync.operators.classify import key_join
+from tidesync.operators.changes import merge
+from tidesync.sources.sink import write_changed, write_table
 from tidesync.spec import TableSpec
 
 GROUP = ["warehouse_code", "product_id"]
 VALUES = ["on_hand", "move_count", "last_moved_at"]
+BUCKET = "_bucket"
+BUCKETS = 64
+ROLLUP_SPEC = TableSpec(keys=tuple(GROUP), null_safe_keys=True, preserved=())
 
 
-def _changes_path(state_dir: str) -> str:
-    return f"{state_dir.rstrip('/')}/changes"
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(*[col(c) for c in GROUP]), F.lit(BUCKETS)).cast("int")
 
 
-def current_rollup(spark: SparkSession, base: DataFrame, state_dir: str, before_batch: int | None = None) -> DataFrame:
-    """The stored rollup overlaid with the latest change of each group."""
-    try:
-        changes = spark.read.parquet(_changes_path(state_dir))
-    except Exception:
-        return base.select(*GROUP, *VALUES)
-    if before_batch is not None:
-        changes = changes.where(F.col("batch_id") < before_batch)
-    layered = base.select(*GROUP, *VALUES, F.lit(-1).cast("long").alias("batch_id")).unionByName(
-        changes.select(*GROUP, *VALUES, F.col("batch_id").cast("long"))
-    )
-    w = Window.partitionBy(*[col(c) for c in GROUP]).orderBy(F.col("batch_id").desc())
-    return layered.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*GROUP, *VALUES)
+def _table_path(state_dir: str) -> str:
+    return f"{state_dir.rstrip('/')}/rollup"
 
 
-def apply_batch(spark: SparkSession, base: DataFrame, moves: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Add a batch of distinct moves to the running totals and write the groups
-    whose rollup values change."""
-    delta = moves.groupBy(*[col(c) for c in GROUP]).agg(
-        F.sum("qty").cast("bigint").alias("d_on_hand"),
-        F.count(F.lit(1)).cast("bigint").alias("d_count"),
-        F.max("moved_at").alias("d_last"),
-    )
-    totals_path = f"{state_dir.rstrip('/')}/totals/batch_id={batch_id}"
-    try:
-        totals = spark.read.parquet(f"{state_dir.rstrip('/')}/totals").where(F.col("batch_id") < batch_id)
-        w = Window.partitionBy(*[col(c) for c in GROUP]).orderBy(F.col("batch_id").desc())
-        totals = totals.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
-    except Exception:
-        totals = None
-    if totals is None:
-        new_totals = delta.select(*GROUP, F.col("d_on_hand").alias("on_hand"), F.col("d_count").alias("move_count"), F.col("d_last").alias("last_moved_at"))
-    else:
-        joined = key_join(delta, totals, GROUP, "left", null_safe=True)
-        new_totals = joined.select(
-            *GROUP,
-            (F.coalesce("on_hand", F.lit(0)) + F.col("d_on_hand")).alias("on_hand"),
-            (F.coalesce("move_count", F.lit(0)) + F.col("d_count")).alias("move_count"),
-            F.greatest("last_moved_at", "d_last").alias("last_moved_at"),
-        )
-    new_totals.write.mode("overwrite").parquet(totals_path)
-    fresh = spark.read.parquet(totals_path)
-    current = current_rollup(spark, base, state_dir, before_batch=batch_id)
-    spec = TableSpec(keys=tuple(GROUP), null_safe_keys=True, preserved=())
-    from tidesync.operators.changes import change_feed, merge
-
-    changed = change_feed(merge(current, fresh, spec))
-    changed.select(*GROUP, *VALUES).write.mode("overwrite").parquet(f"{_changes_path(state_dir)}/batch_id={batch_id}")
+def apply_totals(spark: SparkSession, totals: DataFrame, state_dir: str) -> None:
+    """Write the groups of one micro-batch whose rollup values really change."""
+    totals = totals.withColumn(BUCKET, _bucket()).persist()
+    # Buckets are a fixed, small set; only the batch's buckets are read and rewritten.
+    buckets = [r[0] for r in totals.select(BUCKET).distinct().collect()]
+    if not buckets:
+        totals.unpersist()
+        return
+    path = _table_path(state_dir)
+    current = spark.read.parquet(path).where(col(BUCKET).isin(buckets))
+    result = merge(current, totals, ROLLUP_SPEC, old_values=(BUCKET,))
+    write_changed(spark, path, result, BUCKET, old_partition_col=f"_old_{BUCKET}")
+    totals.unpersist()
 
 
 def rollup_stream(
@@ -92,16 +66,32 @@ def rollup_stream(
     dedup_delay: str = "1 day",
 ) -> DataFrame:
     """Run the stream over every file present (``availableNow``) and return the
-    rollup afterwards."""
+    rollup afterwards. ``base`` seeds the rollup table on the first run."""
+    path = _table_path(state_dir)
+    try:
+        spark.read.parquet(path).limit(1).collect()
+    except Exception:
+        write_table(base.select(*GROUP, *VALUES).withColumn(BUCKET, _bucket()), path, [BUCKET])
     moves = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing_dir)
     # Watermarks need a TIMESTAMP column; the load time is cast once for that.
     timed = moves.withColumn("_loaded_ts", F.col("loaded_at").cast("timestamp"))
     distinct = timed.withWatermark("_loaded_ts", dedup_delay).dropDuplicates([*moves.columns, "_loaded_ts"])
+    totals = distinct.groupBy(*[col(c) for c in GROUP]).agg(
+        F.sum("qty").cast("bigint").alias("on_hand"),
+        F.count(F.lit(1)).cast("bigint").alias("move_count"),
+        F.max("moved_at").alias("last_moved_at"),
+    )
     query = (
-        distinct.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, base, df.drop("_loaded_ts"), bid, state_dir))
+        totals.writeStream.outputMode("update")
+        .foreachBatch(lambda df, bid: apply_totals(spark, df, state_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return current_rollup(spark, base, state_dir)
+    return spark.read.parquet(path).select(*GROUP, *VALUES)
+
+
+def current_rollup(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The rollup as the stream has left it."""
+    return spark.read.parquet(_table_path(state_dir)).select(*GROUP, *VALUES)

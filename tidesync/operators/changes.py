@@ -88,15 +88,11 @@ def merge(
     """MERGE with no-op updates skipped.
 
     Defaults to an upsert. ``delete`` is ``True`` or a condition over the stored
-    row (``old(c)``) for target rows missing from the source. With neither
-    inserts nor deletes the join narrows to a left join, so Spark may broadcast
-    a small source.
+    row (``old(c)``) for target rows missing from the source. Without inserts
+    the join narrows to a left join, so Spark may broadcast a small source.
     """
-    how = "full_outer" if (insert and delete) else ("left" if not insert else ("right" if not delete else "full_outer"))
-    if not insert and not delete:
-        how = "left"
-    elif insert and not delete:
-        how = "full_outer"
+    # Without inserts no incoming-only key matters: a left join from the table suffices.
+    how = "full_outer" if insert else "left"
     classified = classify(
         target, source, spec, mode=mode, deletes=delete or False, conflict_col=conflict_col, compared=compared, how=how
     )

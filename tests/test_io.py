@@ -56,3 +56,13 @@ def test_csv_round_trip_keeps_every_value(spark):
     back = read_csv(spark, path, df.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     assert sorted(map(tuple, load_feed_csv(spark, path, df.schema).collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_bucket_count_grows_with_the_table():
+    from tidesync.sources.sink import bucket_count
+
+    assert bucket_count(0) == 1
+    assert bucket_count(10_000) == 1
+    assert bucket_count(2_000_001) == 2
+    assert bucket_count(100_000_000) == 64
+    assert bucket_count(10**15) == 8192

@@ -141,3 +141,13 @@ def _empty_partition(spark: SparkSession, path: str, partition_col: str, value)
         spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({quote(partition_col)} = {literal}) SELECT {others} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def bucket_count(rows: int, rows_per_bucket: int = 2_000_000, most: int = 8192) -> int:
+    """Number of hash buckets for a table of ``rows`` rows: a power of two with
+    about ``rows_per_bucket`` rows each, so a rewrite of one bucket stays small
+    while small tables are not split into many tiny files."""
+    n = 1
+    while n * rows_per_bucket < rows and n < most:
+        n *= 2
+    return n

@@ -5,7 +5,8 @@ never split across files). The stream takes one file per micro-batch in arrival
 order; ``foreachBatch`` applies the batch's statements in (stmt_ts, stmt_id)
 order with the no-op-skipping rules.
 
-The note table is stored partitioned by a hash bucket of ``note_id``. A batch
+The note table is stored partitioned by a hash bucket of ``note_id`` (the
+number of buckets is chosen from the table's size when it is first written). A batch
 reads only the notes its images name, computes their new state, and rewrites
 only the buckets holding a real change; buckets the batch does not touch keep
 their files.
@@ -28,10 +29,9 @@ from pyspark.sql.types import StructType
 from tidesync.functions.names import col
 from tidesync.operators.classify import ACTION, STORED_FLAG
 from tidesync.plans.notes import KEY, NOTE_COLUMNS, final_notes, high_water, note_events
-from tidesync.sources.sink import write_changed, write_table
+from tidesync.sources.sink import bucket_count, write_changed, write_table
 
 BUCKET = "_bucket"
-BUCKETS = 64
 
 
 def _log_path(table_dir: str) -> str:
@@ -56,21 +56,22 @@ def _high_water(spark: SparkSession, table_dir: str) -> int | None:
     return log.agg(F.max("high_water")).first()[0]
 
 
-def _bucket(c) -> F.Column:
-    return F.pmod(F.xxhash64(c), F.lit(BUCKETS)).cast("int")
+def _bucket(c, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
 def apply_batch(spark: SparkSession, images: DataFrame, batch_id: int, table_dir: str) -> None:
     log = _read_log(spark, table_dir)
     if log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
         return
-    high = log.agg(F.max("high_water")).first()[0]
+    state = log.agg(F.max("high_water").alias("h"), F.max("buckets").alias("b")).first()
+    high, buckets_n = state["h"], state["b"]
     images = images.persist()
     table = spark.read.parquet(_notes_path(table_dir))
     named = images.where(col(KEY).isNotNull()).select(col(KEY)).distinct()
     # Buckets are a fixed, small set: the list of named buckets prunes the scan
     # to those partitions, and only notes the batch names can change.
-    buckets = [r[0] for r in named.select(_bucket(col(KEY))).distinct().collect()]
+    buckets = [r[0] for r in named.select(_bucket(col(KEY), buckets_n)).distinct().collect()]
     in_named = table.where(col(BUCKET).isin(buckets)) if buckets else table.limit(0)
     reached = in_named.join(named, KEY, "left_semi").select(*[col(c) for c in NOTE_COLUMNS])
     events = note_events(reached, images, high=high).cache()
@@ -80,7 +81,7 @@ def apply_batch(spark: SparkSession, images: DataFrame, batch_id: int, table_dir
     deleted = events.where(F.col("action") == "delete").select(col(KEY))
     changed_rows = after.join(touched, KEY, "left_semi").withColumn(ACTION, F.lit("update"))
     gone = reached.join(deleted, KEY, "left_semi").withColumn(ACTION, F.lit("delete"))
-    touched_buckets = [r[0] for r in touched.select(_bucket(col(KEY))).distinct().collect()]
+    touched_buckets = [r[0] for r in touched.select(_bucket(col(KEY), buckets_n)).distinct().collect()]
     # The rest of each touched bucket is carried unchanged so the bucket can be rewritten whole.
     untouched = (
         table.where(col(BUCKET).isin(touched_buckets))
@@ -92,14 +93,14 @@ def apply_batch(spark: SparkSession, images: DataFrame, batch_id: int, table_dir
         changed_rows.unionByName(gone)
         .unionByName(untouched)
         .withColumn(STORED_FLAG, F.lit(True))
-        .withColumn(BUCKET, _bucket(col(KEY)))
+        .withColumn(BUCKET, _bucket(col(KEY), buckets_n))
     )
     write_changed(spark, _notes_path(table_dir), result, BUCKET)
     events.unpersist()
     images.unpersist()
-    spark.createDataFrame([(batch_id, high + inserted)], "batch_id long, high_water long").write.mode("append").parquet(
-        _log_path(table_dir)
-    )
+    spark.createDataFrame([(batch_id, high + inserted, buckets_n)], "batch_id long, high_water long, buckets int").write.mode(
+        "append"
+    ).parquet(_log_path(table_dir))
 
 
 def image_stream(
@@ -113,10 +114,13 @@ def image_stream(
     """Run the stream over every file present (``availableNow``) and return the
     note table afterwards. ``initial`` seeds the table on the first run."""
     if _high_water(spark, table_dir) is None:
-        write_table(initial.select(*[col(c) for c in NOTE_COLUMNS]).withColumn(BUCKET, _bucket(col(KEY))), _notes_path(table_dir), [BUCKET])
-        spark.createDataFrame([(-1, high_water(initial))], "batch_id long, high_water long").write.mode("append").parquet(
-            _log_path(table_dir)
-        )
+        # The bucket count is fixed when the table is first written and kept in the log.
+        buckets_n = bucket_count(initial.count())
+        seeded = initial.select(*[col(c) for c in NOTE_COLUMNS]).withColumn(BUCKET, _bucket(col(KEY), buckets_n))
+        write_table(seeded, _notes_path(table_dir), [BUCKET])
+        spark.createDataFrame([(-1, high_water(initial), buckets_n)], "batch_id long, high_water long, buckets int").write.mode(
+            "append"
+        ).parquet(_log_path(table_dir))
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing_dir)
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, bid, table_dir))

@@ -7,7 +7,8 @@ bounded. A streaming aggregation then keeps each group's totals over the whole
 stream in Spark's checkpointed state store; in update mode every micro-batch
 hands over exactly the groups whose totals moved, with their full values.
 
-The rollup table is stored partitioned by a hash bucket of the group. Each
+The rollup table is stored partitioned by a hash bucket of the group (the
+number of buckets is chosen from the table's size when it is first written). Each
 batch reads only the buckets its groups fall in, compares the new totals with
 the stored rows (NULL warehouse matching NULL), and rewrites only buckets with
 a real change. A replayed batch carries the same totals, finds nothing to
@@ -22,27 +23,31 @@ from pyspark.sql.types import StructType
 
 from tidesync.functions.names import col
 from tidesync.operators.changes import merge
-from tidesync.sources.sink import write_changed, write_table
+from tidesync.sources.sink import bucket_count, write_changed, write_table
 from tidesync.spec import TableSpec
 
 GROUP = ["warehouse_code", "product_id"]
 VALUES = ["on_hand", "move_count", "last_moved_at"]
 BUCKET = "_bucket"
-BUCKETS = 64
 ROLLUP_SPEC = TableSpec(keys=tuple(GROUP), null_safe_keys=True, preserved=())
 
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64(*[col(c) for c in GROUP]), F.lit(BUCKETS)).cast("int")
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[col(c) for c in GROUP]), F.lit(buckets)).cast("int")
 
 
 def _table_path(state_dir: str) -> str:
     return f"{state_dir.rstrip('/')}/rollup"
 
 
+def _meta_path(state_dir: str) -> str:
+    return f"{state_dir.rstrip('/')}/_meta"
+
+
 def apply_totals(spark: SparkSession, totals: DataFrame, state_dir: str) -> None:
     """Write the groups of one micro-batch whose rollup values really change."""
-    totals = totals.withColumn(BUCKET, _bucket()).persist()
+    buckets_n = spark.read.parquet(_meta_path(state_dir)).first()["buckets"]
+    totals = totals.withColumn(BUCKET, _bucket(buckets_n)).persist()
     # Buckets are a fixed, small set; only the batch's buckets are read and rewritten.
     buckets = [r[0] for r in totals.select(BUCKET).distinct().collect()]
     if not buckets:
@@ -69,9 +74,12 @@ def rollup_stream(
     rollup afterwards. ``base`` seeds the rollup table on the first run."""
     path = _table_path(state_dir)
     try:
-        spark.read.parquet(path).limit(1).collect()
+        spark.read.parquet(_meta_path(state_dir)).first()
     except Exception:
-        write_table(base.select(*GROUP, *VALUES).withColumn(BUCKET, _bucket()), path, [BUCKET])
+        # The bucket count is fixed when the table is first written and kept beside it.
+        buckets_n = bucket_count(base.count())
+        write_table(base.select(*GROUP, *VALUES).withColumn(BUCKET, _bucket(buckets_n)), path, [BUCKET])
+        spark.createDataFrame([(buckets_n,)], "buckets int").write.mode("overwrite").parquet(_meta_path(state_dir))
     moves = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing_dir)
     # Watermarks need a TIMESTAMP column; the load time is cast once for that.
     timed = moves.withColumn("_loaded_ts", F.col("loaded_at").cast("timestamp"))

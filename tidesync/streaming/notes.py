@@ -70,18 +70,27 @@ def apply_batch(spark: SparkSession, images: DataFrame, batch_id: int, table_dir
     table = spark.read.parquet(_notes_path(table_dir))
     named = images.where(col(KEY).isNotNull()).select(col(KEY)).distinct()
     # Buckets are a fixed, small set: the list of named buckets prunes the scan
-    # to those partitions, and only notes the batch names can change.
-    buckets = [r[0] for r in named.select(_bucket(col(KEY), buckets_n)).distinct().collect()]
-    in_named = table.where(col(BUCKET).isin(buckets)) if buckets else table.limit(0)
+    # to those partitions, and only notes the batch names can change. The
+    # bucket list (at most one entry per bucket) is what reaches the driver.
+    if buckets_n == 1:
+        in_named = table
+    else:
+        buckets = [r[0] for r in named.select(_bucket(col(KEY), buckets_n)).distinct().collect()]
+        in_named = table.where(col(BUCKET).isin(buckets)) if buckets else table.limit(0)
     reached = in_named.join(named, KEY, "left_semi").select(*[col(c) for c in NOTE_COLUMNS])
     events = note_events(reached, images, high=high).cache()
-    inserted = events.where(F.col("action") == "insert").count()
+    effective = F.col("action").isin("insert", "update", "delete")
+    # One small aggregation gives both the new ids issued and the buckets touched.
+    summary = events.agg(
+        F.count_if(F.col("action") == "insert").alias("inserted"),
+        F.collect_set(F.when(effective, _bucket(col(KEY), buckets_n))).alias("buckets"),
+    ).first()
+    inserted, touched_buckets = summary["inserted"], list(summary["buckets"])
     after = final_notes(events)
-    touched = events.where(F.col("action").isin("insert", "update", "delete")).select(col(KEY)).distinct()
+    touched = events.where(effective).select(col(KEY)).distinct()
     deleted = events.where(F.col("action") == "delete").select(col(KEY))
     changed_rows = after.join(touched, KEY, "left_semi").withColumn(ACTION, F.lit("update"))
     gone = reached.join(deleted, KEY, "left_semi").withColumn(ACTION, F.lit("delete"))
-    touched_buckets = [r[0] for r in touched.select(_bucket(col(KEY), buckets_n)).distinct().collect()]
     # The rest of each touched bucket is carried unchanged so the bucket can be rewritten whole.
     untouched = (
         table.where(col(BUCKET).isin(touched_buckets))

@@ -181,3 +181,11 @@ def test_replay_analytics_equal_file_by_file_syncs(spark, data_root, folder):
     assert got_counts == counts
     assert rows(feed_history.price_change_log(spark, sf)) == rows(prices)
     assert rows(feed_history.catalog_history(spark, sf)) == rows(versions)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_note_checks_and_audit_equal_statement_by_statement_replay(spark, data_root, folder):
+    sf = os.path.join(data_root, folder)
+    _, _, _, flags, audit = replay_notes(_pandas(f"{sf}/notes.parquet"), _pandas(f"{sf}/note_images.parquet"), details=True)
+    assert rows(notes.note_image_checks(spark, sf)) == rows(flags)
+    assert rows(notes.note_update_audit(spark, sf)) == rows(audit)

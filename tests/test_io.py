@@ -66,3 +66,30 @@ def test_bucket_count_grows_with_the_table():
     assert bucket_count(2_000_001) == 2
     assert bucket_count(100_000_000) == 64
     assert bucket_count(10**15) == 8192
+
+
+def test_scheduled_sync_writes_changes_once(spark, small_dir):
+    from tidesync.operators.changes import next_state
+    from tidesync.plans import catalog as cat
+    from tidesync.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = root + "/catalog"
+    stored = read_table(spark, small_dir, "product_catalog")
+    feed = read_table(spark, small_dir, "catalog_feed")
+    write_table(stored, table, ["category"])
+    first = cat.sync_newest_snapshot(spark, table, feed, root + "/out")
+    assert first["rewritten"]
+    expected = next_state(cat.sync_result(stored, cat.snapshot_lines(feed))).select(*cat.CATALOG_COLUMNS)
+    assert rows(spark.read.parquet(table).select(*cat.CATALOG_COLUMNS)) == rows(expected)
+    changes = spark.read.parquet(root + "/out/changes").drop("feed_file")
+    assert rows(changes.select("product_id", "action")) == rows(cat.catalog_feed_sync(spark, small_dir).select("product_id", "action"))
+    from tidesync.plans.feed_history import feed_quarantine
+
+    quarantined = spark.read.parquet(root + "/out/quarantine").select("line_no", "product_id", "reason")
+    of_file = feed_quarantine(spark, small_dir).where(f"feed_file = '{first['feed_file']}'")
+    assert rows(quarantined) == rows(of_file.select("line_no", "product_id", "reason"))
+    files_before = {f: os.path.getmtime(f) for f in glob.glob(table + "/*/*.parquet")}
+    second = cat.sync_newest_snapshot(spark, table, feed, root + "/out")
+    assert second["rewritten"] == [] and second["emptied"] == []
+    assert {f: os.path.getmtime(f) for f in glob.glob(table + "/*/*.parquet")} == files_before

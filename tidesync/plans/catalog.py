@@ -371,3 +371,45 @@ def catalog_csv_export(spark: SparkSession, data_dir: str, path: str | None = No
     target = path or scratch_path(spark, "csv-export")
     write_csv(catalog, target)
     return read_csv(spark, target, catalog.schema)
+
+
+def sync_newest_snapshot(
+    spark: SparkSession,
+    table_path: str,
+    feed: DataFrame,
+    out_dir: str,
+    partition_col: str = "category",
+) -> dict:
+    """The scheduled sync, with its writes: apply the newest supplier file to the
+    catalog table at ``table_path`` (parquet, partitioned by ``partition_col``).
+
+    * rejected lines of the file go to ``{out_dir}/quarantine/feed_file=<file>``
+      with their reason;
+    * only catalog partitions holding a real change are rewritten, emptied ones
+      are cleared;
+    * the change feed goes to ``{out_dir}/changes/feed_file=<file>``.
+
+    Running it again with the same file changes nothing and writes no catalog
+    file; the quarantine and change-feed partitions of that file are replaced by
+    identical content (the change feed of a repeated run is empty, so it is not
+    written at all).
+    """
+    from tidesync.operators.changes import change_feed
+    from tidesync.sources.feed import quarantine
+    from tidesync.sources.sink import write_changed
+
+    name = file_by_snapshot(feed)
+    lines = snapshot_lines(feed, file=name)
+    rejected = quarantine(lines, KEY, COMPARED)
+    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed_file").parquet(
+        f"{out_dir.rstrip('/')}/quarantine"
+    )
+    current = spark.read.parquet(table_path).select(*[col(c) for c in CATALOG_COLUMNS])
+    result = sync_result(current, lines, old_values=(partition_col,))
+    done = write_changed(spark, table_path, result, partition_col, old_partition_col=f"_old_{partition_col}")
+    feed_rows = change_feed(spark.read.parquet(done["staged"])).drop(f"_old_{partition_col}")
+    if done["rewritten"] or done["emptied"]:
+        feed_rows.withColumn("feed_file", F.lit(name)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "feed_file"
+        ).parquet(f"{out_dir.rstrip('/')}/changes")
+    return {"feed_file": name, "rewritten": done["rewritten"], "emptied": done["emptied"]}

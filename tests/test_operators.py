@@ -284,3 +284,12 @@ def test_diff_operators(spark):
     before = spark.createDataFrame([(1,), (4,)], "k long")
     assert sorted(r["k"] for r in new_rows(source, before, spec).collect()) == [2, 3, 5]
     assert [r["k"] for r in removed_rows(stored, source, before, spec).collect()] == [4]
+
+
+def test_preserve_columns_keeps_stored_nulls(spark):
+    from tidesync.operators.columns import preserve_columns
+
+    stored = spark.createDataFrame([(1, None), (2, T0)], "k long, created timestamp_ntz")
+    written = spark.createDataFrame([(1, T1), (2, T1), (3, T1)], "k long, created timestamp_ntz")
+    got = {r["k"]: r["created"] for r in preserve_columns(written, stored, TableSpec(keys=("k",), preserved=("created",))).collect()}
+    assert got == {1: None, 2: T0, 3: T1}

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidesync.functions.compare import any_true
 from tidesync.functions.names import col
 from tidesync.spec import TableSpec
 
@@ -21,9 +22,13 @@ def preserve_columns(result: DataFrame, stored: DataFrame, spec: TableSpec) -> D
     keep = [c for c in spec.preserved if c in result.columns and c in stored.columns]
     if not keep:
         return result
-    right = stored.select(*[col(k) for k in spec.keys], *[col(c).alias(f"_keep_{c}") for c in keep])
+    right = stored.select(
+        *[col(k) for k in spec.keys], *[col(c).alias(f"_keep_{c}") for c in keep], F.lit(True).alias("_was_stored")
+    )
     joined = result.join(right, list(spec.keys), "left")
-    return joined.withColumns({c: F.coalesce(col(f"_keep_{c}"), col(c)) for c in keep}).drop(*[f"_keep_{c}" for c in keep])
+    # A stored NULL is kept too: the flag, not the value, says the row was stored.
+    kept = {c: F.when(F.col("_was_stored").isNotNull(), col(f"_keep_{c}")).otherwise(col(c)) for c in keep}
+    return joined.withColumns(kept).drop("_was_stored", *[f"_keep_{c}" for c in keep])
 
 
 def recompute_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -110,7 +115,7 @@ def check_constraints(rows: DataFrame, keys: str | Sequence[str], not_null: Sequ
         raise ValueError("a constraint check needs a key")
     per_key = rows.groupBy(*[col(k) for k in keys]).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.count_if(F.lit(False) if not keys else F.greatest(*[col(k).isNull() for k in keys]) if len(keys) > 1 else col(keys[0]).isNull()).alias("_null_key"),
+        F.count_if(any_true([col(k).isNull() for k in keys])).alias("_null_key"),
         *[F.count_if(col(c).isNull()).alias(f"_null_{c}") for c in not_null],
     )
     totals = per_key.agg(

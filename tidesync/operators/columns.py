@@ -91,12 +91,19 @@ def assign_identity(
     rows: DataFrame,
     spec: TableSpec,
     order_by: Sequence[Column | str],
-    high_water: int | Column,
+    high_water: int | Column | None = None,
+    target: DataFrame | None = None,
 ) -> DataFrame:
     """Drop supplied identity values and number rows after ``high_water`` in
-    ``order_by`` order (the highest id ever issued, so ids are never reused)."""
+    ``order_by`` order. ``high_water`` is the highest id ever issued, so ids
+    are never reused even after the top row was deleted; without it, the
+    largest id in ``target`` (one scalar) is used."""
     if spec.identity is None:
         raise ValueError("the spec has no identity column")
+    if high_water is None:
+        if target is None:
+            raise ValueError("give high_water or the target table")
+        high_water = int(target.agg(F.max(col(spec.identity))).first()[0] or 0)
     idx = row_index(rows.drop(spec.identity) if spec.identity in rows.columns else rows, order_by)
     hw = high_water if isinstance(high_water, Column) else F.lit(high_water)
     return idx.withColumn(spec.identity, (hw + F.col("_row_index")).cast("bigint")).drop("_row_index")

@@ -172,8 +172,7 @@ def apply_with_rules(
     """
     updated = merge(target, updates, spec, insert=False)
     matched = updated.join(updates.select(*[col(k) for k in spec.keys]), list(spec.keys), "left_semi")
-    high = target.agg(F.max(spec.identity)).first()[0] or 0
-    numbered = assign_identity(inserts, spec, [col(c) for c in insert_order], int(high)).drop(*insert_order)
+    numbered = assign_identity(inserts, spec, [col(c) for c in insert_order], target=target).drop(*insert_order)
     filled = fill_defaults(numbered, defaults)
     added = insert_rows(target, filled, spec).where(F.col(ACTION) == INSERT)
     return matched.unionByName(added, allowMissingColumns=True).drop("_stored")

@@ -293,3 +293,15 @@ def test_preserve_columns_keeps_stored_nulls(spark):
     written = spark.createDataFrame([(1, T1), (2, T1), (3, T1)], "k long, created timestamp_ntz")
     got = {r["k"]: r["created"] for r in preserve_columns(written, stored, TableSpec(keys=("k",), preserved=("created",))).collect()}
     assert got == {1: None, 2: T0, 3: T1}
+
+
+def test_per_column_collation_and_spec_checks(spark):
+    from tidesync.operators.columns import check_spec
+
+    schema = "k long, code string, name string"
+    stored = spark.createDataFrame([(1, "WA", "Ann"), (2, "WA", "Bob")], schema)
+    source = spark.createDataFrame([(1, "wa ", "Ann"), (2, "WA", "BOB")], schema)
+    spec = TableSpec(keys=("k",), collations={"code": COLLATED}, not_null=("code",))
+    assert actions(merge(stored, source, spec, insert=False)) == {1: "noop", 2: "update"}
+    got = {r["check_name"]: r["violations"] for r in check_spec(stored.union(spark.createDataFrame([(1, None, "x")], schema)), spec).collect()}
+    assert got == {"duplicate_key": 1, "null_key": 0, "null_code": 1}

@@ -71,11 +71,15 @@ def column_differences(
     old_of,
     new_of,
     mode: str = NULL_SAFE,
+    per_column: dict[str, str] | None = None,
 ) -> dict[str, Column]:
-    """One ``differs`` expression per column; ``old_of``/``new_of`` map a name to a Column."""
+    """One ``differs`` expression per column; ``old_of``/``new_of`` map a name to
+    a Column. ``per_column`` overrides ``mode`` for single columns (for example a
+    lenient collation on one text column)."""
     schema = old.schema if isinstance(old, DataFrame) else old
     text = text_columns(schema, columns)
-    return {c: differs(old_of(c), new_of(c), mode, c in text) for c in columns}
+    modes = per_column or {}
+    return {c: differs(old_of(c), new_of(c), modes.get(c, mode), c in text) for c in columns}
 
 
 def changed_column_names(diffs: dict[str, Column]) -> Column:

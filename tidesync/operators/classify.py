@@ -117,7 +117,7 @@ def classify(
     )
     joined = key_join(t, s, keys, how, spec.null_safe_keys)
 
-    diffs = column_differences(target.schema, cmp_cols, old, new, mode)
+    diffs = column_differences(target.schema, cmp_cols, old, new, mode, dict(spec.collations))
     changed = any_true(list(diffs.values()))
     in_t = F.col(IN_TARGET).isNotNull()
     in_s = F.col(IN_SOURCE).isNotNull()

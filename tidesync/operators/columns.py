@@ -138,3 +138,8 @@ def check_constraints(rows: DataFrame, keys: str | Sequence[str], not_null: Sequ
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values held by two or more rows, with their number of copies."""
     return rows.groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+
+
+def check_spec(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """:func:`check_constraints` with the key and required columns of ``spec``."""
+    return check_constraints(rows, spec.keys, spec.not_null)

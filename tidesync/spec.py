@@ -10,7 +10,10 @@ behaves when a change is applied:
   from the resulting row;
 * the ``identity`` column is generated on insert and never compared or
   assigned;
-* ``ignored`` columns are left out of the change test but still assigned.
+* ``ignored`` columns are left out of the change test but still assigned;
+* ``collations`` gives single columns their own comparison rule (such as
+  ``"collated"``: case and trailing spaces do not count);
+* ``not_null`` lists required columns for :func:`tidesync.operators.columns.check_spec`.
 
 The lists are derived from the schemas of the two sides on every call, so a
 schema change needs no regeneration step.

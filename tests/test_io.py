@@ -93,3 +93,35 @@ def test_scheduled_sync_writes_changes_once(spark, small_dir):
     second = cat.sync_newest_snapshot(spark, table, feed, root + "/out")
     assert second["rewritten"] == [] and second["emptied"] == []
     assert {f: os.path.getmtime(f) for f in glob.glob(table + "/*/*.parquet")} == files_before
+
+
+def test_catalog_stream_reads_supplier_csv_files(spark, small_dir):
+    """Two supplier files land as CSV; the stream applies them in arrival order."""
+    import time
+
+    from pyspark.sql import functions as F
+
+    from tidesync.plans import catalog as cat
+    from tidesync.operators.changes import next_state
+    from tidesync.sources.tables import read_table
+    from tidesync.streaming.catalog import sync_stream
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed = read_table(spark, small_dir, "catalog_feed")
+    stored = read_table(spark, small_dir, "product_catalog")
+    names = [r["feed_file"] for r in feed.groupBy("feed_file").agg(F.max("snapshot_ts").alias("s")).orderBy("s").collect()][:2]
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    for i, name in enumerate(names):
+        out = os.path.join(root, f"csv-{i}")
+        write_csv(feed.where(F.col("feed_file") == name).coalesce(1), out)
+        (src,) = glob.glob(os.path.join(out, "*.csv"))
+        dst = os.path.join(landing, f"{i:03d}.csv")
+        os.replace(src, dst)
+        stamp = time.time() - 100 + i * 10
+        os.utime(dst, (stamp, stamp))
+    got = sync_stream(spark, landing, os.path.join(root, "t"), os.path.join(root, "ck"), feed.schema, stored, file_format="csv")
+    state = stored.select(*cat.CATALOG_COLUMNS)
+    for name in names:
+        state = next_state(cat.sync_result(state, cat.snapshot_lines(feed, file=name))).select(*cat.CATALOG_COLUMNS)
+    assert rows(got) == rows(state)

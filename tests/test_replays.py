@@ -189,3 +189,22 @@ def test_note_checks_and_audit_equal_statement_by_statement_replay(spark, data_r
     _, _, _, flags, audit = replay_notes(_pandas(f"{sf}/notes.parquet"), _pandas(f"{sf}/note_images.parquet"), details=True)
     assert rows(notes.note_image_checks(spark, sf)) == rows(flags)
     assert rows(notes.note_update_audit(spark, sf)) == rows(audit)
+
+
+def test_added_analytics_agree_with_their_building_blocks(spark, small_dir):
+    from tidesync.plans import stock as st
+
+    drift = {r["warehouse_code"]: r for r in st.rollup_drift(spark, small_dir).collect()}
+    changes = st.stock_rollup_refresh(spark, small_dir).groupBy("warehouse_code", "action").count().collect()
+    for r in changes:
+        assert drift[r["warehouse_code"]][r["action"] + "s"] == r["count"]
+    stored = read_table(spark, small_dir, "stock_rollup").groupBy("warehouse_code").count().collect()
+    assert {r["warehouse_code"]: r["count"] for r in stored} == {k: v["stored_groups"] for k, v in drift.items() if v["stored_groups"]}
+
+    share = {r["object_id"]: (r["updates"], r["noops"]) for r in notes.note_noop_share_by_object(spark, small_dir).collect()}
+    feed = notes.note_change_feed(spark, small_dir).where("action in ('update', 'noop')")
+    expected: dict = {}
+    for r in feed.collect():
+        u, n = expected.get(r["object_id"], (0, 0))
+        expected[r["object_id"]] = (u + (r["action"] == "update"), n + (r["action"] == "noop"))
+    assert share == expected

@@ -146,3 +146,21 @@ def warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("last_moved_at").alias("last_moved_at"),
     )
     return _output(merge(stored, merged, ROLLUP_SPEC, delete=True))
+
+
+def rollup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per warehouse (NULL is one): stored groups, and how many groups a full
+    refresh would insert, update or delete, with the share of stored groups that
+    drifted. Helps choose between an incremental and a full refresh."""
+    moves = read_table(spark, data_dir, MOVES)
+    stored = read_table(spark, data_dir, ROLLUP)
+    result = refresh_rollup(stored, distinct_moves(moves), GROUP, rollup_aggs())
+    act = F.col(ACTION)
+    per_site = result.groupBy("warehouse_code").agg(
+        F.count_if(act.isNull() | (act != "insert")).alias("stored_groups"),
+        F.count_if(act == "insert").alias("inserts"),
+        F.count_if(act == "update").alias("updates"),
+        F.count_if(act == "delete").alias("deletes"),
+    )
+    drifted = (F.col("updates") + F.col("deletes")) / F.greatest(F.col("stored_groups"), F.lit(1))
+    return per_site.withColumn("drift_share", drifted.cast("double"))

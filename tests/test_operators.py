@@ -305,3 +305,11 @@ def test_per_column_collation_and_spec_checks(spark):
     assert actions(merge(stored, source, spec, insert=False)) == {1: "noop", 2: "update"}
     got = {r["check_name"]: r["violations"] for r in check_spec(stored.union(spark.createDataFrame([(1, None, "x")], schema)), spec).collect()}
     assert got == {"duplicate_key": 1, "null_key": 0, "null_code": 1}
+
+
+def test_recompute_columns_derives_from_the_row(spark):
+    from tidesync.operators.columns import recompute_columns
+
+    df = spark.createDataFrame([(1, 5, None), (2, 50, "stale")], "k long, price int, band string")
+    spec = TableSpec(keys=("k",), computed={"band": lambda: F.when(F.col("price") < 10, "low").otherwise("high")})
+    assert {r["k"]: r["band"] for r in recompute_columns(df, spec).collect()} == {1: "low", 2: "high"}

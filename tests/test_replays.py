@@ -107,6 +107,11 @@ def test_stream_jobs_equal_their_batch_equivalents(spark, small_dir):
             best = f["s"]
     want = feed_history._state_rows(feed_history.replay_events(cat, feed.where(F.col("feed_file").isin(keep))))
     assert rows(got.select(*catalog.CATALOG_COLUMNS)) == rows(want.select(*catalog.CATALOG_COLUMNS))
+    from tidesync.streaming.catalog import applied_log
+
+    log = {r["feed_file"]: r["status"] for r in applied_log(spark, os.path.join(root, "cat")).collect()}
+    assert sorted(f for f, st in log.items() if st == "applied") == sorted(keep)
+    assert all(st == "stale" for f, st in log.items() if f not in keep)
     # Running the stream again over the same files applies nothing new.
     again = sync_stream(spark, os.path.join(root, "feed"), os.path.join(root, "cat"), os.path.join(root, "cat-ck"), feed.schema, cat)
     assert rows(again) == rows(got)

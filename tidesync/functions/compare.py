@@ -13,8 +13,6 @@ whole-stage code generation. Three rules exist:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -96,10 +94,3 @@ def one_side_null(old: Column, new: Column) -> Column:
 
 def both_set_unequal(old: Column, new: Column) -> Column:
     return F.coalesce(old != new, F.lit(False))
-
-
-def all_of(conditions: Sequence[Column]) -> Column:
-    conds = list(conditions)
-    if not conds:
-        return F.lit(True)
-    return reduce(lambda a, b: a & b, conds)

@@ -191,13 +191,3 @@ def resulting_rows(
         written = act.isin(INSERT, UPDATE)
         out = out.withColumns({c: F.when(written, expr).otherwise(col(c)) for c, expr in spec.computed_columns().items()})
     return out
-
-
-def cast_like(df: DataFrame, schema_df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    types = {f.name: f.dataType for f in schema_df.schema.fields}
-    return df.select(
-        *[
-            col(c).cast(types[c]).alias(c) if c in types and (columns is None or c in columns) else col(c)
-            for c in df.columns
-        ]
-    )

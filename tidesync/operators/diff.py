@@ -10,9 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidesync.functions.compare import COLLATED, NULL_SAFE, STRICT, any_true, changed_column_names, column_differences
+from tidesync.functions.compare import (
+    COLLATED,
+    NULL_SAFE,
+    STRICT,
+    any_true,
+    both_set_unequal,
+    changed_column_names,
+    column_differences,
+    one_side_null,
+)
 from tidesync.functions.names import col
 from tidesync.operators.classify import NEW, OLD, classify, key_join, new, old
 from tidesync.spec import TableSpec
@@ -68,8 +76,8 @@ def null_only_changes(target: DataFrame, source: DataFrame, spec: TableSpec, com
     inequality misses), with those columns in ``null_changed_columns``."""
     cols = list(compared) if compared is not None else spec.compared(target.columns, source.columns)
     pairs = match_rows(target, source, spec)
-    nulls = {c: old(c).isNull() != new(c).isNull() for c in cols}
-    unequal = any_true([F.coalesce(old(c) != new(c), F.lit(False)) for c in cols])
+    nulls = {c: one_side_null(old(c), new(c)) for c in cols}
+    unequal = any_true([both_set_unequal(old(c), new(c)) for c in cols])
     return pairs.where(any_true(list(nulls.values())) & ~unequal).select(
         *[col(k) for k in spec.keys], changed_column_names(nulls).alias("null_changed_columns")
     )

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from conftest import duck, rows
-from tidesync.plans import accounts, catalog, catalog_sql, feed_history, shared, stock, stock_sql
+from tidesync.plans import accounts, catalog, catalog_sql, feed_history, notes, notes_sql, shared, stock, stock_sql
 
 CASES = [
     (catalog.catalog_feed_sync, catalog_sql.CATALOG_FEED_SYNC_SQL),
@@ -48,6 +48,14 @@ CASES = [
     (accounts.account_constraint_check, stock_sql.ACCOUNT_CONSTRAINT_CHECK_SQL),
     (accounts.account_state_uppercase, stock_sql.ACCOUNT_STATE_UPPERCASE_SQL),
     (accounts.account_state_upper_trim, stock_sql.ACCOUNT_STATE_UPPER_TRIM_SQL),
+    (accounts.uppercase_summary, stock_sql.ACCOUNT_UPPERCASE_SUMMARY_SQL),
+    (stock.rollup_drift, stock_sql.ROLLUP_DRIFT_SQL),
+    (catalog.fingerprint_diff, catalog_sql.FINGERPRINT_DIFF_SQL),
+    (notes.note_delete_blank, notes_sql.NOTE_DELETE_BLANK_SQL),
+    (notes.note_trim_text, notes_sql.NOTE_TRIM_TEXT_SQL),
+    (notes.note_insert_identity, notes_sql.NOTE_INSERT_IDENTITY_SQL),
+    (notes.note_trigger_apply, notes_sql.NOTE_TRIGGER_APPLY_SQL),
+    (notes.note_trigger_apply_ignore_created, notes_sql.NOTE_TRIGGER_APPLY_IGNORE_CREATED_SQL),
 ]
 
 

@@ -274,3 +274,7 @@ GROUP BY files.feed_file, a.supplier_code
 """
 
 CATALOG_CSV_EXPORT_SQL = "SELECT * FROM product_catalog"
+
+# With 128-bit fingerprints a miss is practically impossible, so the reported
+# products equal the exactly changed ones.
+FINGERPRINT_DIFF_SQL = "SELECT product_id FROM (" + CHANGED_ROWS_SQL + ")"

@@ -81,3 +81,26 @@ ACCOUNT_STATE_UPPER_TRIM_SQL = """
 SELECT customer_id, state_abbrev AS old_state, upper(trim(state_abbrev, ' ')) AS new_state FROM customer_accounts
 WHERE state_abbrev IS DISTINCT FROM upper(trim(state_abbrev, ' '))
 """
+
+ACCOUNT_UPPERCASE_SUMMARY_SQL = """
+SELECT 'update' AS action, count(*) FILTER (WHERE state_abbrev IS DISTINCT FROM upper(state_abbrev)) AS rows FROM customer_accounts
+UNION ALL
+SELECT 'noop', count(*) FILTER (WHERE state_abbrev IS NOT DISTINCT FROM upper(state_abbrev)) FROM customer_accounts
+"""
+
+ROLLUP_DRIFT_SQL = _FRESH + """
+, j AS (
+  SELECT coalesce(s.warehouse_code, f.warehouse_code) AS warehouse_code, s.product_id IS NOT NULL AS stored,
+         f.product_id IS NOT NULL AS fresh_group,
+         (f.on_hand IS DISTINCT FROM s.on_hand OR f.move_count IS DISTINCT FROM s.move_count
+          OR f.last_moved_at IS DISTINCT FROM s.last_moved_at) AS differs
+  FROM stock_rollup s FULL OUTER JOIN fresh f
+    ON s.warehouse_code IS NOT DISTINCT FROM f.warehouse_code AND s.product_id = f.product_id)
+SELECT warehouse_code, count(*) FILTER (WHERE stored) AS stored_groups,
+       count(*) FILTER (WHERE fresh_group AND NOT stored) AS inserts,
+       count(*) FILTER (WHERE stored AND fresh_group AND differs) AS updates,
+       count(*) FILTER (WHERE stored AND NOT fresh_group) AS deletes,
+       (count(*) FILTER (WHERE stored AND fresh_group AND differs) + count(*) FILTER (WHERE stored AND NOT fresh_group))::DOUBLE
+         / greatest(count(*) FILTER (WHERE stored), 1) AS drift_share
+FROM j GROUP BY warehouse_code
+"""

@@ -125,3 +125,20 @@ def test_catalog_stream_reads_supplier_csv_files(spark, small_dir):
     for name in names:
         state = next_state(cat.sync_result(state, cat.snapshot_lines(feed, file=name))).select(*cat.CATALOG_COLUMNS)
     assert rows(got) == rows(state)
+
+
+def test_scheduled_sync_refuses_an_empty_snapshot(spark, small_dir):
+    import pytest
+
+    from tidesync.plans import catalog as cat
+    from tidesync.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_table(read_table(spark, small_dir, "product_catalog"), root + "/catalog", ["category"])
+    feed = read_table(spark, small_dir, "catalog_feed")
+    with pytest.raises(ValueError):
+        cat.sync_newest_snapshot(spark, root + "/catalog", feed.limit(0), root + "/out")
+    only_null_keys = feed.where("product_id IS NULL")
+    if only_null_keys.count():
+        with pytest.raises(ValueError):
+            cat.sync_newest_snapshot(spark, root + "/catalog", only_null_keys, root + "/out")

@@ -389,6 +389,7 @@ def sync_newest_snapshot(
       are cleared;
     * the change feed goes to ``{out_dir}/changes/feed_file=<file>``.
 
+    A feed with no file, or a newest file without a usable line, is refused.
     Running it again with the same file changes nothing and writes no catalog
     file; the quarantine and change-feed partitions of that file are replaced by
     identical content (the change feed of a repeated run is empty, so it is not
@@ -399,7 +400,12 @@ def sync_newest_snapshot(
     from tidesync.sources.sink import write_changed
 
     name = file_by_snapshot(feed)
+    if name is None:
+        raise ValueError("the feed holds no file to apply")
     lines = snapshot_lines(feed, file=name)
+    # An empty snapshot would delete the whole catalog; refuse it instead.
+    if lines.where(col(KEY).isNotNull()).limit(1).count() == 0:
+        raise ValueError(f"file {name} holds no usable line; refusing to apply an empty snapshot")
     rejected = quarantine(lines, KEY, COMPARED)
     rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed_file").parquet(
         f"{out_dir.rstrip('/')}/quarantine"

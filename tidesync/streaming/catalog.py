@@ -16,7 +16,8 @@ Restarts and replays are safe:
   idempotent), so a crash between writing the table and the log is harmless.
 
 A file whose snapshot time is not later than the latest one applied is stale: it
-is logged as such and skipped whole. An empty file is refused.
+is logged as such and skipped whole. An empty file, or one without a usable
+line, is refused: applied as a snapshot it would delete the whole catalog.
 """
 
 from __future__ import annotations
@@ -61,6 +62,8 @@ def apply_file(spark: SparkSession, lines: DataFrame, batch_id: int, table_dir:
     if len(files) != 1:
         raise ValueError(f"batch {batch_id} holds {len(files)} files; each batch must be one whole snapshot")
     name, ts = files[0]["feed_file"], files[0]["snapshot_ts"]
+    if lines.where(col("product_id").isNotNull()).limit(1).count() == 0:
+        raise ValueError(f"file {name} holds no usable line; refusing to apply an empty snapshot")
     latest = None if log is None else log.where(F.col("status") == APPLIED).agg(F.max("snapshot_ts")).first()[0]
     status = APPLIED
     if latest is not None and ts <= latest:

@@ -25,19 +25,23 @@ class Transform:
 
 def transform(letters: np.ndarray, bounds: np.ndarray) -> Transform:
     """The transform of the texts ``letters[bounds[i]:bounds[i + 1]]``, each of which ends in the
-    closing sign. Letters are from 1; texts must differ. Ranks double the letters they cover each time."""
+    closing sign. Letters are from 1 to 255; texts must differ. Ranks cover seven letters, then twice as many each time."""
     sizes = np.diff(bounds)
     begin, size = np.repeat(bounds[:-1], sizes), np.repeat(sizes, sizes)
     place = np.arange(len(letters)) - begin
-    rank, covered, longest = letters.astype(np.int64), 1, int(sizes.max(initial=0))
-    while covered < longest:
-        keys = rank << 32 | rank[begin + (place + covered) % size]
+    keys, covered, longest = np.zeros(len(letters), np.int64), 0, int(sizes.max(initial=0))
+    while covered < 7:
+        keys = keys << 8 | letters[begin + (place + covered) % size]
+        covered += 1
+    while True:
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
-        rank = np.empty_like(rank)
+        rank = np.empty_like(keys)
         rank[order] = np.concatenate([[0], np.cumsum(keys[1:] != keys[:-1])])
+        if covered >= longest:
+            break
+        keys = rank << 32 | rank[begin + (place + covered) % size]
         covered *= 2
-    order = np.argsort(rank, kind="stable")
     return Transform(letters[begin + (place - 1) % size][order], order)
 
 

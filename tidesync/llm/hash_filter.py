@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 26  # 8 MB
+BITS = 25  # 4 MB
 
 
 def build_filter(hashes: DataFrame, value: Column) -> np.ndarray:
@@ -20,10 +20,10 @@ def build_filter(hashes: DataFrame, value: Column) -> np.ndarray:
         hashes.select(slot.alias("s"))
         .groupBy(F.shiftright("s", 6).alias("w"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(s & 63 as int))")).alias("b"))
-        .toPandas()
+        .toArrow()
     )
     out = np.zeros(1 << (BITS - 6), np.int64)
-    out[words["w"].to_numpy(np.int64)] = words["b"].to_numpy(np.int64)
+    out[words["w"].to_numpy()] = words["b"].to_numpy()
     return out.view(np.uint8)
 
 

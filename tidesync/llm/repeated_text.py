@@ -1,6 +1,6 @@
 """Remove passages of 50 bytes and more that an earlier document already holds.
 
-Every 50-byte string has an anchor: its 12-byte piece with the smallest hash. Strings with one
+Every 50-byte string has an anchor: its 26-byte piece with the smallest hash. Strings with one
 anchor meet in one task, whatever documents they come from, so the suffixes of a corpus can be
 ordered in independent parts. A first pass finds the anchors that several documents hold. Their
 surroundings are then sorted shard by shard as Burrows-Wheeler transforms, which are merged;
@@ -21,41 +21,39 @@ from pyspark.sql import functions as F
 from tidesync.functions.names import col
 from tidesync.llm.bwt import merge, transform
 from tidesync.llm.hash_filter import build_filter, may_hold
-from tidesync.llm.words import hash_spans, mix, pieces
+from tidesync.llm.words import hash_spans, hash_windows, mix, pieces
 from tidesync.operators.columns import reliable_checkpoint
 from tidesync.sources.tables import read_table
 
 LENGTH = 50
-PIECE = 12
+PIECE = 26
 _SPREAD = LENGTH - PIECE + 1  # pieces in a string, and so the most strings in a row with one anchor
 _WIDTH = LENGTH + _SPREAD - 1
 #: Text that a task gathers before it sends off what it has found.
 _HELD_BYTES = 1 << 25
 #: Rows of one shard's transform, about.
-_SHARD_ROWS = 1 << 19
+_SHARD_ROWS = 1 << 16
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of strings with one anchor: text, first start, number of starts, anchor hash."""
     if len(data) < LENGTH:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64))
-    at = np.arange(len(data) - PIECE + 1)
-    hashes = hash_spans(data, at, at + PIECE)
-    least, place, covered = (hashes >> np.uint64(32)).astype(np.uint32), at.astype(np.int32), 1
-    while covered < _SPREAD:  # the leftmost smallest of twice as many pieces, then of all
+    hashes = hash_windows(data, PIECE)
+    # The leftmost smallest of two pieces, of twice as many, then of all in a string.
+    least, covered = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < _SPREAD:
         step = min(covered, _SPREAD - covered)
-        left, right = least[:-step], least[step:]
-        later = right < left
-        place = np.where(later, place[step:], place[:-step])
-        least = np.minimum(left, right)
+        least = np.minimum(least[:-step], least[step:])
         covered += step
-    text = np.searchsorted(offsets, np.arange(len(place)), "right") - 1
+    place = least.astype(np.uint32)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(place)]
     inside = np.arange(len(place)) + LENGTH <= offsets[text + 1]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1] | (place[1:] != place[:-1]) | (text[1:] != text[:-1])
     first = np.flatnonzero(starts)
     count = np.add.reduceat(inside, first, dtype=np.int64) if len(first) else first
-    return text[first], first, count, hashes[place[first]]
+    return text[first], first, count, mix(hashes[place[first]])
 
 
 def _packed(bucket: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
@@ -78,7 +76,7 @@ def _repeats(anchor: np.ndarray, name: np.ndarray, owner: np.ndarray, count: np.
     sort = np.flatnonzero(variants[group] > 1)
     first = np.broadcast_to(least[:, None], (len(kept), _SPREAD)).copy()
     if len(sort):
-        letters = text[kept[sort]].astype(np.uint16) + 1
+        letters = text[kept[sort]] + np.uint8(1)  # UTF-8 has no byte 255
         sizes = count[kept[sort]] + LENGTH
         letters[np.arange(len(sort)), sizes - 1] = 0
         per = max(1, _SHARD_ROWS // _WIDTH, -(-len(sort) // 250))

@@ -88,6 +88,16 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def hash_windows(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every ``size`` consecutive bytes; its upper bits are the better ones."""
+    powers, inverse = _powers(1 << max(16, int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_VALUES[data] * powers[: len(data)], out=sums[1:])
+    out = sums[size:] - sums[:-size]
+    out *= inverse[: len(out)]
+    return out
+
+
 def hash_runs(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every ``size`` consecutive word hashes."""
     count = len(words) - size + 1

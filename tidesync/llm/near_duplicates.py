@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidesync.functions.names import col
@@ -29,6 +29,10 @@ GRAM = 5
 BANDS, ROWS = 40, 4
 #: Bits of a row of the token-group matrix, in 64-bit columns.
 COLUMNS = 32
+#: Grams whose frequency is taken into account, at most.
+_FREQUENT = 1 << 19
+#: Rounds in which classes try single members of other groups. They only save work.
+_TURNS = 2
 _PARTS = [f"u{k}" for k in range(COLUMNS)]
 _RNG = np.random.default_rng(7)
 _FACTORS = _RNG.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -81,8 +85,20 @@ def _unpack(data: bytes) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough."""
+def _outside(own: str, other: str) -> Column:
+    """At least so many grams of ``own`` are missing in ``other``: its bits that the other lacks."""
+    return sum((F.bit_count(F.col(f"{own}.{p}").bitwiseAND(F.bitwise_not(F.col(f"{other}.{p}")))) for p in _PARTS), F.lit(0))
+
+
+def _verified(pairs: DataFrame, bits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough. The bits rule out most others,
+    so that few sets have to travel."""
+    most = F.least(F.col("x.n") - _outside("x", "y"), F.col("y.n") - _outside("y", "x"))
+    pairs = (
+        pairs.join(bits.alias("x"), F.col("a") == F.col("x.cls")).join(bits.alias("y"), F.col("b") == F.col("y.cls"))
+        .where((100 + percent) * most >= percent * (F.col("x.n") + F.col("y.n"))).select("a", "b")
+    )
+
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fits = []
@@ -98,6 +114,38 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "as", "bs").mapInArrow(check, "a bigint, b bigint")
 
 
+def _rare_grams(sets: DataFrame, percent: int) -> DataFrame:
+    """``gram``, ``cls`` and ``grp`` for the rarest grams of each set: so many that two sets which are
+    similar enough must have one of them in common, whatever the order, if it is one for all.
+
+    The order puts the most frequent grams of a sample last, so that what many texts quote brings no
+    two of them together. The sample only decides how much work is left."""
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.concatenate([_unpack(g.as_py()) for g in batch.column(0)] or [np.zeros(0, np.uint64)])
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["gram"])
+
+    counted = sets.where(F.pmod("cls", F.lit(4)) == 0).select("grams").mapInArrow(explode, "gram bigint").groupBy("gram").count()
+    often = counted.where("count > 1").orderBy(F.desc("count"), "gram").limit(_FREQUENT).toArrow()
+    known, counts = often["gram"].to_numpy().view(np.uint64), often["count"].to_numpy()
+    order = np.argsort(known)
+    known, counts = np.append(known[order], np.uint64(2**64 - 1)), np.append(counts[order], 0)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for packed in batch.column(2):
+                grams = _unpack(packed.as_py())
+                at = np.searchsorted(known, grams)
+                rank = np.lexsort((grams, np.where(known[at] == grams, counts[at], 0)))
+                kept.append(grams[rank[: len(grams) + percent * len(grams) // -100 + 1]])
+            row = pa.array(np.repeat(np.arange(len(kept)), [len(k) for k in kept]))
+            grams = np.concatenate([*kept, np.zeros(0, np.uint64)])
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), batch.column(0).take(row), batch.column(1).take(row)], ["gram", "cls", "grp"])
+
+    return sets.select("cls", "grp", "grams").mapInArrow(rarest, "gram bigint, cls bigint, grp bigint").distinct()
+
+
 def near_duplicates(rows: DataFrame, key: str, text: str, *, percent: int = 75) -> DataFrame:
     """For each row its key, ``n_shingles`` (distinct 5-grams) and ``component_id``, the smallest
     key that it reaches over links; ``percent`` is the similarity of a link, 75 at least.
@@ -167,39 +215,46 @@ def near_duplicates(rows: DataFrame, key: str, text: str, *, percent: int = 75)
                 yield pa.RecordBatch.from_arrays([pa.array(_classes(grams, bounds, keys[row : row + len(found)])), pa.array(found, pa.binary())], ["cls", "grams"])
 
     sets = reliable_checkpoint(source.select("h", "t").mapInArrow(shingle_sets, "cls bigint, grams binary"))
-    lead = met.where("cls != leader").groupBy(F.col("cls").alias("a")).agg(F.min("leader").alias("b"))
-    groups = connected_components(_verified(lead, sets, percent))
-
-    # What the leaders did not settle: bands in which different groups still meet.
-    grouped = met.join(groups.withColumnRenamed("node", "cls"), "cls", "left").select("band", "cls", F.coalesce("component", "cls").alias("grp"))
-    open_bands = grouped.groupBy("band").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo != hi").select("band")
-    grouped = reliable_checkpoint(grouped.join(open_bands, "band", "left_semi"))
-    size = sketches.select("cls", "n", "union").join(grouped.select("cls").distinct(), "cls", "left_semi").groupBy("cls").agg(F.max("n").alias("n"), F.max("union").alias("union"))
     parts = [F.conv(F.hex(F.substring("union", 8 * k + 1, 8)), 16, -10).cast("bigint").alias(p) for k, p in enumerate(_PARTS)]
-    rowbits = reliable_checkpoint(size.select("cls", "n", *parts))
-    member = groups.withColumnRenamed("node", "cls").withColumnRenamed("component", "grp")
+    bits = reliable_checkpoint(sketches.select("cls", "n", *parts).join(involved, "cls", "left_semi").dropDuplicates(["cls"]))
+    lead = met.where("cls != leader").groupBy(F.col("cls").alias("a")).agg(F.min("leader").alias("b"))
+    links = _verified(lead, bits, sets, percent)
+    for turn in range(_TURNS + 1):
+        groups = connected_components(links)
+        # Bands in which different groups still meet.
+        grouped = met.join(groups.withColumnRenamed("node", "cls"), "cls", "left").select("band", "cls", F.coalesce("component", "cls").alias("grp"))
+        ends = grouped.groupBy("band").agg(F.min(F.struct("grp", "cls")).alias("lo"), F.max(F.struct("grp", "cls")).alias("hi")).where("lo.grp != hi.grp")
+        grouped = reliable_checkpoint(grouped.join(ends, "band"))
+        if turn == _TURNS or grouped.isEmpty():
+            break
+        # Every class tries one class of another group.
+        other = F.when(F.col("grp") != F.col("lo.grp"), F.col("lo.cls")).otherwise(F.col("hi.cls"))
+        tried = grouped.select(F.col("cls").alias("a"), other.alias("b")).groupBy("a").agg(F.min(F.struct(F.xxhash64("b", F.lit(turn)), "b")).alias("t"))
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_verified(tried.select("a", "t.b"), bits, sets, percent))
+
+    # The rest in full: by their rarest grams, and with the unions of the groups.
+    grouped = _rare_grams(sets.join(grouped.select("cls", "grp").distinct(), "cls"), percent)
+    ends = grouped.groupBy("gram").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo != hi").select("gram")
+    grouped = reliable_checkpoint(grouped.join(ends, "gram", "left_semi"))
+    member = groups.withColumnRenamed("node", "cls").withColumnRenamed("component", "grp").union(grouped.select("cls", "grp")).distinct()
     need = grouped.select("grp").distinct()
-    # The union covers every member, also those that meet nobody any more.
-    everyone = member.join(need, "grp", "left_semi").select("cls", "grp").union(grouped.select("cls", "grp")).distinct()
-    everybits = sketches.select("cls", *parts).join(everyone, "cls")
-    matrix = everybits.groupBy("grp").agg(F.countDistinct("cls").alias("members"), *[F.bit_or(p).alias(p) for p in _PARTS])
-    weight = matrix.select("grp", "members")
-    sided = grouped.join(weight, "grp")
-    asks = sided.select("band", F.col("cls").alias("a"), F.struct("members", "grp").alias("own"))
-    holds = sided.select("band", F.struct("members", "grp").alias("other")).distinct()
-    asked = asks.join(holds, "band").where("own < other").select("a", F.col("other.grp").alias("grp")).distinct()
-    outside = sum((F.bit_count(F.col(f"q.{p}").bitwiseAND(F.bitwise_not(F.col(f"m.{p}")))) for p in _PARTS), F.lit(0))
+    matrix = (
+        member.join(need, "grp", "left_semi").join(bits, "cls").groupBy("grp")
+        .agg(F.count(F.lit(1)).alias("members"), *[F.bit_or(p).alias(p) for p in _PARTS])
+    )
+    sided = grouped.join(matrix.select("grp", "members"), "grp")
+    asks = sided.select("gram", F.col("cls").alias("a"), F.struct("members", "grp").alias("own"))
+    holds = sided.select("gram", F.struct("members", "grp").alias("other")).distinct()
+    asked = asks.join(holds, "gram").where("own < other").select("a", F.col("other.grp").alias("grp")).distinct()
     opened = (
-        asked.join(rowbits.alias("q"), F.col("a") == F.col("q.cls")).join(matrix.alias("m"), "grp")
-        .where(100 * (F.col("q.n") - outside) >= percent * F.col("q.n")).select("a", "grp")
+        asked.join(bits.alias("q"), F.col("a") == F.col("q.cls")).join(matrix.alias("m"), "grp")
+        .where(100 * (F.col("q.n") - _outside("q", "m")) >= percent * F.col("q.n")).select("a", "grp")
     )
     pairs = (
-        opened.join(grouped.select("band", F.col("cls").alias("a")), "a")
-        .join(grouped.select("band", "grp", F.col("cls").alias("b")), ["band", "grp"]).select("a", "b").distinct()
-        .join(rowbits.select(F.col("cls").alias("a"), F.col("n").alias("an")), "a").join(rowbits.select(F.col("cls").alias("b"), F.col("n").alias("bn")), "b")
-        .where((100 * F.col("an") >= percent * F.col("bn")) & (100 * F.col("bn") >= percent * F.col("an"))).select("a", "b")
+        opened.join(grouped.select("gram", F.col("cls").alias("a")), "a")
+        .join(grouped.select("gram", "grp", F.col("cls").alias("b")), ["gram", "grp"]).select("a", "b").distinct()
     )
-    late = _verified(pairs, sets, percent)
+    late = _verified(pairs, bits, sets, percent)
     final = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late))
     named = classes.join(final.withColumnRenamed("node", "cls"), "cls", "left").select("cls", "first", F.coalesce("component", "cls").alias("component"))
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -8,37 +8,40 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from conftest import rows
 from tidesync.operators.changes import change_feed, sync_snapshot
 from tidesync.sources.csv import read_csv, write_csv
 from tidesync.sources.feed import load_feed_csv
-from tidesync.sources.sink import write_changed, write_table
+from tidesync.sources import sink
+from tidesync.sources.sink import open_table, read_stored, write_changed, write_table
 from tidesync.spec import TableSpec
 
 
 def _files(path):
-    return {p: sorted((os.path.basename(f), os.path.getmtime(f)) for f in glob.glob(p + "/*.parquet")) for p in glob.glob(path + "/part=*")}
+    return {p: sorted((os.path.basename(f), os.path.getmtime(f)) for f in glob.glob(p + "/*.parquet")) for p in glob.glob(path + "/_part=*")}
 
 
 def test_only_partitions_with_real_changes_are_rewritten(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
     schema = "k int, part string, v string"
-    write_table(spark.createDataFrame([(1, "a", "x"), (2, "a", "y"), (3, "b", "z"), (4, "c", "w"), (5, None, "n"), (6, "d", "q")], schema), path, ["part"])
+    write_table(spark.createDataFrame([(1, "a", "x"), (2, "a", "y"), (3, "b", "z"), (4, "c", "w"), (5, None, "n"), (6, "d", "q")], schema), path, "part")
     before = _files(path)
     source = spark.createDataFrame([(1, "a", "X"), (2, "a", "y"), (3, "b", "z"), (5, None, "n"), (6, "b", "q"), (7, "e", "new")], schema)
     spec = TableSpec(keys=("k",), preserved=())
-    result = sync_snapshot(spark.read.parquet(path), source, spec, old_values=("part",))
+    result = sync_snapshot(read_stored(spark, path), source, spec, old_values=("part",))
     done = write_changed(spark, path, result, "part", old_partition_col="_old_part")
     assert done["rewritten"] == ["a", "b", "e"] and sorted(done["emptied"]) == ["c", "d"]
     after = _files(path)
-    assert after[path + "/part=__HIVE_DEFAULT_PARTITION__"] == before[path + "/part=__HIVE_DEFAULT_PARTITION__"]
-    assert not after.get(path + "/part=c") and not after.get(path + "/part=d")
-    assert rows(spark.read.parquet(path).select("k", "part", "v")) == rows(source)
+    assert after[path + "/_part=n"] == before[path + "/_part=n"]
+    assert not after.get(path + "/_part=vc") and not after.get(path + "/_part=vd")
+    assert rows(read_stored(spark, path).select("k", "part", "v")) == rows(source)
     # The same snapshot again: nothing to change, no file written.
-    result = sync_snapshot(spark.read.parquet(path), source, spec, old_values=("part",))
+    result = sync_snapshot(read_stored(spark, path), source, spec, old_values=("part",))
     assert write_changed(spark, path, result, "part", old_partition_col="_old_part")["rewritten"] == []
     assert _files(path) == after
-    assert change_feed(sync_snapshot(spark.read.parquet(path), source, spec)).count() == 0
+    assert change_feed(sync_snapshot(read_stored(spark, path), source, spec)).count() == 0
 
 
 def test_csv_round_trip_keeps_every_value(spark):
@@ -47,6 +50,7 @@ def test_csv_round_trip_keeps_every_value(spark):
         (1, None, "", Decimal("1.50"), dt.datetime(2026, 1, 1, 0, 0, 0, 123456)),
         (2, "  padded  ", "\\t tab", Decimal("0.00"), None),
         (3, 'quote " and, comma', "line\nbreak\r\nand more", None, dt.datetime(2026, 1, 2)),
+        (5, "\\N", "\\\\N", None, None),
         (4, "Zürich São Tomé 東京", "''", Decimal("9999999999.99"), dt.datetime(1999, 12, 31, 23, 59, 59, 1)),
     ]
     schema = "id long, a string, b string, price decimal(12,2), ts timestamp_ntz"
@@ -58,14 +62,41 @@ def test_csv_round_trip_keeps_every_value(spark):
     assert sorted(map(tuple, load_feed_csv(spark, path, df.schema).collect())) == sorted(map(tuple, df.collect()))
 
 
-def test_bucket_count_grows_with_the_table():
-    from tidesync.sources.sink import bucket_count
+def test_odd_partition_values_survive_repeated_runs(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    schema, spec = "k int, part string, v int", TableSpec(keys=("k",), preserved=())
+    write_table(spark.createDataFrame([], schema), path, "part")
+    wanted = spark.createDataFrame([(1, "", 1), (2, None, 1), (3, " a ", 1), (4, "007", 1), (5, "010", 1), (6, "n", 1), (7, "it's \\ =", 1)], schema)
+    for turn in range(3):
+        result = sync_snapshot(open_table(spark, path), wanted, spec, old_values=("part",))
+        done = write_changed(spark, path, result, "part", old_partition_col="_old_part")
+        assert bool(done["rewritten"]) == (turn == 0)
+        assert rows(read_stored(spark, path)) == rows(wanted)
+
+
+@pytest.mark.parametrize("stop", ["_finish", "_save", "_empty_partition", "_note"])
+def test_a_write_that_was_cut_short_is_finished(spark, monkeypatch, stop):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    schema, spec = "k int, part string", TableSpec(keys=("k",), preserved=())
+    write_table(spark.createDataFrame([(1, "a"), (2, "b")], schema), path, "part")
+    wanted = spark.createDataFrame([(1, "b"), (2, "b")], schema)
+
+    def sync():
+        result = sync_snapshot(open_table(spark, path), wanted, spec, old_values=("part",))
+        write_changed(spark, path, result, "part", old_partition_col="_old_part")
+
+    real = getattr(sink, stop)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        # The last journal entry, not the first, is the one to lose.
+        def cut(*args):
+            if stop != "_note" or args[-1]:
+                raise KeyboardInterrupt
+            real(*args)
 
-    assert bucket_count(0) == 1
-    assert bucket_count(10_000) == 1
-    assert bucket_count(2_000_001) == 2
-    assert bucket_count(100_000_000) == 64
-    assert bucket_count(10**15) == 8192
+        patch.setattr(sink, stop, cut)
+        sync()
+    sync()
+    assert rows(read_stored(spark, path)) == rows(wanted)
 
 
 def test_scheduled_sync_writes_changes_once(spark, small_dir):
@@ -77,11 +108,11 @@ def test_scheduled_sync_writes_changes_once(spark, small_dir):
     table = root + "/catalog"
     stored = read_table(spark, small_dir, "product_catalog")
     feed = read_table(spark, small_dir, "catalog_feed")
-    write_table(stored, table, ["category"])
+    write_table(stored, table, "category")
     first = cat.sync_newest_snapshot(spark, table, feed, root + "/out")
     assert first["rewritten"]
     expected = next_state(cat.sync_result(stored, cat.snapshot_lines(feed))).select(*cat.CATALOG_COLUMNS)
-    assert rows(spark.read.parquet(table).select(*cat.CATALOG_COLUMNS)) == rows(expected)
+    assert rows(read_stored(spark, table).select(*cat.CATALOG_COLUMNS)) == rows(expected)
     changes = spark.read.parquet(root + "/out/changes").drop("feed_file")
     assert rows(changes.select("product_id", "action")) == rows(cat.catalog_feed_sync(spark, small_dir).select("product_id", "action"))
     from tidesync.plans.feed_history import feed_quarantine
@@ -128,13 +159,11 @@ def test_catalog_stream_reads_supplier_csv_files(spark, small_dir):
 
 
 def test_scheduled_sync_refuses_an_empty_snapshot(spark, small_dir):
-    import pytest
-
     from tidesync.plans import catalog as cat
     from tidesync.sources.tables import read_table
 
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    write_table(read_table(spark, small_dir, "product_catalog"), root + "/catalog", ["category"])
+    write_table(read_table(spark, small_dir, "product_catalog"), root + "/catalog", "category")
     feed = read_table(spark, small_dir, "catalog_feed")
     with pytest.raises(ValueError):
         cat.sync_newest_snapshot(spark, root + "/catalog", feed.limit(0), root + "/out")

@@ -313,3 +313,19 @@ def test_recompute_columns_derives_from_the_row(spark):
     df = spark.createDataFrame([(1, 5, None), (2, 50, "stale")], "k long, price int, band string")
     spec = TableSpec(keys=("k",), computed={"band": lambda: F.when(F.col("price") < 10, "low").otherwise("high")})
     assert {r["k"]: r["band"] for r in recompute_columns(df, spec).collect()} == {1: "low", 2: "high"}
+
+
+def test_repeated_source_keys_are_refused(spark):
+    from tidesync.operators import changes
+
+    stored, spec = spark.createDataFrame([(1, "a")], "k int, v string"), TableSpec(keys=("k",), preserved=())
+    for keys in ((1, 1), (2, 2)):
+        twice = spark.createDataFrame([(k, str(n)) for n, k in enumerate(keys)], "k int, v string")
+        jobs = [changes.merge, changes.sync_snapshot, changes.insert_rows] if keys == (2, 2) else [changes.merge, changes.update_if_changed]
+        for job in jobs:
+            with pytest.raises(Exception, match="key repeats"):
+                job(stored, twice, spec).collect()
+        with pytest.raises(Exception, match="key repeats"):
+            changes.update_from(stored, twice, spec, ["v"]).collect()
+    unnamed = spark.createDataFrame([(None, "x"), (None, "y")], "k int, v string")
+    assert changes.update_if_changed(stored, unnamed, spec).count() == 1

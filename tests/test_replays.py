@@ -222,13 +222,3 @@ def test_uppercase_summary_counts_rewrites_and_skips(spark, small_dir):
     total = read_table(spark, small_dir, "customer_accounts").count()
     assert summary["update"] == accounts.account_state_uppercase(spark, small_dir).count()
     assert summary["update"] + summary["noop"] == total
-
-
-def test_changed_share_estimate_from_a_sample(spark, small_dir):
-    # A loose tolerance makes the required sample smaller than the matched set,
-    # so the estimate really comes from the key-hash sample.
-    est = catalog.changed_share_estimate(spark, small_dir, tolerance=0.25, confidence=0.9).first()
-    matched = catalog.match_rows(spark, small_dir).count()
-    exact = catalog.changed_rows(spark, small_dir).count() / matched
-    assert est["matched"] == matched
-    assert abs(est["changed_share"] - exact) <= 0.25

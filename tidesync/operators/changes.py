@@ -32,6 +32,7 @@ from tidesync.operators.classify import (
     key_join,
     new,
     old,
+    refuse_repeated_keys,
     resulting_rows,
 )
 from tidesync.spec import TableSpec
@@ -93,6 +94,7 @@ def merge(
     """
     # Without inserts no incoming-only key matters: a left join from the table suffices.
     how = "full_outer" if insert else "left"
+    source = refuse_repeated_keys(source, spec.keys, spec.null_safe_keys)
     classified = classify(
         target, source, spec, mode=mode, deletes=delete or False, conflict_col=conflict_col, compared=compared, how=how
     )
@@ -129,7 +131,7 @@ def update_from(target: DataFrame, source: DataFrame, spec: TableSpec, columns:
     inequality (a NULL on either side is never a difference), copied together
     when any of them differs."""
     keys = list(spec.keys)
-    narrowed = source.select(*[col(k) for k in keys], *[col(c) for c in columns])
+    narrowed = refuse_repeated_keys(source.select(*[col(k) for k in keys], *[col(c) for c in columns]), keys, spec.null_safe_keys)
     only = TableSpec(keys=spec.keys, null_safe_keys=spec.null_safe_keys, preserved=(), computed=spec.computed)
     classified = classify(target, narrowed, only, mode=STRICT, deletes=False, compared=list(columns), how="left")
     return resulting_rows(classified, target.columns, only, list(narrowed.columns))
@@ -167,6 +169,7 @@ def insert_rows(target: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFram
     clash = key_join(new_keys, target.select(*[col(k) for k in keys]), keys, "left_semi", spec.null_safe_keys).limit(1).collect()
     if clash:
         raise ValueError(f"insert of an existing key: {clash[0].asDict()}")
+    rows = refuse_repeated_keys(rows, keys, spec.null_safe_keys)
     supplied = [c for c in rows.columns if c in target.columns and c not in spec.computed and c != spec.identity or c in keys]
     fill = {c: F.lit(None).cast(target.schema[c].dataType) for c in target.columns if c not in supplied}
     added = rows.select(*[col(c) for c in supplied]).withColumns(fill)

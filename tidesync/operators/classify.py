@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidesync.functions.compare import NULL_SAFE, any_true, column_differences
@@ -74,6 +74,18 @@ def key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, n
     return joined.select(*key_cols, *[col(c) for c in rest])
 
 
+def refuse_repeated_keys(source: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
+    """``source``, failing the job if two of its rows name one key.
+
+    Which of them should win is undefined, and each would add a row to the table. The count
+    runs over the key, as the join does, so rows already grouped by key do not move again.
+    Unless keys match NULL-safely, a NULL key names no row."""
+    count = F.count(F.lit(1)).over(Window.partitionBy(*[col(k) for k in keys]))
+    named = F.lit(True) if null_safe else F.lit(True) & ~any_true([col(k).isNull() for k in keys])
+    error = F.raise_error(F.concat(F.lit("key repeats in the source: "), F.to_json(F.struct(*[col(k) for k in keys]))))
+    return source.withColumn("_copies", count).where(F.when((F.col("_copies") > 1) & named, error.cast("boolean")).otherwise(True)).drop("_copies")
+
+
 def classify(
     target: DataFrame,
     source: DataFrame,

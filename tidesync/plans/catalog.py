@@ -20,7 +20,6 @@ from tidesync.functions.compare import COLLATED, NULL_SAFE, STRICT, column_diffe
 from tidesync.functions.fingerprint import row_fingerprint
 from tidesync.functions.names import col
 from tidesync.functions.rules import price_band
-from tidesync.functions.sizing import broadcast_if_small
 from tidesync.operators.changes import change_feed, change_summary, merge, sync_snapshot, update_from
 from tidesync.operators import diff
 from tidesync.operators.classify import ACTION, DELETE, INSERT, NOOP, OLD, UPDATE, classify, new, old
@@ -128,9 +127,7 @@ def supplier_scoped_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     result = sync_snapshot(catalog, source, CATALOG_SPEC, conflict_col="_conflict")
-    # A supplier may hold a large share of products, so the supplier list is
-    # broadcast (behind a measured bound) rather than shuffled on supplier_code.
-    covered = broadcast_if_small(covered)
+    # Spark broadcasts the supplier list if it is small, and splits a large supplier otherwise.
     scoped = result.join(covered, result["supplier_code"] == covered["_covered"], "left")
     act = F.when((F.col(ACTION) == DELETE) & F.col("_covered").isNull(), F.lit(None)).otherwise(F.col(ACTION))
     return _feed_output(change_feed(scoped.withColumn(ACTION, act).drop("_covered")))
@@ -313,36 +310,15 @@ def fingerprint_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.join(incoming, KEY).where(F.col("_fp") != F.col("_fp_new")).select(col(KEY))
 
 
-def changed_share_estimate(spark: SparkSession, data_dir: str, tolerance: float = 0.01, confidence: float = 0.99) -> DataFrame:
-    """Exact number of matched products and an estimate of the share that
-    changed, from a hash sample of keys sized by Hoeffding's bound.
-
-    The matched count needs only the keys of both sides. The share is measured
-    on a deterministic key sample (the same keys on both sides, so the filter is
-    pushed below the join); small tables are measured exactly.
-    """
-    import math
+def changed_share_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of matched products and the share of them that the newest snapshot changes.
 
+    Counting the matches reads both sides anyway, so the share comes exact from the same pass."""
     catalog, feed = load(spark, data_dir)
     source = snapshot_source(snapshot_lines(feed), keep_conflicts=False).drop("created", "modified")
-    matched_keys = catalog.select(KEY).join(source.select(KEY), KEY)
-    matched = matched_keys.count()
-    delta = 1.0 - confidence
-    needed = math.ceil(math.log(2.0 / delta) / (2.0 * tolerance * tolerance))
-    # Aim well above the bound so a Bernoulli sample still reaches it.
-    target_size = 2 * needed
-    rate = 1.0 if matched <= target_size else target_size / matched
-    buckets = 1 << 30
-    cut = int(rate * buckets)
-
-    def sampled(df: DataFrame) -> DataFrame:
-        if rate >= 1.0:
-            return df
-        return df.where(F.pmod(F.xxhash64(col(KEY)), F.lit(buckets)) < F.lit(cut))
-
-    pairs = classify(sampled(catalog), sampled(source), CATALOG_SPEC, deletes=False, how="inner")
-    share = pairs.agg((F.count_if(F.col(ACTION) == UPDATE) / F.greatest(F.count(F.lit(1)), F.lit(1))).alias("changed_share"))
-    return share.select(F.lit(matched).cast("bigint").alias("matched"), F.col("changed_share").cast("double"))
+    pairs = classify(catalog, source, CATALOG_SPEC, deletes=False, how="inner")
+    counts = pairs.agg(F.count(F.lit(1)).alias("matched"), F.count_if(F.col(ACTION) == UPDATE).alias("changed"))
+    return counts.select("matched", (F.col("changed") / F.greatest("matched", F.lit(1))).cast("double").alias("changed_share"))
 
 
 def catalog_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,7 +357,7 @@ def sync_newest_snapshot(
     partition_col: str = "category",
 ) -> dict:
     """The scheduled sync, with its writes: apply the newest supplier file to the
-    catalog table at ``table_path`` (parquet, partitioned by ``partition_col``).
+    catalog table at ``table_path`` (written by ``write_table`` with ``partition_col``).
 
     * rejected lines of the file go to ``{out_dir}/quarantine/feed_file=<file>``
       with their reason;
@@ -397,7 +373,7 @@ def sync_newest_snapshot(
     """
     from tidesync.operators.changes import change_feed
     from tidesync.sources.feed import quarantine
-    from tidesync.sources.sink import write_changed
+    from tidesync.sources.sink import open_table, remove_stage, write_changed
 
     name = file_by_snapshot(feed)
     if name is None:
@@ -410,12 +386,13 @@ def sync_newest_snapshot(
     rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed_file").parquet(
         f"{out_dir.rstrip('/')}/quarantine"
     )
-    current = spark.read.parquet(table_path).select(*[col(c) for c in CATALOG_COLUMNS])
+    current = open_table(spark, table_path).select(*[col(c) for c in CATALOG_COLUMNS])
     result = sync_result(current, lines, old_values=(partition_col,))
-    done = write_changed(spark, table_path, result, partition_col, old_partition_col=f"_old_{partition_col}")
-    feed_rows = change_feed(spark.read.parquet(done["staged"])).drop(f"_old_{partition_col}")
-    if done["rewritten"] or done["emptied"]:
+    done = write_changed(spark, table_path, result, partition_col, old_partition_col=f"_old_{partition_col}", keep_stage=True)
+    if done["staged"]:
+        feed_rows = change_feed(spark.read.parquet(done["staged"])).drop(f"_old_{partition_col}")
         feed_rows.withColumn("feed_file", F.lit(name)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "feed_file"
         ).parquet(f"{out_dir.rstrip('/')}/changes")
+        remove_stage(spark, done)
     return {"feed_file": name, "rewritten": done["rewritten"], "emptied": done["emptied"]}

@@ -238,22 +238,24 @@ def replay_files(
     """
     from tidesync.operators.changes import change_feed
     from tidesync.plans.catalog import sync_result
-    from tidesync.sources.sink import write_changed, write_table
+    from tidesync.sources.sink import open_table, remove_stage, write_changed, write_table
 
     table = f"{out_dir.rstrip('/')}/catalog"
     changes_dir = f"{out_dir.rstrip('/')}/changes"
     # One row per delivered file: a short list, fine to bring to the driver.
     names = [r["feed_file"] for r in file_order(feed).orderBy("file_seq").select("feed_file").collect()]
-    write_table(catalog.select(*[col(c) for c in CATALOG_COLUMNS]), table, [partition_col])
+    write_table(catalog.select(*[col(c) for c in CATALOG_COLUMNS]), table, partition_col)
     for name in names:
-        current = spark.read.parquet(table).select(*[col(c) for c in CATALOG_COLUMNS])
+        current = open_table(spark, table).select(*[col(c) for c in CATALOG_COLUMNS])
         result = sync_result(current, snapshot_lines(feed, file=name), old_values=(partition_col,))
-        done = write_changed(spark, table, result, partition_col, old_partition_col=f"_old_{partition_col}")
-        staged = spark.read.parquet(done["staged"])
-        change_feed(staged).drop(f"_old_{partition_col}").withColumn("feed_file", F.lit(name)).write.mode("overwrite").option(
+        done = write_changed(spark, table, result, partition_col, old_partition_col=f"_old_{partition_col}", keep_stage=True)
+        if not done["staged"]:
+            continue
+        change_feed(spark.read.parquet(done["staged"])).drop(f"_old_{partition_col}").withColumn("feed_file", F.lit(name)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("feed_file").parquet(changes_dir)
-    return spark.read.parquet(table).select(*[col(c) for c in CATALOG_COLUMNS])
+        remove_stage(spark, done)
+    return open_table(spark, table).select(*[col(c) for c in CATALOG_COLUMNS])
 
 
 def catalog_feed_replay(spark: SparkSession, data_dir: str) -> DataFrame:

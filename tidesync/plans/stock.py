@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidesync.functions.names import col
-from tidesync.functions.sizing import broadcast_if_small
 from tidesync.operators.changes import change_feed, delete_rows, merge, next_state, refresh_rollup
 from tidesync.operators.classify import ACTION, key_join
 from tidesync.sources.feed import ntz
@@ -135,9 +134,8 @@ def warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     the groups that change."""
     stored = read_table(spark, data_dir, ROLLUP)
     sites = resolve_successors(read_table(spark, data_dir, WAREHOUSES))
-    # The site table does not grow with the data; its size is still checked
-    # before it is broadcast, so a hot warehouse never drives a shuffle.
-    moved = stored.join(broadcast_if_small(sites), "warehouse_code", "left").withColumn(
+    # The site table does not grow with the data; Spark broadcasts it by its size.
+    moved = stored.join(sites, "warehouse_code", "left").withColumn(
         "warehouse_code", F.coalesce(F.col("final_code"), F.col("warehouse_code"))
     )
     merged = moved.groupBy(*[col(c) for c in GROUP]).agg(

@@ -34,10 +34,10 @@ def load_feed_csv(spark: SparkSession, path: str, schema: StructType, **options)
     blanks, and allow quoted values with line breaks, so a file written by
     :func:`tidesync.sources.csv.write_csv` reads back unchanged.
     """
-    from tidesync.sources.csv import CSV_READ_OPTIONS
+    from tidesync.sources.csv import CSV_READ_OPTIONS, marker_texts
 
     opts = {**CSV_READ_OPTIONS, "mode": "FAILFAST", **options}
-    return spark.read.schema(schema).options(**opts).csv(path)
+    return marker_texts(spark.read.schema(schema).options(**opts).csv(path))
 
 
 def file_by_snapshot(feed: DataFrame, newest: bool = True, file_col: str = "feed_file", ts_col: str = "snapshot_ts") -> str | None:

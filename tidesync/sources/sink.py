@@ -1,14 +1,14 @@
 """Writing tables so that only what changed is rewritten.
 
-A parquet table partitioned by a column (here the catalog by ``category``) is
-rewritten partition by partition: a partition is rewritten only when it holds a
-real change, an emptied partition is overwritten with nothing, and every other
-partition keeps its files. An empty change feed writes nothing at all, so a
-second run with the same input touches no file.
-
-Spark refuses to overwrite a table it is reading, so the new content of the
-touched partitions is first staged in the cluster's checkpoint folder and then
-moved in with dynamic partition overwrite.
+A table is a parquet folder partitioned by :data:`PART`, a text made from one of its
+columns that keeps NULL, empty text and digits apart; the column itself stays in the data.
+A partition is rewritten only when it holds a real change, an emptied one is overwritten
+with nothing, and a run without changes writes no file at all.
+
+Spark refuses to overwrite a table it is reading, so the new content of the touched
+partitions is staged in the cluster's checkpoint folder first. A journal beside the data
+names the stage and its partitions before the table is touched; a run that was cut short is
+finished from there by the next one (:func:`open_table`).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidesync.functions.names import col, quote
@@ -56,12 +56,94 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/tidesync-{name}-{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a whole table (first version of a table, or a written checkpoint)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+PART = "_part"
+
+
+def part_value(value: Column) -> Column:
+    """The partition of a row with this value."""
+    return F.when(value.isNull(), F.lit("n")).otherwise(F.concat(F.lit("v"), value.cast("string")))
+
+
+def _hadoop(spark: SparkSession, path: str):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is something at ``path``, on any file system; other failures are raised."""
+    files, where = _hadoop(spark, path)
+    return files.exists(where)
+
+
+def remove_stage(spark: SparkSession, done: dict) -> None:
+    """Delete the stage that :func:`write_changed` made and was told to keep."""
+    if done["staged"]:
+        files, where = _hadoop(spark, done["staged"])
+        files.delete(where, True)
+
+
+def _schema_path(path: str) -> str:
+    return f"{path.rstrip('/')}/_schema"
+
+
+def _journal_path(path: str) -> str:
+    return f"{path.rstrip('/')}/_journal"
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path`` in full (its schema comes last)."""
+    return path_exists(spark, f"{_schema_path(path)}/_SUCCESS")
+
+
+def write_table(df: DataFrame, path: str, partition_by: str) -> None:
+    """Write the first version of a table; it may be empty."""
+    _save(df, path, partition_by, "static")
+    df.limit(0).write.parquet(_schema_path(path))
+
+
+def _save(df: DataFrame, path: str, partition_by: str, mode: str) -> None:
+    parted = df.withColumn(PART, part_value(col(partition_by))).hint("rebalance", PART)
+    parted.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(PART).parquet(path)
+
+
+def read_stored(spark: SparkSession, path: str, values: Sequence | None = None) -> DataFrame:
+    """The table at ``path``; with ``values`` only the partitions of these."""
+    schema = spark.read.parquet(_schema_path(path)).schema
+    names = list(schema.names)
+    rows = spark.read.schema(schema.add(PART, "string")).parquet(path)
+    if values is not None:
+        rows = rows.where(F.col(PART).isin(["n" if v is None else f"v{v}" for v in values]))
+    return rows.select(*[col(c) for c in names])
+
+
+def open_table(spark: SparkSession, path: str, values: Sequence | None = None) -> DataFrame:
+    """:func:`read_stored` for a job that will write: a write that was cut short is finished first."""
+    if path_exists(spark, _journal_path(path)):
+        entries = spark.read.schema(_JOURNAL).parquet(_journal_path(path))
+        pending = entries.join(entries.where("done").select("staged"), "staged", "left_anti")
+        for entry in pending.collect():  # one at most, unless several runs wrote at once
+            _finish(spark, path, entry["staged"], entry["column"], entry["rewritten"], entry["emptied"])
+    return read_stored(spark, path, values)
+
+
+_JOURNAL = "staged string, column string, rewritten array<string>, emptied array<string>, done boolean"
+
+
+def _note(spark: SparkSession, path: str, *entry) -> None:
+    spark.createDataFrame([entry], _JOURNAL).coalesce(1).write.mode("append").parquet(_journal_path(path))
+
+
+def _finish(spark: SparkSession, path: str, staged: str, column: str, rewritten: list[str], emptied: list[str]) -> None:
+    """Bring the staged partitions into the table. Doing it again changes nothing."""
+    from tidesync.operators.changes import next_state
+
+    if rewritten:
+        rows = spark.read.parquet(staged)
+        rows = next_state(rows.where(part_value(col(column)).isin(rewritten)))
+        _save(rows.drop(*[c for c in rows.columns if c.startswith("_old_")]), path, column, "dynamic")
+    for part in emptied:
+        _empty_partition(spark, path, part)
+    _note(spark, path, staged, column, rewritten, emptied, True)
 
 
 def write_changed(
@@ -72,82 +154,68 @@ def write_changed(
     *,
     old_partition_col: str | None = None,
     action_col: str = "action",
+    keep_stage: bool = False,
 ) -> dict:
     """Rewrite only the partitions of the table at ``path`` that hold a real change.
 
     ``result`` is a change result (every row with its ``action``; deleted rows
-    keep their stored values; ``old_partition_col`` holds the partition a row
-    had before). It is staged once in the checkpoint folder, so the plan that
-    reads the table runs once and the table can then be overwritten. One small
-    aggregation over the staged rows gives, per partition value, whether a row
-    changed there and how many rows remain; only those partitions are written.
-    Returns the rewritten and emptied partition values and the staged copy of
-    ``result`` (for writing a change feed without recomputing it).
+    keep their stored values; ``old_partition_col`` holds the value a row
+    had before). One small aggregation gives, per partition, whether a row
+    changed there and how many rows remain; only rows of touched partitions are staged.
+    Returns the ``rewritten`` and ``emptied`` values and, with ``keep_stage``, the
+    ``staged`` rows of touched partitions (for a change feed; then call :func:`remove_stage`).
     """
-    from tidesync.operators.changes import next_state
-
     old_col = old_partition_col or partition_col
-    staged_path = scratch_path(spark, "stage")
-    result.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
     act = F.col(action_col)
-    changed = act.isin("insert", "update", "delete")
-    remains = act.isNull() | (act != "delete")
-    if "_stored" in staged.columns:
-        remains = remains & (act.isNull() | (act != "conflict") | F.col("_stored"))
-    marks = staged.select(
+    changed = F.coalesce(act.isin("insert", "update", "delete"), F.lit(False))
+    stored = F.col("_stored") if "_stored" in result.columns else F.lit(True)
+    remains = act.isNull() | ((act != "delete") & ((act != "conflict") | stored))
+    marks = result.select(
         F.explode(
             F.array(
-                F.struct(col(old_col).alias("_part"), (changed & F.col("_stored") if "_stored" in staged.columns else changed).alias("_touch"), F.lit(0).alias("_n")),
-                F.struct(col(partition_col).alias("_part"), changed.alias("_touch"), remains.cast("int").alias("_n")),
+                F.struct(part_value(col(old_col)).alias("part"), (changed & stored).alias("touch"), F.lit(0).alias("n")),
+                F.struct(part_value(col(partition_col)).alias("part"), changed.alias("touch"), remains.cast("int").alias("n")),
             )
         ).alias("m")
     ).select("m.*")
-    # One row per partition value: a short list, safe to bring to the driver.
-    parts = marks.groupBy("_part").agg(F.max("_touch").alias("touched"), F.sum("_n").alias("rows")).collect()
-    touched = [(r["_part"], r["rows"]) for r in parts if r["touched"]]
-    if not touched:
-        return {"rewritten": [], "emptied": [], "staged": staged_path}
-    rewritten = [v for v, n in touched if n > 0]
-    emptied = [v for v, n in touched if n == 0]
-    if rewritten:
-        keep = [v for v in rewritten if v is not None]
-        cond = col(partition_col).isin(keep) if keep else F.lit(False)
-        if any(v is None for v in rewritten):
-            cond = cond | col(partition_col).isNull()
-        rows = next_state(staged.where(cond)).drop(*[c for c in staged.columns if c.startswith("_old_")])
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
-    for value in emptied:
-        _empty_partition(spark, path, partition_col, value)
-    return {"rewritten": sorted(rewritten, key=str), "emptied": emptied, "staged": staged_path}
-
-
-def _empty_partition(spark: SparkSession, path: str, partition_col: str, value) -> None:
+    # One row per partition: a short list, safe to bring to the driver.
+    parts = marks.groupBy("part").agg(F.max("touch").alias("touched"), F.sum("n").alias("rows")).where("touched").collect()
+    rewritten = sorted(r["part"] for r in parts if r["rows"])
+    emptied = sorted(r["part"] for r in parts if not r["rows"])
+    staged = None
+    if parts:
+        staged = scratch_path(spark, "stage")
+        result.where(part_value(col(partition_col)).isin(rewritten + emptied)).write.parquet(staged)
+        _note(spark, path, staged, partition_col, rewritten, emptied, False)
+        _finish(spark, path, staged, partition_col, rewritten, emptied)
+    done = {"rewritten": [p[1:] if p != "n" else None for p in rewritten], "emptied": [p[1:] if p != "n" else None for p in emptied], "staged": staged}
+    if not keep_stage:
+        remove_stage(spark, done)
+        done["staged"] = None
+    return done
+
+
+def _empty_partition(spark: SparkSession, path: str, part: str) -> None:
     """Overwrite one partition with no rows.
 
     A static-partition ``INSERT OVERWRITE`` of an empty result clears that
     partition and writes nothing back; no other partition is touched. The
     table is registered only for the statement, over the existing folder.
     """
-    schema = spark.read.parquet(path).schema
-    literal = "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    schema = spark.read.parquet(_schema_path(path)).schema
+    literal = "'" + part.replace("\\", "\\\\").replace("'", "\\'") + "'"
     columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    others = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote(f.name)}" for f in schema.fields if f.name != partition_col)
+    none = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote(f.name)}" for f in schema.fields)
     table = f"_tidesync_t_{uuid.uuid4().hex}"
     location = path.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({quote(partition_col)}) LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {table} ({columns}, {PART} string) USING parquet PARTITIONED BY ({PART}) LOCATION '{location}'")
     try:
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({quote(partition_col)} = {literal})")
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({quote(partition_col)} = {literal}) SELECT {others} WHERE false")
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({PART} = {literal})")
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({PART} = {literal}) SELECT {none} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
-def bucket_count(rows: int, rows_per_bucket: int = 2_000_000, most: int = 8192) -> int:
-    """Number of hash buckets for a table of ``rows`` rows: a power of two with
-    about ``rows_per_bucket`` rows each, so a rewrite of one bucket stays small
-    while small tables are not split into many tiny files."""
-    n = 1
-    while n * rows_per_bucket < rows and n < most:
-        n *= 2
-    return n
+#: Hash buckets of a stream's table. A batch rewrites the buckets it changes, so a bucket should
+#: stay within some GB. The count is kept with the table: for another one, write the table anew.
+BUCKETS = 4

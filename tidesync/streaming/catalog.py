@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from tidesync.functions.names import col
 from tidesync.plans.catalog import CATALOG_COLUMNS, sync_result
-from tidesync.sources.sink import write_changed, write_table
+from tidesync.sources.sink import open_table, path_exists, read_stored, table_exists, write_changed, write_table
 
 APPLIED, STALE = "applied", "stale"
 
@@ -42,10 +42,8 @@ def _catalog_path(table_dir: str) -> str:
 
 
 def _read_log(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(_log_path(table_dir))
-    except Exception:
-        return None
+    """The log, or None before the first batch; a log that cannot be read fails the job."""
+    return spark.read.parquet(_log_path(table_dir)) if path_exists(spark, _log_path(table_dir)) else None
 
 
 def apply_file(spark: SparkSession, lines: DataFrame, batch_id: int, table_dir: str, partition_col: str = "category") -> str:
@@ -69,7 +67,7 @@ def apply_file(spark: SparkSession, lines: DataFrame, batch_id: int, table_dir:
     if latest is not None and ts <= latest:
         status = STALE
     else:
-        current = spark.read.parquet(_catalog_path(table_dir)).select(*[col(c) for c in CATALOG_COLUMNS])
+        current = open_table(spark, _catalog_path(table_dir)).select(*[col(c) for c in CATALOG_COLUMNS])
         result = sync_result(current, lines, old_values=(partition_col,))
         write_changed(spark, _catalog_path(table_dir), result, partition_col, old_partition_col=f"_old_{partition_col}")
     entry = spark.createDataFrame(
@@ -93,17 +91,18 @@ def sync_stream(
 ) -> DataFrame:
     """Run the stream over every file present (``availableNow``) and return the
     catalog afterwards. ``initial`` seeds the table on the first run."""
-    from tidesync.sources.csv import CSV_READ_OPTIONS
+    from tidesync.sources.csv import CSV_READ_OPTIONS, marker_texts
 
-    if initial is not None and _read_log(spark, table_dir) is None:
-        try:
-            spark.read.parquet(_catalog_path(table_dir)).limit(1).collect()
-        except Exception:
-            write_table(initial.select(*[col(c) for c in CATALOG_COLUMNS]), _catalog_path(table_dir), [partition_col])
+    if initial is not None and not table_exists(spark, _catalog_path(table_dir)):
+        if _read_log(spark, table_dir) is not None:
+            raise ValueError(f"files were applied to {table_dir}, but its table is gone")
+        write_table(initial.select(*[col(c) for c in CATALOG_COLUMNS]), _catalog_path(table_dir), partition_col)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
     if file_format == "csv":
         reader = reader.options(**CSV_READ_OPTIONS, mode="FAILFAST")
     stream = reader.format(file_format).load(landing_dir)
+    if file_format == "csv":
+        stream = marker_texts(stream)
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: apply_file(spark, df, bid, table_dir, partition_col))
         .option("checkpointLocation", checkpoint_dir)
@@ -111,7 +110,7 @@ def sync_stream(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(_catalog_path(table_dir)).select(*[col(c) for c in CATALOG_COLUMNS])
+    return read_stored(spark, _catalog_path(table_dir)).select(*[col(c) for c in CATALOG_COLUMNS])
 
 
 def applied_log(spark: SparkSession, table_dir: str) -> DataFrame | None:

@@ -5,8 +5,8 @@ never split across files). The stream takes one file per micro-batch in arrival
 order; ``foreachBatch`` applies the batch's statements in (stmt_ts, stmt_id)
 order with the no-op-skipping rules.
 
-The note table is stored partitioned by a hash bucket of ``note_id`` (the
-number of buckets is chosen from the table's size when it is first written). A batch
+The note table is stored partitioned by a hash bucket of ``note_id`` (their
+number is a parameter of the first run). A batch
 reads only the notes its images name, computes their new state, and rewrites
 only the buckets holding a real change; buckets the batch does not touch keep
 their files.
@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from tidesync.functions.names import col
 from tidesync.operators.classify import ACTION, STORED_FLAG
 from tidesync.plans.notes import KEY, NOTE_COLUMNS, final_notes, high_water, note_events
-from tidesync.sources.sink import bucket_count, write_changed, write_table
+from tidesync.sources.sink import BUCKETS, open_table, path_exists, read_stored, table_exists, write_changed, write_table
 
 BUCKET = "_bucket"
 
@@ -43,17 +43,8 @@ def _notes_path(table_dir: str) -> str:
 
 
 def _read_log(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(_log_path(table_dir))
-    except Exception:
-        return None
-
-
-def _high_water(spark: SparkSession, table_dir: str) -> int | None:
-    log = _read_log(spark, table_dir)
-    if log is None:
-        return None
-    return log.agg(F.max("high_water")).first()[0]
+    """The log, or None before the first run; a log that cannot be read fails the job."""
+    return spark.read.parquet(_log_path(table_dir)) if path_exists(spark, _log_path(table_dir)) else None
 
 
 def _bucket(c, buckets: int) -> F.Column:
@@ -67,16 +58,13 @@ def apply_batch(spark: SparkSession, images: DataFrame, batch_id: int, table_dir
     state = log.agg(F.max("high_water").alias("h"), F.max("buckets").alias("b")).first()
     high, buckets_n = state["h"], state["b"]
     images = images.persist()
-    table = spark.read.parquet(_notes_path(table_dir))
+    open_table(spark, _notes_path(table_dir))
     named = images.where(col(KEY).isNotNull()).select(col(KEY)).distinct()
     # Buckets are a fixed, small set: the list of named buckets prunes the scan
     # to those partitions, and only notes the batch names can change. The
     # bucket list (at most one entry per bucket) is what reaches the driver.
-    if buckets_n == 1:
-        in_named = table
-    else:
-        buckets = [r[0] for r in named.select(_bucket(col(KEY), buckets_n)).distinct().collect()]
-        in_named = table.where(col(BUCKET).isin(buckets)) if buckets else table.limit(0)
+    buckets = [r[0] for r in named.select(_bucket(col(KEY), buckets_n)).distinct().collect()]
+    in_named = read_stored(spark, _notes_path(table_dir), buckets)
     reached = in_named.join(named, KEY, "left_semi").select(*[col(c) for c in NOTE_COLUMNS])
     events = note_events(reached, images, high=high).cache()
     effective = F.col("action").isin("insert", "update", "delete")
@@ -93,7 +81,7 @@ def apply_batch(spark: SparkSession, images: DataFrame, batch_id: int, table_dir
     gone = reached.join(deleted, KEY, "left_semi").withColumn(ACTION, F.lit("delete"))
     # The rest of each touched bucket is carried unchanged so the bucket can be rewritten whole.
     untouched = (
-        table.where(col(BUCKET).isin(touched_buckets))
+        read_stored(spark, _notes_path(table_dir), touched_buckets)
         .drop(BUCKET)
         .join(touched, KEY, "left_anti")
         .withColumn(ACTION, F.lit(None).cast("string"))
@@ -119,17 +107,21 @@ def image_stream(
     checkpoint_dir: str,
     schema: StructType,
     initial: DataFrame,
+    *,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Run the stream over every file present (``availableNow``) and return the
     note table afterwards. ``initial`` seeds the table on the first run."""
-    if _high_water(spark, table_dir) is None:
-        # The bucket count is fixed when the table is first written and kept in the log.
-        buckets_n = bucket_count(initial.count())
-        seeded = initial.select(*[col(c) for c in NOTE_COLUMNS]).withColumn(BUCKET, _bucket(col(KEY), buckets_n))
-        write_table(seeded, _notes_path(table_dir), [BUCKET])
-        spark.createDataFrame([(-1, high_water(initial), buckets_n)], "batch_id long, high_water long, buckets int").write.mode(
-            "append"
+    if not table_exists(spark, _notes_path(table_dir)):
+        log = _read_log(spark, table_dir)
+        if log is not None and not log.where("batch_id >= 0").isEmpty():
+            raise ValueError(f"statements were applied to {table_dir}, but its table is gone")
+        # The log comes first, so that a table never lacks its bucket count and high-water mark.
+        spark.createDataFrame([(-1, high_water(initial), buckets)], "batch_id long, high_water long, buckets int").write.mode(
+            "overwrite"
         ).parquet(_log_path(table_dir))
+        seeded = initial.select(*[col(c) for c in NOTE_COLUMNS]).withColumn(BUCKET, _bucket(col(KEY), buckets))
+        write_table(seeded, _notes_path(table_dir), BUCKET)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing_dir)
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, bid, table_dir))
@@ -138,4 +130,4 @@ def image_stream(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(_notes_path(table_dir)).select(*[col(c) for c in NOTE_COLUMNS])
+    return read_stored(spark, _notes_path(table_dir)).select(*[col(c) for c in NOTE_COLUMNS])

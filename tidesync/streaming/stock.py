@@ -1,14 +1,14 @@
 """Keeping the stock rollup current from a stream of moves.
 
 Moves land as files in ascending ``loaded_at``. The stream drops redelivered
-moves (identical rows) with a watermarked de-duplication, so copies count once
-even when they land in different batches while the de-duplication state stays
-bounded. A streaming aggregation then keeps each group's totals over the whole
+moves by their id, so copies count once however far apart they land, and a move
+counts however late it comes. The ids seen are kept in the state store, eight bytes
+and some overhead for each. A streaming aggregation then keeps each group's totals over the whole
 stream in Spark's checkpointed state store; in update mode every micro-batch
 hands over exactly the groups whose totals moved, with their full values.
 
-The rollup table is stored partitioned by a hash bucket of the group (the
-number of buckets is chosen from the table's size when it is first written). Each
+The rollup table is stored partitioned by a hash bucket of the group (their
+number is a parameter of the first run). Each
 batch reads only the buckets its groups fall in, compares the new totals with
 the stored rows (NULL warehouse matching NULL), and rewrites only buckets with
 a real change. A replayed batch carries the same totals, finds nothing to
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tidesync.functions.names import col
 from tidesync.operators.changes import merge
-from tidesync.sources.sink import bucket_count, write_changed, write_table
+from tidesync.sources.sink import BUCKETS, open_table, read_stored, table_exists, write_changed, write_table
 from tidesync.spec import TableSpec
 
 GROUP = ["warehouse_code", "product_id"]
@@ -54,7 +54,7 @@ def apply_totals(spark: SparkSession, totals: DataFrame, state_dir: str) -> None
         totals.unpersist()
         return
     path = _table_path(state_dir)
-    current = spark.read.parquet(path).where(col(BUCKET).isin(buckets))
+    current = open_table(spark, path, buckets)
     result = merge(current, totals, ROLLUP_SPEC, old_values=(BUCKET,))
     write_changed(spark, path, result, BUCKET, old_partition_col=f"_old_{BUCKET}")
     totals.unpersist()
@@ -68,22 +68,18 @@ def rollup_stream(
     schema: StructType,
     base: DataFrame,
     *,
-    dedup_delay: str = "1 day",
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Run the stream over every file present (``availableNow``) and return the
     rollup afterwards. ``base`` seeds the rollup table on the first run."""
     path = _table_path(state_dir)
-    try:
-        spark.read.parquet(_meta_path(state_dir)).first()
-    except Exception:
-        # The bucket count is fixed when the table is first written and kept beside it.
-        buckets_n = bucket_count(base.count())
-        write_table(base.select(*GROUP, *VALUES).withColumn(BUCKET, _bucket(buckets_n)), path, [BUCKET])
-        spark.createDataFrame([(buckets_n,)], "buckets int").write.mode("overwrite").parquet(_meta_path(state_dir))
+    if not table_exists(spark, path):
+        # The bucket count comes first, so that a table never lacks it.
+        spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(_meta_path(state_dir))
+        write_table(base.select(*GROUP, *VALUES).withColumn(BUCKET, _bucket(buckets)), path, BUCKET)
     moves = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing_dir)
-    # Watermarks need a TIMESTAMP column; the load time is cast once for that.
-    timed = moves.withColumn("_loaded_ts", F.col("loaded_at").cast("timestamp"))
-    distinct = timed.withWatermark("_loaded_ts", dedup_delay).dropDuplicates([*moves.columns, "_loaded_ts"])
+    # No watermark: a move counts however late it is first delivered. The state holds one key for each move.
+    distinct = moves.dropDuplicates(["move_id"])
     totals = distinct.groupBy(*[col(c) for c in GROUP]).agg(
         F.sum("qty").cast("bigint").alias("on_hand"),
         F.count(F.lit(1)).cast("bigint").alias("move_count"),
@@ -97,9 +93,9 @@ def rollup_stream(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(path).select(*GROUP, *VALUES)
+    return read_stored(spark, path).select(*GROUP, *VALUES)
 
 
 def current_rollup(spark: SparkSession, state_dir: str) -> DataFrame:
     """The rollup as the stream has left it."""
-    return spark.read.parquet(_table_path(state_dir)).select(*GROUP, *VALUES)
+    return read_stored(spark, _table_path(state_dir)).select(*GROUP, *VALUES)

@@ -15,14 +15,17 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     so that chains shorten by more than half. Every round is checkpointed; the driver sees one count.
     """
     both = links.select(F.col(a).alias("node"), F.col(b).alias("near"))
-    both = reliable_checkpoint(both.union(both.select("near", "node")).distinct())
-    labels = reliable_checkpoint(both.groupBy("node").agg(F.min("near").alias("m")).select("node", F.least("node", "m").alias("component")))
+    # Every node is its own neighbour too, and so brings its present label along.
+    ends = F.array(F.struct("node", "near"), F.struct(F.col("near").alias("node"), F.col("node").alias("near")),
+                   F.struct("node", F.col("node").alias("near")), F.struct(F.col("near").alias("node"), "near"))
+    both = reliable_checkpoint(both.select(F.inline(ends)).distinct())
+    labels = reliable_checkpoint(both.groupBy("node").agg(F.min("near").alias("component")))
     while True:
-        seen = (
-            both.join(labels.select(F.col("node").alias("near"), "component"), "near")
-            .groupBy("node").agg(F.min("component").alias("seen"))
+        own = F.when(F.col("near") == F.col("node"), F.col("component"))
+        near = (
+            both.join(labels.withColumnRenamed("node", "near"), "near")
+            .groupBy("node").agg(F.max(own).alias("old"), F.min("component").alias("component"))
         )
-        near = labels.join(seen, "node").select("node", F.col("component").alias("old"), F.least("component", "seen").alias("component"))
         jump = labels.select(F.col("node").alias("component"), F.col("component").alias("next"))
         after = reliable_checkpoint(near.join(jump, "component").select("node", "old", F.least("component", "next").alias("component")))
         labels = after.select("node", "component")

@@ -1,8 +1,8 @@
 """Groups of documents whose word 5-grams overlap by a Jaccard similarity of at least 0.75.
 
 Documents with equal 5-gram sets form one class. Similar classes meet through min-hash
-bands; each class is first compared with the leader of its bands only, which already joins
-most copies into groups. The rest is done with a token-group matrix: every group has the
+bands; each class is first compared with the usual leaders of its bands only, which already
+joins most copies into groups. The rest is done with a token-group matrix: every group has the
 union of its members' 5-grams as a row of bits, and a class is compared with the members of
 another group only if that union can hold enough of its 5-grams. All links are checked on
 the exact sets.
@@ -31,8 +31,8 @@ BANDS, ROWS = 40, 4
 COLUMNS = 32
 #: Grams whose frequency is taken into account, at most.
 _FREQUENT = 1 << 19
-#: Rounds in which classes try single members of other groups. They only save work.
-_TURNS = 2
+#: Leaders that a class is compared with to find its group. More only save work later.
+_LEADERS = 3
 _PARTS = [f"u{k}" for k in range(COLUMNS)]
 _RNG = np.random.default_rng(7)
 _FACTORS = _RNG.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -217,23 +217,18 @@ def near_duplicates(rows: DataFrame, key: str, text: str, *, percent: int = 75)
     sets = reliable_checkpoint(source.select("h", "t").mapInArrow(shingle_sets, "cls bigint, grams binary"))
     parts = [F.conv(F.hex(F.substring("union", 8 * k + 1, 8)), 16, -10).cast("bigint").alias(p) for k, p in enumerate(_PARTS)]
     bits = reliable_checkpoint(sketches.select("cls", "n", *parts).join(involved, "cls", "left_semi").dropDuplicates(["cls"]))
-    lead = met.where("cls != leader").groupBy(F.col("cls").alias("a")).agg(F.min("leader").alias("b"))
-    links = _verified(lead, bits, sets, percent)
-    for turn in range(_TURNS + 1):
-        groups = connected_components(links)
-        # Bands in which different groups still meet.
-        grouped = met.join(groups.withColumnRenamed("node", "cls"), "cls", "left").select("band", "cls", F.coalesce("component", "cls").alias("grp"))
-        ends = grouped.groupBy("band").agg(F.min(F.struct("grp", "cls")).alias("lo"), F.max(F.struct("grp", "cls")).alias("hi")).where("lo.grp != hi.grp")
-        grouped = reliable_checkpoint(grouped.join(ends, "band"))
-        if turn == _TURNS or grouped.isEmpty():
-            break
-        # Every class tries one class of another group.
-        other = F.when(F.col("grp") != F.col("lo.grp"), F.col("lo.cls")).otherwise(F.col("hi.cls"))
-        tried = grouped.select(F.col("cls").alias("a"), other.alias("b")).groupBy("a").agg(F.min(F.struct(F.xxhash64("b", F.lit(turn)), "b")).alias("t"))
-        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_verified(tried.select("a", "t.b"), bits, sets, percent))
+    # At most BANDS leaders for each class; those that share most bands with it come first.
+    shared = met.where("cls != leader").groupBy("cls", "leader").agg((-F.count(F.lit(1))).alias("order"))
+    ranked = shared.groupBy("cls").agg(F.sort_array(F.collect_list(F.struct("order", "leader"))).alias("all"))
+    lead = ranked.select(F.col("cls").alias("a"), F.explode(F.slice("all", 1, _LEADERS)).alias("l")).select("a", F.col("l.leader").alias("b"))
+    groups = connected_components(_verified(lead, bits, sets, percent))
+    # Bands in which different groups still meet.
+    grouped = met.join(groups.withColumnRenamed("node", "cls"), "cls", "left").select("band", "cls", F.coalesce("component", "cls").alias("grp"))
+    ends = grouped.groupBy("band").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo != hi").select("band")
+    grouped = reliable_checkpoint(grouped.join(ends, "band", "left_semi").select("cls", "grp").distinct())
 
     # The rest in full: by their rarest grams, and with the unions of the groups.
-    grouped = _rare_grams(sets.join(grouped.select("cls", "grp").distinct(), "cls"), percent)
+    grouped = _rare_grams(sets.join(grouped, "cls"), percent)
     ends = grouped.groupBy("gram").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo != hi").select("gram")
     grouped = reliable_checkpoint(grouped.join(ends, "gram", "left_semi"))
     member = groups.withColumnRenamed("node", "cls").withColumnRenamed("component", "grp").union(grouped.select("cls", "grp")).distinct()

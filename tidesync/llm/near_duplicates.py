@@ -3,9 +3,8 @@
 Documents with equal 5-gram sets form one class. Similar classes meet through min-hash
 bands; each class is first compared with the usual leaders of its bands only, which already
 joins most copies into groups. The rest is done with a token-group matrix: every group has the
-union of its members' 5-grams as a row of bits, and a class is compared with the members of
-another group only if that union can hold enough of its 5-grams. All links are checked on
-the exact sets.
+union of its members' 5-grams as a row of bits, and a group is opened for a class only if
+that union can hold enough of its 5-grams. All links are checked on the exact sets.
 """
 
 from __future__ import annotations
@@ -29,6 +28,8 @@ GRAM = 5
 BANDS, ROWS = 40, 4
 #: Bits of a row of the token-group matrix, in 64-bit columns.
 COLUMNS = 32
+#: Grams of a group's members that are searched at once; a larger group is dealt over several tasks.
+_BLOCK = 1 << 18
 #: Grams whose frequency is taken into account, at most.
 _FREQUENT = 1 << 19
 #: Leaders that a class is compared with to find its group. More only save work later.
@@ -146,6 +147,52 @@ def _rare_grams(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("cls", "grp", "grams").mapInArrow(rarest, "gram bigint, cls bigint, grp bigint").distinct()
 
 
+def _search_groups(opened: DataFrame, member: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` from each class ``a`` in ``opened`` to the components of similar members of ``grp``.
+
+    Members of a group are dealt into blocks and the classes that ask into shares. Every share
+    meets every block once, so that sets travel by the block and never by the pair."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, held = None, []
+        for batch in batches:
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+            places = zip(*[batch.column(k).to_pylist() for k in range(3)], strict=True)
+            for at, asking, own, packed in zip(places, *[batch.column(k).to_pylist() for k in (3, 4, 5)], strict=True):
+                grams = _unpack(packed)
+                if at != place:
+                    place, held, index = at, [], None
+                if not asking:
+                    held.append((own, grams))
+                    continue
+                if index is None:
+                    sizes = np.array([len(g) for _, g in held], np.int64)
+                    every = np.concatenate([np.zeros(0, np.uint64), *[g for _, g in held]])
+                    order = np.argsort(every, kind="stable")
+                    index = every[order], np.repeat(np.arange(len(held)), sizes)[order], sizes, np.array([c for c, _ in held], np.int64)
+                every, owner, sizes, components = index
+                begin, end = np.searchsorted(every, grams), np.searchsorted(every, grams, "right")
+                counts = end - begin
+                hits = np.repeat(end - np.cumsum(counts), counts) + np.arange(counts.sum())
+                shared = np.bincount(owner[hits], minlength=len(sizes))
+                near = np.unique(components[100 * shared >= percent * (len(grams) + sizes - shared)])
+                found.append((np.full(len(near), own), near))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["a", "b"])
+
+    shares = opened.groupBy("grp").agg(F.first("blocks").alias("blocks"), F.ceil(F.sum("n") / (4 * _BLOCK)).cast("int").alias("shares"))
+
+    def dealt(value: str, parts: str) -> Column:
+        return F.pmod(F.xxhash64(value), F.col(parts)).cast("int")
+
+    def each(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+    held = member.join(shares, "grp").select("grp", dealt("cls", "blocks").alias("block"), each("shares").alias("share"), F.lit(False).alias("asking"), F.col("component").alias("own"), "cls")
+    asks = opened.select("grp", "a").join(shares, "grp").select("grp", each("blocks").alias("block"), dealt("a", "shares").alias("share"), F.lit(True).alias("asking"), F.col("a").alias("own"), F.col("a").alias("cls"))
+    place = ["grp", "block", "share"]
+    rows = held.union(asks).join(sets, "cls").select(*place, "asking", "own", "grams")
+    return rows.repartition(*place).sortWithinPartitions(*place, "asking").mapInArrow(search, "a bigint, b bigint").where("a != b")
+
+
 def near_duplicates(rows: DataFrame, key: str, text: str, *, percent: int = 75) -> DataFrame:
     """For each row its key, ``n_shingles`` (distinct 5-grams) and ``component_id``, the smallest
     key that it reaches over links; ``percent`` is the similarity of a link, 75 at least.
@@ -219,37 +266,38 @@ def near_duplicates(rows: DataFrame, key: str, text: str, *, percent: int = 75)
     bits = reliable_checkpoint(sketches.select("cls", "n", *parts).join(involved, "cls", "left_semi").dropDuplicates(["cls"]))
     # At most BANDS leaders for each class; those that share most bands with it come first.
     shared = met.where("cls != leader").groupBy("cls", "leader").agg((-F.count(F.lit(1))).alias("order"))
-    ranked = shared.groupBy("cls").agg(F.sort_array(F.collect_list(F.struct("order", "leader"))).alias("all"))
+    ranked = reliable_checkpoint(shared.groupBy("cls").agg(F.sort_array(F.collect_list(F.struct("order", "leader"))).alias("all")))
     lead = ranked.select(F.col("cls").alias("a"), F.explode(F.slice("all", 1, _LEADERS)).alias("l")).select("a", F.col("l.leader").alias("b"))
     groups = connected_components(_verified(lead, bits, sets, percent))
-    # Bands in which different groups still meet.
-    grouped = met.join(groups.withColumnRenamed("node", "cls"), "cls", "left").select("band", "cls", F.coalesce("component", "cls").alias("grp"))
-    ends = grouped.groupBy("band").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo != hi").select("band")
-    grouped = reliable_checkpoint(grouped.join(ends, "band", "left_semi").select("cls", "grp").distinct())
-
-    # The rest in full: by their rarest grams, and with the unions of the groups.
-    grouped = _rare_grams(sets.join(grouped, "cls"), percent)
-    ends = grouped.groupBy("gram").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo != hi").select("gram")
-    grouped = reliable_checkpoint(grouped.join(ends, "gram", "left_semi"))
-    member = groups.withColumnRenamed("node", "cls").withColumnRenamed("component", "grp").union(grouped.select("cls", "grp")).distinct()
-    need = grouped.select("grp").distinct()
-    matrix = (
-        member.join(need, "grp", "left_semi").join(bits, "cls").groupBy("grp")
-        .agg(F.count(F.lit(1)).alias("members"), *[F.bit_or(p).alias(p) for p in _PARTS])
+
+    # A linked class is in the group of its component, any other in that of its usual leader.
+    component = groups.withColumnRenamed("node", "cls")
+    usual = ranked.select("cls", F.col("all")[0]["leader"].alias("leader")).join(groups.select(F.col("node").alias("leader"), F.col("component").alias("near")), "leader", "left")
+    member = involved.join(component, "cls", "left").join(usual, "cls", "left").select(
+        "cls", F.coalesce("component", "cls").alias("component"), F.coalesce("component", "near", "leader", "cls").alias("grp")
+    )
+    member = reliable_checkpoint(member)
+    # Only classes that meet another component in a band can have a link left.
+    met = met.select("band", "cls").join(member.select("cls", "component"), "cls")
+    ends = met.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("band")
+    member = reliable_checkpoint(member.join(met.join(ends, "band", "left_semi").select("cls").distinct(), "cls", "left_semi"))
+    matrix = reliable_checkpoint(
+        member.join(bits, "cls").groupBy("grp")
+        .agg(F.count(F.lit(1)).alias("members"), F.ceil(F.sum("n") / _BLOCK).cast("int").alias("blocks"), *[F.bit_or(p).alias(p) for p in _PARTS])
     )
-    sided = grouped.join(matrix.select("grp", "members"), "grp")
+    # Unlinked classes ask their own group; groups with a rare gram in common ask each other, the smaller one the larger.
+    rare = _rare_grams(sets.join(member.select("cls", "grp"), "cls"), percent)
+    ends = rare.groupBy("gram").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo != hi").select("gram")
+    sided = reliable_checkpoint(rare.join(ends, "gram", "left_semi").join(matrix.select("grp", "members"), "grp"))
     asks = sided.select("gram", F.col("cls").alias("a"), F.struct("members", "grp").alias("own"))
     holds = sided.select("gram", F.struct("members", "grp").alias("other")).distinct()
     asked = asks.join(holds, "gram").where("own < other").select("a", F.col("other.grp").alias("grp")).distinct()
-    opened = (
+    asked = asked.union(member.where("component != grp").select("cls", "grp"))
+    opened = reliable_checkpoint(
         asked.join(bits.alias("q"), F.col("a") == F.col("q.cls")).join(matrix.alias("m"), "grp")
-        .where(100 * (F.col("q.n") - _outside("q", "m")) >= percent * F.col("q.n")).select("a", "grp")
-    )
-    pairs = (
-        opened.join(grouped.select("gram", F.col("cls").alias("a")), "a")
-        .join(grouped.select("gram", "grp", F.col("cls").alias("b")), ["gram", "grp"]).select("a", "b").distinct()
+        .where(100 * (F.col("q.n") - _outside("q", "m")) >= percent * F.col("q.n")).select("a", "grp", "q.n", "m.blocks")
     )
-    late = _verified(pairs, bits, sets, percent)
+    late = _search_groups(opened, member, sets, percent)
     final = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late))
     named = classes.join(final.withColumnRenamed("node", "cls"), "cls", "left").select("cls", "first", F.coalesce("component", "cls").alias("component"))
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))

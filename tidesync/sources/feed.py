@@ -105,11 +105,11 @@ def line_status(lines: DataFrame, key: str, values: Sequence[str], file_col: str
 
 def quarantine(lines: DataFrame, key: str, values: Sequence[str], file_col: str = "feed_file", line_col: str = "line_no") -> DataFrame:
     """The lines that cannot be applied, with their reason."""
-    return (
-        line_status(lines.select(col(file_col), col(line_col), col(key), *[col(c) for c in values]), key, values, file_col)
-        .where(F.col("reason").isNotNull())
-        .select(col(file_col), col(line_col), col(key), F.col("reason"))
-    )
+    named = [col(file_col), col(line_col), col(key)]
+    # Lines without a key need no comparison: kept out of the window, they never meet in one task.
+    keyed = lines.where(col(key).isNotNull()).select(*named, *[col(c) for c in values])
+    conflicts = line_status(keyed, key, values, file_col).where(F.col("reason").isNotNull()).select(*named, "reason")
+    return lines.where(col(key).isNull()).select(*named, F.lit(NULL_KEY).alias("reason")).union(conflicts)
 
 
 def file_checks(lines: DataFrame, key: str, values: Sequence[str]) -> DataFrame:

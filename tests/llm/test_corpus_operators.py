@@ -47,7 +47,8 @@ def collected(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_near_duplicates(documents, texts):
+def plain_groups(texts):
+    """Groups of near copies, every text compared with every other."""
     sets = []
     for _, text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
@@ -58,8 +59,28 @@ def test_near_duplicates(documents, texts):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 group = [group[b] if g == group[a] else g for g in group]
     least = {g: min(texts[k][0] for k, h in enumerate(group) if h == g) for g in group}
-    want = sorted(((k, len(s), least[g]) for (k, _), s, g in zip(texts, sets, group, strict=True)), key=str)
-    assert collected(near_duplicates.near_duplicates(documents, "doc_id", "text")) == want
+    return sorted(((k, len(s), least[g]) for (k, _), s, g in zip(texts, sets, group, strict=True)), key=str)
+
+
+def test_near_duplicates(documents, texts):
+    assert collected(near_duplicates.near_duplicates(documents, "doc_id", "text")) == plain_groups(texts)
+
+
+def test_near_duplicates_in_a_large_family(spark, monkeypatch):
+    """Versions of one text, about as far apart as a link allows, searched in many blocks."""
+    monkeypatch.setattr(near_duplicates, "_BLOCK", 500)
+    rng = np.random.default_rng(5)
+    base = prose(rng, 100).split()
+    rows = []
+    for k in range(150):
+        words = list(base)
+        for at in rng.choice(100, rng.integers(1, 5), replace=False):
+            words[at] = f"new{rng.integers(10**6)}"
+        rows.append((k, " ".join(words)))
+    want = plain_groups(rows)
+    assert 1 < len({group for _, _, group in want}) < len(rows)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), "doc_id", "text")
+    assert collected(found) == want
 
 
 def test_repeated_passages(documents, texts):

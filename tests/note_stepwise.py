@@ -33,10 +33,10 @@ def _text(column, value):
 
 def replay(notes: pd.DataFrame, images: pd.DataFrame, details: bool = False):
     """Returns (final note dict, change feed rows, inserted rows), and with
-    ``details`` also the flagged images and the per-column update audit."""
+    ``details`` also the flagged images, the per-column update audit and the lost edits."""
     state = {int(r["note_id"]): {c: _val(r[c]) for c in COMPARED} for r in notes.to_dict("records")}
     next_id = max(state) if state else 0
-    feed, inserted, flags, audit = [], [], [], []
+    feed, inserted, flags, audit, lost = [], [], [], [], []
     stmts = images[["stmt_id", "stmt_ts"]].drop_duplicates().sort_values(["stmt_ts", "stmt_id"])
     for stmt_id, stmt_ts in stmts.itertuples(index=False):
         imgs = images[images["stmt_id"] == stmt_id].sort_values("row_seq").to_dict("records")
@@ -69,6 +69,8 @@ def replay(notes: pd.DataFrame, images: pd.DataFrame, details: bool = False):
                     for c in ASSIGNED:
                         if cur[c] != new[c]:
                             audit.append((stmt_id, nid, c, _text(c, cur[c]), _text(c, new[c])))
+                            if _val(before[nid][c]) == new[c]:
+                                lost.append(audit[-1])
                     state[nid] = new
                     feed.append((stmt_id, nid, "update", *[new[c] for c in COMPARED]))
         for nid in before:
@@ -85,5 +87,5 @@ def replay(notes: pd.DataFrame, images: pd.DataFrame, details: bool = False):
                 feed.append((stmt_id, next_id, "insert", *[new[c] for c in COMPARED]))
                 inserted.append((stmt_id, i["row_seq"], next_id, new["object_id"], created))
     if details:
-        return state, feed, inserted, flags, audit
+        return state, feed, inserted, flags, audit, lost
     return state, feed, inserted

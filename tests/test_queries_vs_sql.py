@@ -8,7 +8,7 @@ import os
 import pytest
 
 from conftest import duck, rows
-from tidesync.plans import accounts, catalog, catalog_sql, feed_history, notes, notes_sql, shared, stock, stock_sql
+from tidesync.plans import accounts, catalog, catalog_sql, database, database_sql, feed_history, notes, notes_sql, shared, stock, stock_sql
 
 CASES = [
     (catalog.catalog_feed_sync, catalog_sql.CATALOG_FEED_SYNC_SQL),
@@ -50,6 +50,9 @@ CASES = [
     (accounts.account_state_upper_trim, stock_sql.ACCOUNT_STATE_UPPER_TRIM_SQL),
     (accounts.uppercase_summary, stock_sql.ACCOUNT_UPPERCASE_SUMMARY_SQL),
     (stock.rollup_drift, stock_sql.ROLLUP_DRIFT_SQL),
+    (stock.stock_daily_balance_restate, stock_sql.STOCK_DAILY_BALANCE_RESTATE_SQL),
+    (stock.stock_value_view_refresh, stock_sql.STOCK_VALUE_VIEW_REFRESH_SQL),
+    (database.database_sync, database_sql.DATABASE_SYNC_SQL),
     (catalog.fingerprint_diff, catalog_sql.FINGERPRINT_DIFF_SQL),
     (notes.note_delete_blank, notes_sql.NOTE_DELETE_BLANK_SQL),
     (notes.note_trim_text, notes_sql.NOTE_TRIM_TEXT_SQL),

@@ -191,9 +191,10 @@ def test_replay_analytics_equal_file_by_file_syncs(spark, data_root, folder):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_note_checks_and_audit_equal_statement_by_statement_replay(spark, data_root, folder):
     sf = os.path.join(data_root, folder)
-    _, _, _, flags, audit = replay_notes(_pandas(f"{sf}/notes.parquet"), _pandas(f"{sf}/note_images.parquet"), details=True)
+    _, _, _, flags, audit, lost = replay_notes(_pandas(f"{sf}/notes.parquet"), _pandas(f"{sf}/note_images.parquet"), details=True)
     assert rows(notes.note_image_checks(spark, sf)) == rows(flags)
     assert rows(notes.note_update_audit(spark, sf)) == rows(audit)
+    assert rows(notes.note_lost_updates(spark, sf)) == rows(lost)
 
 
 def test_added_analytics_agree_with_their_building_blocks(spark, small_dir):

@@ -200,15 +200,13 @@ def price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per product version with the span during which it was current.
+def product_versions(catalog: DataFrame, feed: DataFrame) -> DataFrame:
+    """One row per product version: its span, the file that wrote it and its values.
 
-    A version starts with the stored row (``valid_from`` NULL), an insert or an
+    A version starts with the stored row (``valid_from`` and ``feed_file`` NULL), an insert or an
     update, and ends at the next update or delete; no-ops and conflicts do not
     start versions.
     """
-    catalog = read_table(spark, data_dir, CATALOG)
-    feed = read_table(spark, data_dir, FEED)
     events = replay_events(catalog, feed).where(F.col("action").isin("stored", "insert", "update", "delete"))
     w = Window.partitionBy(col(KEY)).orderBy("seq")
     versions = events.withColumn("valid_to", F.lead("snapshot_ts").over(w)).where(F.col("action") != "delete")
@@ -216,10 +214,64 @@ def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
         col(KEY),
         F.col("snapshot_ts").alias("valid_from"),
         "valid_to",
+        "feed_file",
         *[F.col("after").getField(c).alias(c) for c in COMPARED],
     )
 
 
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every product with the span during which it was current."""
+    return product_versions(read_table(spark, data_dir, CATALOG), read_table(spark, data_dir, FEED)).drop("feed_file")
+
+
+def catalog_version_at_key(spark: SparkSession, data_dir: str, at: str = AS_OF_DEFAULT) -> DataFrame:
+    """For each product the version that was current at ``at``, with its whole span and
+    the file that wrote it. Products that were not in the catalog then are absent."""
+    versions = product_versions(read_table(spark, data_dir, CATALOG), read_table(spark, data_dir, FEED))
+    started = F.col("valid_from").isNull() | (F.col("valid_from") <= ntz(at))
+    return versions.where(started & (F.col("valid_to").isNull() | (F.col("valid_to") > ntz(at))))
+
+
+def last_file_undo(catalog: DataFrame, feed: DataFrame) -> DataFrame:
+    """What takes back the newest file after all files were applied to ``catalog``.
+
+    One row per product the file changed: ``insert`` and ``update`` carry the row as it stood
+    before the file, ``delete`` the row that the file had added.
+    """
+    events, files = replay_events(catalog, feed, with_files=True)
+    w = Window.partitionBy(col(KEY)).orderBy("seq")
+    # An update derives the band anew; the one before it may have been stale.
+    events = events.withColumn("_band", F.lag("price_band").over(w))
+    newest = files.agg(F.max("file_seq").cast("int").alias("_newest"))
+    undone = events.join(F.broadcast(newest), F.col("seq") == F.col("_newest"))
+    update = F.col("action") == "update"
+    values = F.when(update, F.col("before")).otherwise(F.col("after"))
+    reverse = F.when(update, "update").when(F.col("action") == "insert", "delete").when(F.col("action") == "delete", "insert")
+    return undone.select(
+        col(KEY), reverse.alias("action"), *[values.getField(c).alias(c) for c in COMPARED],
+        F.when(update, F.col("_band")).otherwise(F.col("price_band")).alias("price_band"), "created", "modified",
+    ).where(F.col("action").isNotNull())
+
+
+def catalog_undo_last_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows to restore or remove so that the newest supplier file never happened."""
+    return last_file_undo(read_table(spark, data_dir, CATALOG), read_table(spark, data_dir, FEED))
+
+
+def undo_in_table(spark: SparkSession, path: str, undo: DataFrame, partition_col: str = "category") -> None:
+    """Write ``undo`` (see :func:`last_file_undo`) to the catalog table at ``path``.
+
+    Only partitions with a row to restore or remove are written; a second run finds none."""
+    from tidesync.operators.changes import delete_rows, merge
+    from tidesync.sources.sink import change_table
+    from tidesync.spec import TableSpec
+
+    exact = TableSpec(keys=(KEY,), preserved=())
+    restored = undo.where("action != 'delete'").drop("action")
+    change_table(spark, path, partition_col, lambda stored: merge(stored, restored, exact, old_values=(partition_col,)))
+    change_table(spark, path, partition_col, lambda stored: delete_rows(stored, exact, keys=undo.where("action = 'delete'")))
+
+
 def replay_files(
     spark: SparkSession,
     catalog: DataFrame,

@@ -11,13 +11,15 @@ warehouse alone: grouping and joining use the pair, which spreads evenly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidesync.functions.names import col
 from tidesync.operators.changes import change_feed, delete_rows, merge, next_state, refresh_rollup
 from tidesync.operators.classify import ACTION, key_join
+from tidesync.plans.catalog import snapshot_lines, snapshot_source
 from tidesync.sources.feed import ntz
+from tidesync.sources.sink import change_table
 from tidesync.sources.tables import read_table
 from tidesync.spec import TableSpec
 
@@ -162,3 +164,72 @@ def rollup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     drifted = (F.col("updates") + F.col("deletes")) / F.greatest(F.col("stored_groups"), F.lit(1))
     return per_site.withColumn("drift_share", drifted.cast("double"))
+
+
+BALANCE = [*GROUP, "day"]
+
+
+def daily_balances(moves: DataFrame, known_before: str) -> DataFrame:
+    """Closing balance of each group on each day with a move: ``balance`` over all moves, and
+    ``known`` over those loaded before ``known_before`` (NULL if none of that day was).
+
+    Days are summed first, so the running sums cross one short row per group and day."""
+    known = F.col("loaded_at") < ntz(known_before)
+    days = distinct_moves(moves).groupBy(*[col(c) for c in GROUP], F.to_date("moved_at").alias("day")).agg(
+        F.sum("qty").alias("_all"), F.sum(F.when(known, F.col("qty"))).alias("_known"), F.max(known).alias("_was_known")
+    )
+    upto = Window.partitionBy(*[col(c) for c in GROUP]).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select(
+        *[col(c) for c in BALANCE],
+        F.sum("_all").over(upto).alias("balance"),
+        F.when(F.col("_was_known"), F.sum("_known").over(upto)).alias("known"),
+    )
+
+
+def stock_daily_balance_restate(spark: SparkSession, data_dir: str, refresh: str = LAST_REFRESH) -> DataFrame:
+    """Closing balances that are new since the last refresh or that late moves have changed."""
+    days = daily_balances(read_table(spark, data_dir, MOVES), refresh)
+    action = F.when(F.col("known").isNull(), "insert").when(F.col("known") != F.col("balance"), "update")
+    return days.select(
+        *[col(c) for c in BALANCE], action.alias(ACTION), F.col("known").alias("old_balance"), F.col("balance").alias("new_balance")
+    ).where(F.col(ACTION).isNotNull())
+
+
+def restate_balances(spark: SparkSession, path: str, moves: DataFrame, refresh: str = LAST_REFRESH) -> dict:
+    """Bring the balance table at ``path`` (group, ``day``, ``balance``; partitioned by day) in line with ``moves``."""
+    fresh = daily_balances(moves, refresh).drop("known")
+    spec = TableSpec(keys=tuple(BALANCE), null_safe_keys=True, preserved=())
+    return change_table(spark, path, "day", lambda stored: merge(stored, fresh, spec))
+
+
+VIEW_SPEC = TableSpec(keys=("warehouse_code", "category"), null_safe_keys=True, preserved=())
+
+
+def value_view(rollup: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Units and value in stock per warehouse and category; products outside the catalog do not count."""
+    value = F.coalesce(F.col("on_hand") * F.col("unit_price"), F.lit(0)).cast("decimal(38,2)")
+    priced = rollup.select(*[col(c) for c in GROUP], "on_hand").join(catalog.select("product_id", "category", "unit_price"), "product_id")
+    return priced.groupBy("warehouse_code", "category").agg(
+        F.sum("on_hand").cast("bigint").alias("units"), F.sum(value).cast("decimal(38,2)").alias("stock_value")
+    )
+
+
+def fresh_value_view(catalog: DataFrame, feed: DataFrame, moves: DataFrame) -> DataFrame:
+    """The view over all moves and the catalog as the newest supplier file leaves it."""
+    source = snapshot_source(snapshot_lines(feed))
+    prices = ["product_id", "category", "unit_price"]
+    held_back = catalog.join(source.where("_conflict").select("product_id"), "product_id", "left_semi")
+    synced = source.where("NOT _conflict").select(*prices).union(held_back.select(*prices))
+    return value_view(distinct_moves(moves).groupBy(*[col(c) for c in GROUP]).agg(*rollup_aggs()), synced)
+
+
+def stock_value_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the stock value view that new moves and the newest supplier file change."""
+    catalog, feed, moves, stored = (read_table(spark, data_dir, t) for t in ("product_catalog", "catalog_feed", MOVES, ROLLUP))
+    result = merge(value_view(stored, catalog), fresh_value_view(catalog, feed, moves), VIEW_SPEC, delete=True)
+    return change_feed(result).select("warehouse_code", "category", ACTION, "units", "stock_value")
+
+
+def refresh_value_view(spark: SparkSession, path: str, fresh: DataFrame) -> dict:
+    """Write the changed rows of ``fresh`` to the view at ``path``, partitioned by warehouse."""
+    return change_table(spark, path, "warehouse_code", lambda stored: merge(stored, fresh, VIEW_SPEC, delete=True))

@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) for the stock and account jobs, used by the
 tests to check the Spark plans on the same tables."""
 
+from tidesync.plans.catalog_sql import NEWEST_SNAPSHOT
+
 # Fresh rollup over distinct moves.
 _FRESH = """
 WITH m AS (SELECT DISTINCT * FROM stock_moves),
@@ -104,3 +106,37 @@ SELECT warehouse_code, count(*) FILTER (WHERE stored) AS stored_groups,
          / greatest(count(*) FILTER (WHERE stored), 1) AS drift_share
 FROM j GROUP BY warehouse_code
 """
+
+STOCK_DAILY_BALANCE_RESTATE_SQL = """
+WITH m AS (SELECT DISTINCT * FROM stock_moves),
+days AS (SELECT DISTINCT warehouse_code, product_id, CAST(moved_at AS DATE) AS day FROM m),
+b AS (
+  SELECT d.warehouse_code, d.product_id, d.day, sum(m.qty) AS fresh,
+         sum(m.qty) FILTER (WHERE m.loaded_at < TIMESTAMP '2026-11-25 00:00:00') AS known,
+         count(*) FILTER (WHERE m.loaded_at < TIMESTAMP '2026-11-25 00:00:00' AND CAST(m.moved_at AS DATE) = d.day) AS was_known
+  FROM days d JOIN m ON m.warehouse_code IS NOT DISTINCT FROM d.warehouse_code AND m.product_id = d.product_id
+                    AND CAST(m.moved_at AS DATE) <= d.day
+  GROUP BY ALL)
+SELECT warehouse_code, product_id, day, CASE WHEN was_known = 0 THEN 'insert' ELSE 'update' END AS action,
+       CASE WHEN was_known > 0 THEN CAST(known AS BIGINT) END AS old_balance, CAST(fresh AS BIGINT) AS new_balance
+FROM b WHERE was_known = 0 OR known <> fresh
+"""
+
+STOCK_VALUE_VIEW_REFRESH_SQL = NEWEST_SNAPSHOT + """,
+m AS (SELECT DISTINCT * FROM stock_moves),
+synced AS (
+  SELECT product_id, category, unit_price FROM acc
+  UNION ALL SELECT product_id, category, unit_price FROM product_catalog WHERE product_id IN (SELECT product_id FROM conf)),
+before AS (
+  SELECT warehouse_code, category, sum(on_hand) AS units, sum(coalesce(on_hand * unit_price, 0)) AS stock_value
+  FROM stock_rollup JOIN product_catalog USING (product_id) GROUP BY ALL),
+after AS (
+  SELECT warehouse_code, category, sum(qty) AS units, sum(coalesce(qty * unit_price, 0)) AS stock_value
+  FROM m JOIN synced USING (product_id) GROUP BY ALL)
+SELECT CASE WHEN a.units IS NULL THEN b.warehouse_code ELSE a.warehouse_code END,
+       CASE WHEN a.units IS NULL THEN b.category ELSE a.category END,
+       CASE WHEN b.units IS NULL THEN 'insert' WHEN a.units IS NULL THEN 'delete' ELSE 'update' END,
+       CAST(coalesce(a.units, b.units) AS BIGINT), CAST(coalesce(a.stock_value, b.stock_value) AS DECIMAL(38, 2))
+FROM before b FULL JOIN after a ON a.warehouse_code IS NOT DISTINCT FROM b.warehouse_code AND a.category IS NOT DISTINCT FROM b.category
+WHERE a.units IS DISTINCT FROM b.units OR a.stock_value IS DISTINCT FROM b.stock_value
+"""

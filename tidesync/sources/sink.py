@@ -14,7 +14,7 @@ finished from there by the next one (:func:`open_table`).
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,6 +195,18 @@ def write_changed(
     return done
 
 
+def change_table(spark: SparkSession, path: str, partition_col: str, change: Callable[[DataFrame], DataFrame]) -> dict:
+    """Apply ``change`` to the table at ``path`` and write what it really changed.
+
+    ``change`` takes the stored rows and returns a change result, as ``merge``, ``update_set`` or
+    ``delete_rows`` do. If it moves rows to other partitions, the result also holds their earlier
+    value as ``_old_<partition_col>``. Returns what :func:`write_changed` does.
+    """
+    result = change(open_table(spark, path))
+    before = f"_old_{partition_col}"
+    return write_changed(spark, path, result, partition_col, old_partition_col=before if before in result.columns else None)
+
+
 def _empty_partition(spark: SparkSession, path: str, part: str) -> None:
     """Overwrite one partition with no rows.
 

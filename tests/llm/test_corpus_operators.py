@@ -149,6 +149,18 @@ def test_license_places():
     assert licenses.scan(None) == licenses.scan(b" .") == (0, 0, None, None, "", "", 0.0)
 
 
+def test_license_names_written_out():
+    """Every name is found in a text that holds nothing else."""
+    for family in licenses.FAMILIES:
+        for name in family.names:
+            for version in ("", *family.versions):
+                label = f"{family.label}-{version.replace(' ', '.')}" if version else family.label
+                assert label in licenses.scan(f"{name} {version}".encode())[5].split(","), (name, version)
+    assert all(rule.keyword in rule.pattern.pattern for rule in licenses.RULES)
+    assert licenses.scan(b"Licensed under Creative Commons Attribution 4.0 International")[5:] == ("cc-by-4.0", 1.0)
+    assert licenses.scan(b"Creative Commons Attribution-ShareAlike 4.0 by Ann")[5:] == ("cc-by-sa-4.0", 0.8)
+
+
 def test_apportionment_by_highest_quotients():
     weights = [53.0, 24.0, 23.0, 0.0]
     for seats in range(40):

@@ -26,43 +26,42 @@ PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general publi
 
 @dataclass(frozen=True)
 class Family:
-    """``names`` as written in notices; ``versions`` with single digits; ``keyword`` is in every name."""
+    """``names`` as written in notices; ``versions`` with single digits."""
 
     label: str
-    keyword: str
     names: tuple[str, ...]
     versions: tuple[str, ...] = ()
 
 
 FAMILIES = (
-    Family("agpl", "affero", ("gnu affero general public license", "affero general public license"), ("1", "3")),
-    Family("lgpl", "lesser general public", ("gnu lesser general public license", "lesser general public license"), ("2 1", "3")),
-    Family("gpl", "general public license", ("gnu general public license", "general public license"), ("1", "2", "3")),
-    Family("gfdl", "free documentation", ("gnu free documentation license",), ("1 1", "1 2", "1 3")),
-    Family("apache", "apache", ("apache software license", "apache license"), ("1 0", "1 1", "2 0")),
-    Family("mpl", "mozilla", ("mozilla public license",), ("1 0", "1 1", "2 0")),
-    Family("epl", "eclipse", ("eclipse public license",), ("1 0", "2 0")),
-    Family("cddl", "common development", ("common development and distribution license",), ("1 0", "1 1")),
-    Family("eupl", "european union", ("european union public licence", "european union public license"), ("1 1", "1 2")),
-    Family("osl", "open software license", ("open software license",), ("1 0", "2 1", "3 0")),
-    Family("afl", "academic free", ("academic free license",), ("2 1", "3 0")),
-    Family("artistic", "artistic", ("artistic license",), ("1 0", "2 0")),
-    Family("ofl", "open font", ("sil open font license",), ("1 0", "1 1")),
-    Family("bsl", "boost", ("boost software license",), ("1 0",)),
-    Family("zpl", "zope", ("zope public license",), ("2 0", "2 1")),
-    Family("cc-by-nc-nd", "nd", ("creative commons attribution noncommercial noderivatives", "cc by nc nd"), ("3 0", "4 0", "3", "4")),
-    Family("cc-by-nc-sa", "sa", ("creative commons attribution noncommercial sharealike", "cc by nc sa"), ("3 0", "4 0", "3", "4")),
-    Family("cc-by-nc", "nc", ("creative commons attribution noncommercial", "cc by nc"), ("3 0", "4 0", "3", "4")),
-    Family("cc-by-nd", "nd", ("creative commons attribution noderivatives", "cc by nd"), ("3 0", "4 0", "3", "4")),
-    Family("cc-by-sa", "sa", ("creative commons attribution sharealike", "cc by sa"), ("3 0", "4 0", "3", "4")),
-    Family("cc-by", "by", ("creative commons attribution", "cc by"), ("3 0", "4 0", "3", "4")),
-    Family("cc0", "cc0", ("cc0 universal", "cc0"), ("1 0", "1")),
-    Family("bsd", "bsd", ("3 clause bsd license", "2 clause bsd license", "new bsd license", "simplified bsd license", "bsd license")),
-    Family("mit", "mit license", ("mit license",)),
-    Family("isc", "isc license", ("isc license",)),
-    Family("zlib", "zlib", ("zlib license", "zlib libpng license")),
-    Family("unlicense", "unlicense", ("the unlicense",)),
-    Family("wtfpl", "what the", ("do what the fuck you want to public license",)),
+    Family("agpl", ("gnu affero general public license", "affero general public license"), ("1", "3")),
+    Family("lgpl", ("gnu lesser general public license", "lesser general public license"), ("2 1", "3")),
+    Family("gpl", ("gnu general public license", "general public license"), ("1", "2", "3")),
+    Family("gfdl", ("gnu free documentation license",), ("1 1", "1 2", "1 3")),
+    Family("apache", ("apache software license", "apache license"), ("1 0", "1 1", "2 0")),
+    Family("mpl", ("mozilla public license",), ("1 0", "1 1", "2 0")),
+    Family("epl", ("eclipse public license",), ("1 0", "2 0")),
+    Family("cddl", ("common development and distribution license",), ("1 0", "1 1")),
+    Family("eupl", ("european union public licence", "european union public license"), ("1 1", "1 2")),
+    Family("osl", ("open software license",), ("1 0", "2 1", "3 0")),
+    Family("afl", ("academic free license",), ("2 1", "3 0")),
+    Family("artistic", ("artistic license",), ("1 0", "2 0")),
+    Family("ofl", ("sil open font license",), ("1 0", "1 1")),
+    Family("bsl", ("boost software license",), ("1 0",)),
+    Family("zpl", ("zope public license",), ("2 0", "2 1")),
+    Family("cc-by-nc-nd", ("creative commons attribution noncommercial noderivatives", "cc by nc nd"), ("3 0", "4 0", "3", "4")),
+    Family("cc-by-nc-sa", ("creative commons attribution noncommercial sharealike", "cc by nc sa"), ("3 0", "4 0", "3", "4")),
+    Family("cc-by-nc", ("creative commons attribution noncommercial", "cc by nc"), ("3 0", "4 0", "3", "4")),
+    Family("cc-by-nd", ("creative commons attribution noderivatives", "cc by nd"), ("3 0", "4 0", "3", "4")),
+    Family("cc-by-sa", ("creative commons attribution sharealike", "cc by sa"), ("3 0", "4 0", "3", "4")),
+    Family("cc-by", ("creative commons attribution", "cc by"), ("3 0", "4 0", "3", "4")),
+    Family("cc0", ("cc0 universal", "cc0"), ("1 0", "1")),
+    Family("bsd", ("3 clause bsd license", "2 clause bsd license", "new bsd license", "simplified bsd license", "bsd license")),
+    Family("mit", ("mit license",)),
+    Family("isc", ("isc license",)),
+    Family("zlib", ("zlib license", "zlib libpng license")),
+    Family("unlicense", ("the unlicense",)),
+    Family("wtfpl", ("do what the fuck you want to public license",)),
 )
 
 #: Sentences that only one license holds.
@@ -102,7 +101,7 @@ def signature_rules() -> list[Rule]:
             for name in family.names:
                 for version in sorted(family.versions, key=len, reverse=True) if versioned else ("",):
                     label = f"{family.label}-{version.replace(' ', '.')}" if version else family.label
-                    out.append(_rule(label, family.keyword, before + name + tail.get(version, ""), certainty))
+                    out.append(_rule(label, name, before + name + tail.get(version, ""), certainty))
     return out
 
 

@@ -83,7 +83,8 @@ def test_near_duplicates_in_a_large_family(spark, monkeypatch):
     assert collected(found) == want
 
 
-def test_repeated_passages(documents, texts):
+def plain_repeats(texts):
+    """What stays of each text, every string of 50 bytes looked up among all."""
     data = [(k, (t or "").encode()) for k, t in texts]
     first = {}
     for k, t in data:
@@ -94,7 +95,28 @@ def test_repeated_passages(documents, texts):
         gone = {p for at in range(len(t) - 49) if first[t[at : at + 50]] < k for p in range(at, at + 50)}
         kept = bytes(b for p, b in enumerate(t) if p not in gone)
         want.append((k, len(t), len(gone), sum(p - 1 not in gone for p in gone), hashlib.sha256(kept).hexdigest()))
-    assert collected(repeated_text.remove_repeats(documents, "doc_id", "text")) == sorted(want, key=str)
+    return sorted(want, key=str)
+
+
+def test_repeated_passages(documents, texts):
+    assert collected(repeated_text.remove_repeats(documents, "doc_id", "text")) == plain_repeats(texts)
+
+
+def test_repeated_passages_in_very_many_texts(spark, monkeypatch):
+    """A common footer and a common phrase in differing surroundings never meet in one task."""
+    often, judge = 256, repeated_text._repeats
+
+    def few(anchor, *rest):
+        assert np.unique(anchor, return_counts=True)[1].max(initial=0) < often
+        return judge(anchor, *rest)
+
+    monkeypatch.setattr(repeated_text, "_OFTEN", often, raising=False)
+    monkeypatch.setattr(repeated_text, "_repeats", few)
+    rng = np.random.default_rng(8)
+    footer, phrase = prose(rng, 20), prose(rng, 20)[:45]
+    rows = [(k, f"{prose(rng, 12)} {phrase}{k % 7} {prose(rng, 12)}{footer if k % 3 else ''}{k % 5}") for k in range(700)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    assert collected(repeated_text.remove_repeats(df, "doc_id", "text")) == plain_repeats(rows)
 
 
 def test_contamination(spark, documents, texts):

@@ -13,18 +13,26 @@ from pyspark.sql import functions as F
 BITS = 25  # 4 MB
 
 
-def build_filter(hashes: DataFrame, value: Column) -> np.ndarray:
-    """Bytes with one bit for the leading :data:`BITS` bits of every ``value`` (a bigint)."""
-    slot = F.shiftrightunsigned(value, 64 - BITS)
+def build_filters(hashes: DataFrame, value: Column, *kinds: Column) -> list[np.ndarray]:
+    """For each condition in ``kinds`` bytes with one bit for the leading :data:`BITS` bits of
+    every ``value`` (a bigint) that meets it, from one pass."""
+    names = [f"b{k}" for k in range(len(kinds))]
+    bit = F.expr("shiftleft(1L, cast(s & 63 as int))")
     words = (
-        hashes.select(slot.alias("s"))
+        hashes.select(F.shiftrightunsigned(value, 64 - BITS).alias("s"), *[kind.alias(c) for c, kind in zip(names, kinds, strict=True)])
         .groupBy(F.shiftright("s", 6).alias("w"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(s & 63 as int))")).alias("b"))
+        .agg(*[F.bit_or(F.when(F.col(c), bit).otherwise(0)).alias(c) for c in names])
         .toArrow()
     )
-    out = np.zeros(1 << (BITS - 6), np.int64)
-    out[words["w"].to_numpy()] = words["b"].to_numpy()
-    return out.view(np.uint8)
+    out = np.zeros((len(kinds), 1 << (BITS - 6)), np.int64)
+    for row, c in zip(out, names, strict=True):
+        row[words["w"].to_numpy()] = words[c].to_numpy()
+    return [row.view(np.uint8) for row in out]
+
+
+def build_filter(hashes: DataFrame, value: Column) -> np.ndarray:
+    """Bytes with one bit for the leading :data:`BITS` bits of every ``value`` (a bigint)."""
+    return build_filters(hashes, value, F.lit(True))[0]
 
 
 def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:

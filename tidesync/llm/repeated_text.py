@@ -5,6 +5,9 @@ anchor meet in one task, whatever documents they come from, so the suffixes of a
 ordered in independent parts. A first pass finds the anchors that several documents hold. Their
 surroundings are then sorted shard by shard as Burrows-Wheeler transforms, which are merged;
 intervals of the merged rows with 50 letters in common are the repeated strings.
+
+An anchor in very many places, such as one in a common footer, would be too much for one task.
+Its strings are dealt out by their own hashes instead, each distinct one once.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidesync.functions.names import col
 from tidesync.llm.bwt import merge, transform
-from tidesync.llm.hash_filter import build_filter, may_hold
+from tidesync.llm.hash_filter import build_filter, build_filters, may_hold
 from tidesync.llm.words import hash_spans, hash_windows, mix, pieces
 from tidesync.operators.columns import reliable_checkpoint
 from tidesync.sources.tables import read_table
@@ -33,6 +36,9 @@ _WIDTH = LENGTH + _SPREAD - 1
 _HELD_BYTES = 1 << 25
 #: Rows of one shard's transform, about.
 _SHARD_ROWS = 1 << 16
+#: Places from which on an anchor is never left to one task. Their number is known to within steps.
+_OFTEN = 1 << 15
+_STEP = 64
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -159,10 +165,13 @@ def remove_repeats(rows: DataFrame, key: str, text: str) -> DataFrame:
         def sent() -> pa.RecordBatch:
             both = np.concatenate(held)
             both = both[np.lexsort((both[:, 1], both[:, 0]))]
-            # Of one anchor the smallest and the largest text are enough to see that they differ.
+            # Of one anchor the smallest and the largest text are enough to see that they differ,
+            # and one place in each step to see that it is frequent.
             edge = np.ones(len(both) + 1, bool)
             edge[1:-1] = both[1:, 0] != both[:-1, 0]
-            both = both[edge[:-1] | edge[1:]]
+            begin = np.flatnonzero(edge)
+            place = np.arange(len(both)) - np.repeat(begin[:-1], np.diff(begin))
+            both = both[edge[:-1] | edge[1:] | ((place % _STEP == 0) & (place < _OFTEN))]
             bucket = both[:, 0] % np.uint64(buckets)
             return _packed(bucket, [(both[:, 0] >> np.uint64(32)).astype(np.uint32), (both[:, 1] >> np.uint64(32)).astype(np.uint32)])
 
@@ -181,12 +190,26 @@ def remove_repeats(rows: DataFrame, key: str, text: str) -> DataFrame:
         order = np.argsort(anchor, kind="stable")
         anchor, owner = anchor[order], owner[order]
         differ = (anchor[1:] == anchor[:-1]) & (owner[1:] != owner[:-1])
+        met = np.unique(anchor[1:][differ])
+        places = np.searchsorted(anchor, met, "right") - np.searchsorted(anchor, met)
         bucket = found["bucket"].iat[0]
         # The filter reads leading bits: spread what is known of the anchor over them.
-        return pd.DataFrame({"h": mix(np.unique(anchor[1:][differ]).astype(np.uint64) << np.uint64(32) | np.uint64(bucket)).view(np.int64)})
+        return pd.DataFrame({"h": mix(met.astype(np.uint64) << np.uint64(32) | np.uint64(bucket)).view(np.int64), "often": places >= _OFTEN // _STEP})
+
+    met = source.mapInArrow(gather, "bucket bigint, c0 binary, c1 binary").groupBy("bucket").applyInPandas(shared, "h bigint, often boolean")
+    wanted, often = build_filters(met, F.col("h"), F.lit(True), F.col("often"))
 
-    met = source.mapInArrow(gather, "bucket bigint, c0 binary, c1 binary").groupBy("bucket").applyInPandas(shared, "h bigint")
-    wanted = build_filter(met, F.col("h"))
+    def runs(batches: Iterator[pa.RecordBatch], frequent: bool) -> Iterator[tuple[np.ndarray, ...]]:
+        """Bytes of some texts, and of their runs with a frequent or another shared anchor: where
+        they start there, anchor, name, key, tag, start in the text and number of strings."""
+        for keys, tag, data, offsets in texts(batches):
+            owner, start, count, anchor = _anchors(data, offsets)
+            known = mix(anchor >> np.uint64(32) << np.uint64(32) | anchor % np.uint64(buckets))
+            use = may_hold(wanted, known) & (may_hold(often, known) == frequent)
+            owner, start, count, anchor = owner[use], start[use], count[use], anchor[use]
+            if len(start):
+                name = hash_spans(data, start, start + count + LENGTH - 1)
+                yield data, start, anchor, name, keys[owner], tag[owner], start - offsets[owner], count
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []
@@ -196,18 +219,12 @@ def remove_repeats(rows: DataFrame, key: str, text: str) -> DataFrame:
             columns = [np.concatenate(c) for c in zip(*held, strict=True)]
             return _packed(columns[0] % np.uint64(buckets), columns)
 
-        for keys, tag, data, offsets in texts(batches):
-            owner, start, count, anchor = _anchors(data, offsets)
-            known = anchor >> np.uint64(32) << np.uint64(32) | anchor % np.uint64(buckets)
-            use = may_hold(wanted, mix(known))
-            owner, start, count, anchor = owner[use], start[use], count[use], anchor[use]
-            if len(start):
-                name = hash_spans(data, start, start + count + LENGTH - 1)
-                padded = np.concatenate([data, np.zeros(_WIDTH + 1, np.uint8)])
-                around = padded[start[:, None] + np.arange(_WIDTH + 1)]
-                around[np.arange(_WIDTH + 1) >= (count + LENGTH - 1)[:, None]] = 0
-                held.append([anchor, name, keys[owner], tag[owner], (start - offsets[owner]), count.astype(np.uint8), around])
-                weight += around.nbytes
+        for data, at, *found, count in runs(batches, False):
+            padded = np.concatenate([data, np.zeros(_WIDTH + 1, np.uint8)])
+            around = padded[at[:, None] + np.arange(_WIDTH + 1)]
+            around[np.arange(_WIDTH + 1) >= (count + LENGTH - 1)[:, None]] = 0
+            held.append([*found, count.astype(np.uint8), around])
+            weight += around.nbytes
             if weight > _HELD_BYTES:
                 yield sent()
                 held, weight = [], 0
@@ -221,11 +238,35 @@ def remove_repeats(rows: DataFrame, key: str, text: str) -> DataFrame:
         again = bits != 0
         return pd.DataFrame({"tag": tag[again], "start": start[again], "bits": bits[again]})
 
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for data, at, anchor, name, keys, tag, start, count in runs(batches, True):
+            # Hashes of the strings of a run, once for all like it.
+            listed = np.zeros(len(at), np.int64)
+            once = np.unique(name, return_index=True)[1]
+            listed[once] = count[once]
+            ends = np.cumsum(listed)
+            first = np.repeat(at - ends + listed, listed) + np.arange(ends[-1])
+            hashes = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(hash_spans(data, first, first + LENGTH).view(np.int64)))
+            columns = [pa.array(c.view(np.int64)) for c in (anchor, name, keys, tag, start, count)]
+            yield pa.RecordBatch.from_arrays([*columns, hashes], ["anchor", "name", "k", "tag", "start", "n", "strings"])
+
+    def frequent_repeats() -> DataFrame:
+        """What ``judge`` finds, for frequent anchors. A run that a smaller key also has is repeated as
+        a whole, so strings are compared only between the first owners of distinct runs."""
+        places = reliable_checkpoint(source.mapInArrow(strings, "anchor bigint, name bigint, k bigint, tag bigint, start bigint, n bigint, strings array<bigint>"))
+        distinct = reliable_checkpoint(places.groupBy("anchor", "name").agg(F.min("k").alias("least"), F.max("strings").alias("strings")))
+        each = distinct.select("anchor", "name", "least", F.posexplode("strings").alias("place", "string"))
+        first = reliable_checkpoint(each.groupBy("anchor", "string").agg(F.min("least").alias("first"), F.max("least").alias("last")).where("first < last"))
+        again = each.join(first, ["anchor", "string"]).where("first < least").groupBy("anchor", "name").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits"))
+        judged = reliable_checkpoint(distinct.drop("strings").join(again, ["anchor", "name"], "left"))
+        bits = F.when(F.col("k") > F.col("least"), F.expr("shiftleft(1L, cast(n as int)) - 1")).otherwise(F.col("bits"))
+        return places.drop("strings").join(judged, ["anchor", "name"]).select("tag", "start", bits.alias("bits")).where("bits is not null")
+
     layout = "bucket bigint, " + ", ".join(f"c{k} binary" for k in range(7))
-    repeats = reliable_checkpoint(
-        source.mapInArrow(surroundings, layout).groupBy("bucket").applyInPandas(judge, "tag bigint, start bigint, bits bigint")
-        .groupBy("tag").agg(F.collect_list(F.struct("start", "bits")).alias("repeats"))
-    )
+    found = source.mapInArrow(surroundings, layout).groupBy("bucket").applyInPandas(judge, "tag bigint, start bigint, bits bigint")
+    if often.any():
+        found = found.union(frequent_repeats())
+    repeats = reliable_checkpoint(found.groupBy("tag").agg(F.collect_list(F.struct("start", "bits")).alias("repeats")))
     touched = build_filter(repeats.select("tag").union(copies.select("tag")), F.col("tag"))
 
     def finish(cut: bool) -> DataFrame:

@@ -14,6 +14,7 @@ from tidesync.llm.mixing import mix_sources, word_count
 from tidesync.llm.near_duplicates import near_duplicates
 from tidesync.llm.quality import score_quality, train_quality
 from tidesync.llm.shards import shard_rows
+from tidesync.operators.columns import reliable_checkpoint
 from tidesync.sources.sink import scratch_path
 from tidesync.sources.tables import read_table
 
@@ -26,16 +27,26 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where(F.col("quality") >= 0.5).select(docs.columns)
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number in ``_row`` that no other row has, whatever the ids; stored, so that it stays."""
+    return reliable_checkpoint(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id."""
-    groups = near_duplicates(docs, "doc_id", "text")
-    return docs.join(groups.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies the document with the smallest id, and one row of it.
+
+    A document without an id stays only if no other of its group has one."""
+    rows = number_rows(docs)
+    groups = near_duplicates(rows, "_row", "text").join(rows.select("_row", "doc_id"), "_row")
+    kept = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")).alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no passage with a benchmark item."""
-    found = find_contamination(docs, "doc_id", "text", read_table(spark, sf_dir, "benchmark"), "item_id", "text")
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents that share no passage with a benchmark item, each row judged by its own text."""
+    rows = number_rows(docs)
+    found = find_contamination(rows, "_row", "text", read_table(spark, sf_dir, "benchmark"), "item_id", "text")
+    return rows.join(found.where("n_hit > 0").select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -52,14 +52,17 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them; the last one of a source comes whole.
 
-    A document without words adds nothing to a mix and leaves it."""
+    A document without words adds nothing to a mix and leaves it. ``_copy`` numbers the copies of each row."""
     mixed = mix_sources(docs.withColumn("_words", word_count("text")), "source", F.col("_words"), "doc_id")
-    return mixed.select(*docs.columns, F.explode("copies").alias("_shard")).drop("_shard")
+    return mixed.select(*docs.columns, F.posexplode("copies").alias("_copy", "_shard")).drop("_shard")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document with its shard and its place there."""
-    return shard_rows(docs, SHARDS, ["doc_id"])
+    """Every document with its shard and its place there.
+
+    Copies of a document, and different ones with the same id or none, are placed independently."""
+    rows = docs.withColumn("_text", F.xxhash64("text"))
+    return shard_rows(rows, SHARDS, ["doc_id", "_text", "_copy"]).drop("_text", "_copy")
 
 
 STAGES = [

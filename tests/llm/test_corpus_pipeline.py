@@ -4,7 +4,10 @@ All texts are made up for the tests."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import corpus_pipeline
+from tidesync.llm import shards
 
 SCHEMA = "doc_id bigint, text string, source string"
 
@@ -29,3 +32,16 @@ def test_contaminated_rows_go_whatever_the_ids(spark, tmp_path):
     got = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
     want = [(None, words("a")), (1, words("b")), (2, words("c")), (2, words("c"))]
     assert sorted(((r["doc_id"], r["text"]) for r in got.collect()), key=str) == sorted(want, key=str)
+
+
+def test_copies_are_spread_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(shards, "LEAST_CELLS", 2)  # large cells, as in a large table
+    rows = [(k if k % 5 else None, words(f"w{k}x", 20), "abc"[k % 3]) for k in range(1500)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = corpus_pipeline.shard(spark, corpus_pipeline.mix(spark, docs, ""), "")
+    assert got.columns == [*docs.columns, "shard", "slot"]
+    places = defaultdict(list)
+    for r in got.collect():
+        places[r["text"]].append(r["shard"])
+    together = [len(set(p)) == 1 for p in places.values() if len(p) == 2]
+    assert len(together) > 200 and sum(together) < 0.12 * len(together)

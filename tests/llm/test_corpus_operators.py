@@ -126,13 +126,13 @@ def test_contamination(spark, documents, texts):
     for k, text in texts:
         words, hit, found = re.findall(LETTERS, lower(text)), set(), set()
         for item, own in items:
-            own = re.findall(LETTERS, lower(own)) if item else []
+            own = re.findall(LETTERS, lower(own))
             size = min(10, len(own))
             windows = {tuple(own[a : a + size]) for a in range(len(own) - size + 1)} if own else set()
             for at in range(len(words) - size + 1):
                 if tuple(words[at : at + size]) in windows:
                     hit |= set(range(at, at + size))
-                    found.add(str(item))
+                    found |= {str(item)} if item else set()
         want.append((k, len(words), len(hit), sorted(found)))
     frame = spark.createDataFrame(items, "item int, body string")
     assert collected(decontaminate.find_contamination(documents, "doc_id", "text", frame, "item", "body")) == sorted(want, key=str)

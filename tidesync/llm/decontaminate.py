@@ -77,7 +77,8 @@ def find_contamination(documents: DataFrame, key: str, text: str, items: DataFra
 
     Words are runs of digits, letters and non-ASCII characters, ASCII letters lower-cased. A
     window is ten words of an item, or the whole item if that is shorter. NULL and empty texts
-    have no words; an item without words or key hits nothing. Repeated documents give repeated
+    have no words; an item without words hits nothing, and one
+    without key counts for ``n_hit`` but is not listed. Repeated documents give repeated
     results; other columns are not read. Items may be many: tasks get a filter of fixed size.
     """
     def item_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +92,7 @@ def find_contamination(documents: DataFrame, key: str, text: str, items: DataFra
                     ["item", "print", "size", "theirs"],
                 )
 
-    wanted = items.select(col(item_key).cast("string").alias("k"), col(item_text).alias("t")).dropna()
+    wanted = items.select(col(item_key).cast("string").alias("k"), col(item_text).alias("t")).dropna(subset=["t"])
     marks = wanted.mapInArrow(item_prints, "item string, print bigint, size int, theirs binary")
     bits = build_filter(marks, F.col("print"))
     lengths = tuple(sorted(r["size"] for r in marks.where("size > 0").select("size").distinct().collect()))  # nine at most
@@ -140,7 +141,7 @@ def find_contamination(documents: DataFrame, key: str, text: str, items: DataFra
     met = texts.where("size >= 0").join(marks, ["print", "size"]).select("k", "whole", "item", "at", "size", "ours", "theirs")
     hits = met.mapInArrow(extend, f"k {kind}, whole bigint, item string, start bigint, end bigint")
     every = texts.where("size < 0").select("k", "whole", "n_words", *[F.lit(None).cast(t).alias(c) for c, t in (("item", "string"), ("start", "bigint"), ("end", "bigint"))])
-    spans = F.array_sort(F.collect_set(F.when(F.col("item").isNotNull(), F.struct("start", "end"))))
+    spans = F.array_sort(F.collect_set(F.when(F.col("start").isNotNull(), F.struct("start", "end"))))
     covered = F.aggregate(
         "spans",
         F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("upto")),

@@ -88,6 +88,13 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def cut_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The text in each span of bytes."""
+    places = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+    inside = np.arange(places[-1]) + np.repeat(starts - places[:-1], ends - starts)
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(places.tobytes()), pa.py_buffer(data[inside].tobytes()))
+
+
 def hash_windows(data: np.ndarray, size: int) -> np.ndarray:
     """Hash of every ``size`` consecutive bytes; its upper bits are the better ones."""
     powers, inverse = _powers(1 << max(16, int(len(data)).bit_length()))

@@ -38,6 +38,7 @@ COUNTED = 1 << 22
 #: Weight of a class's overall frequency in its probability after another class.
 PRIOR = 10.0
 
+_PAIR = np.dtype([("own", np.int32), ("other", np.int32), ("count", np.int64)])
 _DIGIT = (np.arange(256) >= 48) & (np.arange(256) <= 57)
 _FOREIGN = np.arange(256) >= 128
 
@@ -112,7 +113,8 @@ def _rarer(words: DataFrame, than: pa.Table) -> DataFrame:
 
 def _neighbours(texts: DataFrame, text: str, frequent: np.ndarray) -> DataFrame:
     """For each block of words (by number, ``frequent`` first, then looks and the end of a text) one
-    row with all pairs of a word and its neighbour: ``own``, ``other``, whether ``other`` comes first, ``count``."""
+    row with all pairs of a word and its neighbour: twice the word's number, and 1 more if the neighbour
+    comes first, then the neighbour's number and the count."""
     order = np.argsort(frequent)
     known, numbers, size = frequent[order], np.append(order, -1), len(frequent) + LOOKS + 1
 
@@ -129,14 +131,14 @@ def _neighbours(texts: DataFrame, text: str, frequent: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(code // size), pa.array(code % size), pa.array(count)], ["a", "b", "count"])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [np.stack([c.to_numpy() for c in batch.columns]) for batch in batches if len(batch)]
+        found = [np.rec.fromarrays([c.to_numpy() for c in batch.columns], dtype=_PAIR).tobytes() for batch in batches]
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(found, axis=1).astype(np.int64).tobytes()], pa.binary())], ["pairs"])
+            yield pa.RecordBatch.from_arrays([pa.array([b"".join(found)], pa.binary())], ["pairs"])
 
     counted = texts.select(col(text)).mapInArrow(pairs, "a bigint, b bigint, count bigint").groupBy("a", "b").agg(F.sum("count").alias("count"))
-    sides = F.array(*[F.struct(F.col(x).alias("own"), F.col(y).alias("other"), F.lit(z).alias("before"), "count") for x, y, z in (("b", "a", 1), ("a", "b", 0))])
-    blocks = counted.select(F.inline(sides)).repartition(BLOCKS, "own").mapInArrow(packed, "pairs binary")
-    return reliable_checkpoint(blocks.coalesce(texts.sparkSession.sparkContext.defaultParallelism))
+    sides = F.array(*[F.struct((2 * F.col(x) + z).alias("own"), F.col(y).alias("other"), "count") for x, y, z in (("b", "a", 1), ("a", "b", 0))])
+    blocks = counted.select(F.inline(sides)).repartition(BLOCKS, F.shiftright("own", 1)).mapInArrow(packed, "pairs binary")
+    return reliable_checkpoint(blocks.coalesce(min(BLOCKS, 4 * texts.sparkSession.sparkContext.defaultParallelism)))
 
 
 def _each_block(rows: DataFrame, run, schema: str) -> pa.Table:
@@ -145,7 +147,8 @@ def _each_block(rows: DataFrame, run, schema: str) -> pa.Table:
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for value in batch.column(0):
-                yield run(*np.frombuffer(value.as_py(), np.int64).reshape(4, -1))
+                pairs = np.frombuffer(value.as_py(), _PAIR)
+                yield run(pairs["own"] >> 1, pairs["other"], pairs["own"] & 1, pairs["count"])
 
     return rows.mapInArrow(over, schema).toArrow()
 

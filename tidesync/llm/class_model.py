@@ -264,7 +264,9 @@ def train_class_model(texts: DataFrame, text: str) -> ClassModel:
     sizes[CLASSES:-1] = 1
     for row in _rarer(words, clustered).groupBy("look").agg((F.sum("count") + F.count("*")).alias("n")).collect():
         sizes[CLASSES + row["look"]] += row["n"]
-    overall = (pairs.sum(0) + 1) / (pairs.sum() + len(pairs))
+    sizes[-1] = 1
+    possible = sizes > 0  # a class that the exchange left empty has no share
+    overall = np.maximum((pairs.sum(0) + possible) / (pairs.sum() + possible.sum()), 1e-300)
     follows = (pairs + PRIOR * overall) / (pairs.sum(1, keepdims=True) + PRIOR)
 
     ends = texts.count()
@@ -298,7 +300,7 @@ def score_texts(rows: DataFrame, key: str, text: str, model: ClassModel) -> Data
                 group = np.where(own[at] < 0, CLASSES + look, own[at])
                 path = _with_ends(group, first, len(follows) - 1)
                 chain = np.add.reduceat(follows[path[:-1], path[1:]], first[:-1] + texts)
-                known, base, emitted = (np.bincount(owner, x, len(texts)) for x in (at < len(held), more[at], share[at] - sizes[group]))
+                known, base, emitted = (np.bincount(owner, x, len(texts)).astype(float) for x in (at < len(held), more[at], share[at] - sizes[group]))
                 # One row for each text, with a hash that meets nothing, then one for each word that is not held.
                 away = np.flatnonzero(at == len(held))
                 _, place, times = np.unique(mix(word[away] + mix(owner[away].astype(np.uint64))), return_index=True, return_counts=True)

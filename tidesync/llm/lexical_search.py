@@ -202,7 +202,8 @@ def search_texts(documents: DataFrame, key: str, text: str, queries: DataFrame,
     best = spark.createDataFrame([], f"n bigint, part int, document {kind}, score bigint")
     for block in range(blocks):
         own = weighted.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).orderBy("query", "term").toArrow()
-        best = best.unionByName(_search_block(index, own, kind, k, n, length))
+        if len(own):
+            best = best.unionByName(_search_block(index, own, kind, k, n, length))
     order = [F.desc("score"), F.asc_nulls_last("document")]
     for by in (["n", "part"], ["n"]):  # first within parts, so that one query's finds never meet in one task all at once
         best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col("rank") <= k)

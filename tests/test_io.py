@@ -9,6 +9,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import rows
 from tidesync.operators.changes import change_feed, sync_snapshot
@@ -99,6 +100,59 @@ def test_a_write_that_was_cut_short_is_finished(spark, monkeypatch, stop):
     assert rows(read_stored(spark, path)) == rows(wanted)
 
 
+def test_a_stop_before_any_write_loses_no_output(spark, small_dir, monkeypatch):
+    """The scheduled sync is stopped before each of its writes in turn; the next run leaves the
+    table, the change feed and the quarantine as if nothing had happened."""
+    from pyspark.sql import DataFrameWriter
+
+    from tidesync.plans import catalog as cat
+    from tidesync.sources.tables import read_table
+
+    stored = read_table(spark, small_dir, "product_catalog").where("product_id % 8 = 0")
+    # The only product of its color leaves, and with it a partition.
+    stored = stored.union(stored.limit(1).withColumns({"product_id": F.lit(-8).cast("bigint"), "color": F.lit("no other")})).persist()
+    feed = read_table(spark, small_dir, "catalog_feed").where("product_id IS NULL OR product_id % 8 = 0").persist()
+    left = []
+
+    def stop_before(number):
+        """Whether the sync was stopped before that write; then it runs again."""
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        write_table(stored, root + "/t", "color")
+
+        def run():
+            cat.sync_newest_snapshot(spark, root + "/t", feed, root + "/out", "color")
+
+        writes = iter(range(number))
+
+        def counted(real):
+            def write(*args, **more):
+                if next(writes, None) is None:
+                    raise KeyboardInterrupt
+                return real(*args, **more)
+
+            return write
+
+        stopped = False
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", counted(DataFrameWriter.parquet))
+            patch.setattr(sink, "_write_text", counted(sink._write_text))
+            patch.setattr(sink, "_empty_partition", counted(sink._empty_partition))
+            try:
+                run()
+            except KeyboardInterrupt:
+                stopped = True
+        run()
+        outputs = [rows(read_stored(spark, root + "/t")), *[rows(spark.read.parquet(f"{root}/out/{name}")) for name in ("changes", "quarantine")]]
+        assert all(outputs) and sink._read_text(spark, root + "/t/_journal") == ""
+        left.append(outputs)
+        return stopped
+
+    number = 0
+    while stop_before(number):
+        number += 1
+    assert number > 8 and all(outputs == left[-1] for outputs in left)
+
+
 def test_scheduled_sync_writes_changes_once(spark, small_dir):
     from tidesync.operators.changes import next_state
     from tidesync.plans import catalog as cat
@@ -130,8 +184,6 @@ def test_catalog_stream_reads_supplier_csv_files(spark, small_dir):
     """Two supplier files land as CSV; the stream applies them in arrival order."""
     import time
 
-    from pyspark.sql import functions as F
-
     from tidesync.plans import catalog as cat
     from tidesync.operators.changes import next_state
     from tidesync.sources.tables import read_table

@@ -14,7 +14,7 @@ from tidesync.plans import accounts, catalog, database, feed_history, notes, sto
 from tidesync.sources.sink import change_table, read_stored, scratch_path, write_table
 from tidesync.sources.tables import read_table
 
-UNCHANGED = {"rewritten": [], "emptied": [], "staged": None}
+UNCHANGED = {"rewritten": [], "emptied": []}
 
 
 def stored_copy(spark, df, column):

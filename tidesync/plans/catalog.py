@@ -13,6 +13,8 @@ derived from the price on every written row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ from tidesync.functions.rules import price_band
 from tidesync.operators.changes import change_feed, change_summary, merge, sync_snapshot, update_from
 from tidesync.operators import diff
 from tidesync.operators.classify import ACTION, DELETE, INSERT, NOOP, OLD, UPDATE, classify, new, old
-from tidesync.sources.feed import accepted_rows, file_by_snapshot
+from tidesync.sources.feed import accepted_rows, file_by_snapshot, quarantine
+from tidesync.sources.sink import Output, open_table, write_changed
 from tidesync.sources.tables import read_table
 from tidesync.spec import TableSpec
 
@@ -365,16 +368,11 @@ def sync_newest_snapshot(
       are cleared;
     * the change feed goes to ``{out_dir}/changes/feed_file=<file>``.
 
-    A feed with no file, or a newest file without a usable line, is refused.
-    Running it again with the same file changes nothing and writes no catalog
-    file; the quarantine and change-feed partitions of that file are replaced by
-    identical content (the change feed of a repeated run is empty, so it is not
-    written at all).
+    All three are written as one: a run that was cut short is finished by the next
+    one, also if that brings another file. A feed with no file, or a newest file
+    without a usable line, is refused. Running it again with the same file changes
+    nothing in the catalog and its change feed.
     """
-    from tidesync.operators.changes import change_feed
-    from tidesync.sources.feed import quarantine
-    from tidesync.sources.sink import open_table, remove_stage, write_changed
-
     name = file_by_snapshot(feed)
     if name is None:
         raise ValueError("the feed holds no file to apply")
@@ -382,17 +380,20 @@ def sync_newest_snapshot(
     # An empty snapshot would delete the whole catalog; refuse it instead.
     if lines.where(col(KEY).isNotNull()).limit(1).count() == 0:
         raise ValueError(f"file {name} holds no usable line; refusing to apply an empty snapshot")
-    rejected = quarantine(lines, KEY, COMPARED)
-    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed_file").parquet(
-        f"{out_dir.rstrip('/')}/quarantine"
-    )
+    return {"feed_file": name, **apply_snapshot(spark, table_path, lines, name, out_dir, partition_col)}
+
+
+def apply_snapshot(
+    spark: SparkSession, table_path: str, lines: DataFrame, name: str, out_dir: str, partition_col: str = "category", also: Sequence[Output] = ()
+) -> dict:
+    """Make the catalog table match the snapshot in ``lines``; write its change feed and rejected
+    lines under ``out_dir``, each as the partition ``feed_file=<name>``, in the same run."""
+
+    def changes(touched: DataFrame) -> DataFrame:
+        return change_feed(touched).drop(f"_old_{partition_col}").withColumn("feed_file", F.lit(name))
+
     current = open_table(spark, table_path).select(*[col(c) for c in CATALOG_COLUMNS])
     result = sync_result(current, lines, old_values=(partition_col,))
-    done = write_changed(spark, table_path, result, partition_col, old_partition_col=f"_old_{partition_col}", keep_stage=True)
-    if done["staged"]:
-        feed_rows = change_feed(spark.read.parquet(done["staged"])).drop(f"_old_{partition_col}")
-        feed_rows.withColumn("feed_file", F.lit(name)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "feed_file"
-        ).parquet(f"{out_dir.rstrip('/')}/changes")
-        remove_stage(spark, done)
-    return {"feed_file": name, "rewritten": done["rewritten"], "emptied": done["emptied"]}
+    out = out_dir.rstrip("/")
+    outputs = [Output(f"{out}/quarantine", "feed_file", lambda _: quarantine(lines, KEY, COMPARED)), Output(f"{out}/changes", "feed_file", changes), *also]
+    return write_changed(spark, table_path, result, partition_col, old_partition_col=f"_old_{partition_col}", also=outputs)

@@ -290,7 +290,7 @@ def replay_files(
     """
     from tidesync.operators.changes import change_feed
     from tidesync.plans.catalog import sync_result
-    from tidesync.sources.sink import open_table, remove_stage, write_changed, write_table
+    from tidesync.sources.sink import Output, open_table, write_changed, write_table
 
     table = f"{out_dir.rstrip('/')}/catalog"
     changes_dir = f"{out_dir.rstrip('/')}/changes"
@@ -300,13 +300,11 @@ def replay_files(
     for name in names:
         current = open_table(spark, table).select(*[col(c) for c in CATALOG_COLUMNS])
         result = sync_result(current, snapshot_lines(feed, file=name), old_values=(partition_col,))
-        done = write_changed(spark, table, result, partition_col, old_partition_col=f"_old_{partition_col}", keep_stage=True)
-        if not done["staged"]:
-            continue
-        change_feed(spark.read.parquet(done["staged"])).drop(f"_old_{partition_col}").withColumn("feed_file", F.lit(name)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("feed_file").parquet(changes_dir)
-        remove_stage(spark, done)
+
+        def changes(touched: DataFrame, name=name) -> DataFrame:
+            return change_feed(touched).drop(f"_old_{partition_col}").withColumn("feed_file", F.lit(name))
+
+        write_changed(spark, table, result, partition_col, old_partition_col=f"_old_{partition_col}", also=[Output(changes_dir, "feed_file", changes)])
     return open_table(spark, table).select(*[col(c) for c in CATALOG_COLUMNS])
 
 

@@ -5,19 +5,25 @@ columns that keeps NULL, empty text and digits apart; the column itself stays in
 A partition is rewritten only when it holds a real change, an emptied one is overwritten
 with nothing, and a run without changes writes no file at all.
 
-Spark refuses to overwrite a table it is reading, so the new content of the touched
-partitions is staged in the cluster's checkpoint folder first. A journal beside the data
-names the stage and its partitions before the table is touched; a run that was cut short is
-finished from there by the next one (:func:`open_table`).
+Spark refuses to overwrite a table it is reading, and a run often has more to write than the
+table: its change feed, the lines it refused, a log. So all new content is staged beside the
+table first. Then a journal names every output of the run, and only then are they written, one
+after the other. A run that was cut short before the journal has changed nothing; one that was
+cut short after it is finished by the next one (:func:`open_table`), whichever output it had
+reached. The journal is empty again after each run. The stage of a run that was cut short is
+replaced by the next write.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidesync.functions.names import col, quote
 
@@ -75,11 +81,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(where)
 
 
-def remove_stage(spark: SparkSession, done: dict) -> None:
-    """Delete the stage that :func:`write_changed` made and was told to keep."""
-    if done["staged"]:
-        files, where = _hadoop(spark, done["staged"])
-        files.delete(where, True)
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    files, where = _hadoop(spark, path)
+    out = files.create(where, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    files, where = _hadoop(spark, path)
+    stream = files.open(where)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def _schema_path(path: str) -> str:
@@ -92,23 +109,29 @@ def _journal_path(path: str) -> str:
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table was written at ``path`` in full (its schema comes last)."""
-    return path_exists(spark, f"{_schema_path(path)}/_SUCCESS")
+    return path_exists(spark, _schema_path(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by: str) -> None:
     """Write the first version of a table; it may be empty."""
-    _save(df, path, partition_by, "static")
-    df.limit(0).write.parquet(_schema_path(path))
+    _save(df.withColumn(PART, part_value(col(partition_by))).hint("rebalance", PART), path, PART, "static")
+    spark = df.sparkSession
+    files, where = _hadoop(spark, _schema_path(path))
+    _write_text(spark, f"{_schema_path(path)}-new", df.schema.json())
+    files.rename(_hadoop(spark, f"{_schema_path(path)}-new")[1], where)
 
 
 def _save(df: DataFrame, path: str, partition_by: str, mode: str) -> None:
-    parted = df.withColumn(PART, part_value(col(partition_by))).hint("rebalance", PART)
-    parted.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(PART).parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(partition_by).parquet(path)
+
+
+def _schema(spark: SparkSession, path: str) -> StructType:
+    return StructType.fromJson(json.loads(_read_text(spark, _schema_path(path))))
 
 
 def read_stored(spark: SparkSession, path: str, values: Sequence | None = None) -> DataFrame:
     """The table at ``path``; with ``values`` only the partitions of these."""
-    schema = spark.read.parquet(_schema_path(path)).schema
+    schema = _schema(spark, path)
     names = list(schema.names)
     rows = spark.read.schema(schema.add(PART, "string")).parquet(path)
     if values is not None:
@@ -117,33 +140,53 @@ def read_stored(spark: SparkSession, path: str, values: Sequence | None = None)
 
 
 def open_table(spark: SparkSession, path: str, values: Sequence | None = None) -> DataFrame:
-    """:func:`read_stored` for a job that will write: a write that was cut short is finished first."""
-    if path_exists(spark, _journal_path(path)):
-        entries = spark.read.schema(_JOURNAL).parquet(_journal_path(path))
-        pending = entries.join(entries.where("done").select("staged"), "staged", "left_anti")
-        for entry in pending.collect():  # one at most, unless several runs wrote at once
-            _finish(spark, path, entry["staged"], entry["column"], entry["rewritten"], entry["emptied"])
+    """:func:`read_stored` for a job that will write: a run that was cut short is finished first."""
+    finish_pending(spark, path)
     return read_stored(spark, path, values)
 
 
-_JOURNAL = "staged string, column string, rewritten array<string>, emptied array<string>, done boolean"
+def finish_pending(spark: SparkSession, path: str) -> None:
+    """Write all outputs of a run over the table at ``path`` that was cut short after its journal."""
+    if not path_exists(spark, _journal_path(path)):
+        return
+    try:
+        outputs = json.loads(_read_text(spark, _journal_path(path)) or "[]")
+    except json.JSONDecodeError:  # cut off while the journal was written: no output had been touched
+        return
+    if outputs:
+        _finish(spark, path, outputs)
 
 
-def _note(spark: SparkSession, path: str, *entry) -> None:
-    spark.createDataFrame([entry], _JOURNAL).coalesce(1).write.mode("append").parquet(_journal_path(path))
+def _note(spark: SparkSession, path: str, outputs: list[dict], done: bool) -> None:
+    _write_text(spark, _journal_path(path), "" if done else json.dumps(outputs))
 
 
-def _finish(spark: SparkSession, path: str, staged: str, column: str, rewritten: list[str], emptied: list[str]) -> None:
-    """Bring the staged partitions into the table. Doing it again changes nothing."""
+def _finish(spark: SparkSession, path: str, outputs: list[dict]) -> None:
+    """Bring the staged rows into all outputs. Doing it again changes nothing."""
     from tidesync.operators.changes import next_state
 
-    if rewritten:
-        rows = spark.read.parquet(staged)
-        rows = next_state(rows.where(part_value(col(column)).isin(rewritten)))
-        _save(rows.drop(*[c for c in rows.columns if c.startswith("_old_")]), path, column, "dynamic")
-    for part in emptied:
-        _empty_partition(spark, path, part)
-    _note(spark, path, staged, column, rewritten, emptied, True)
+    for output in outputs:
+        rows = spark.read.schema(StructType.fromJson(output["schema"])).parquet(output["staged"])
+        if output["by"] != PART:
+            _save(rows, output["path"], output["by"], "dynamic")
+            continue
+        if output["rewritten"]:
+            rows = next_state(rows.where(F.col(PART).isin(output["rewritten"])))
+            _save(rows.drop(*[c for c in rows.columns if c.startswith("_old_")]), path, PART, "dynamic")
+        for part in output["emptied"]:
+            _empty_partition(spark, path, part)
+    _note(spark, path, outputs, True)
+
+
+@dataclass(frozen=True)
+class Output:
+    """Rows that a run writes besides its table, such as its change feed: those of ``rows``, which
+    takes the table's rows in changed partitions with their ``action``. Partitions of ``by`` that
+    get rows are replaced, so that a repeated run leaves the same."""
+
+    path: str
+    by: str
+    rows: Callable[[DataFrame], DataFrame]
 
 
 def write_changed(
@@ -154,7 +197,7 @@ def write_changed(
     *,
     old_partition_col: str | None = None,
     action_col: str = "action",
-    keep_stage: bool = False,
+    also: Sequence[Output] = (),
 ) -> dict:
     """Rewrite only the partitions of the table at ``path`` that hold a real change.
 
@@ -162,8 +205,8 @@ def write_changed(
     keep their stored values; ``old_partition_col`` holds the value a row
     had before). One small aggregation gives, per partition, whether a row
     changed there and how many rows remain; only rows of touched partitions are staged.
-    Returns the ``rewritten`` and ``emptied`` values and, with ``keep_stage``, the
-    ``staged`` rows of touched partitions (for a change feed; then call :func:`remove_stage`).
+    The outputs in ``also`` are written in the same run: all of them, or, until the
+    next run finishes it, none that matters. Returns the ``rewritten`` and ``emptied`` values.
     """
     old_col = old_partition_col or partition_col
     act = F.col(action_col)
@@ -182,17 +225,27 @@ def write_changed(
     parts = marks.groupBy("part").agg(F.max("touch").alias("touched"), F.sum("n").alias("rows")).where("touched").collect()
     rewritten = sorted(r["part"] for r in parts if r["rows"])
     emptied = sorted(r["part"] for r in parts if not r["rows"])
-    staged = None
+    outputs = []
+
+    def stage(rows: DataFrame, where: str, by: str, **more) -> DataFrame:
+        staged = f"{path.rstrip('/')}/_stage/{len(outputs)}"
+        rows.write.mode("overwrite").parquet(staged)
+        outputs.append({"path": where, "by": by, "staged": staged, "schema": rows.schema.jsonValue(), **more})
+        return spark.read.schema(rows.schema).parquet(staged)
+
+    touched = result.limit(0)
     if parts:
-        staged = scratch_path(spark, "stage")
-        result.where(part_value(col(partition_col)).isin(rewritten + emptied)).write.parquet(staged)
-        _note(spark, path, staged, partition_col, rewritten, emptied, False)
-        _finish(spark, path, staged, partition_col, rewritten, emptied)
-    done = {"rewritten": [p[1:] if p != "n" else None for p in rewritten], "emptied": [p[1:] if p != "n" else None for p in emptied], "staged": staged}
-    if not keep_stage:
-        remove_stage(spark, done)
-        done["staged"] = None
-    return done
+        touched = result.withColumn(PART, part_value(col(partition_col))).where(F.col(PART).isin(rewritten + emptied))
+        touched = stage(touched.hint("rebalance", PART), path, PART, rewritten=rewritten, emptied=emptied).drop(PART)
+    for output in also:
+        stage(output.rows(touched), output.path, output.by)
+    if outputs:
+        _note(spark, path, outputs, False)
+        _finish(spark, path, outputs)
+        for output in outputs:
+            files, where = _hadoop(spark, output["staged"])
+            files.delete(where, True)
+    return {"rewritten": [p[1:] if p != "n" else None for p in rewritten], "emptied": [p[1:] if p != "n" else None for p in emptied]}
 
 
 def change_table(spark: SparkSession, path: str, partition_col: str, change: Callable[[DataFrame], DataFrame]) -> dict:
@@ -214,7 +267,7 @@ def _empty_partition(spark: SparkSession, path: str, part: str) -> None:
     partition and writes nothing back; no other partition is touched. The
     table is registered only for the statement, over the existing folder.
     """
-    schema = spark.read.parquet(_schema_path(path)).schema
+    schema = _schema(spark, path)
     literal = "'" + part.replace("\\", "\\\\").replace("'", "\\'") + "'"
     columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     none = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote(f.name)}" for f in schema.fields)

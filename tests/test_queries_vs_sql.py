@@ -51,6 +51,7 @@ CASES = [
     (accounts.uppercase_summary, stock_sql.ACCOUNT_UPPERCASE_SUMMARY_SQL),
     (stock.rollup_drift, stock_sql.ROLLUP_DRIFT_SQL),
     (stock.stock_daily_balance_restate, stock_sql.STOCK_DAILY_BALANCE_RESTATE_SQL),
+    (stock.stock_rolling_week_refresh, stock_sql.STOCK_ROLLING_WEEK_REFRESH_SQL),
     (stock.stock_value_view_refresh, stock_sql.STOCK_VALUE_VIEW_REFRESH_SQL),
     (database.database_sync, database_sql.DATABASE_SYNC_SQL),
     (catalog.fingerprint_diff, catalog_sql.FINGERPRINT_DIFF_SQL),

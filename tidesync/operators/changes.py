@@ -20,8 +20,6 @@ from tidesync.operators.classify import (
     ACTION,
     CONFLICTED,
     DELETE,
-    IN_SOURCE,
-    IN_TARGET,
     INSERT,
     NEW,
     NOOP,
@@ -199,17 +197,21 @@ def delete_rows(target: DataFrame, spec: TableSpec, *, keys: DataFrame | None =
     return target.withColumn(ACTION, F.when(F.coalesce(condition, F.lit(False)), F.lit(DELETE)))
 
 
-def _one_per_key(images: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
-    """Collapse images to one row per key, failing when a key repeats on one side."""
-    values = [c for c in images.columns if c not in keys]
-    grouped = images.groupBy(*[col(k) for k in keys]).agg(
-        F.count(F.lit(1)).alias("_n"), F.first(F.struct(*[col(c) for c in values])).alias("_v")
+def _images(inserted: DataFrame, deleted: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One row per key: its after image as ``_new``, and whether it has one (``_a``) and a before image (``_b``).
+
+    A key that repeats on one side fails the job. One aggregation over both sides leaves the result's
+    size known to Spark, so that a few images are sent to the table and not the table to them.
+    """
+    after = inserted.select(*[col(k) for k in keys], F.struct(*[col(c) for c in values]).alias(NEW), F.lit(False).alias("_before"))
+    before = deleted.select(*[col(k) for k in keys], F.lit(None).cast(after.schema[NEW].dataType).alias(NEW), F.lit(True).alias("_before"))
+    grouped = after.union(before).groupBy(*[col(k) for k in keys]).agg(
+        F.first(NEW, ignorenulls=True).alias(NEW), F.count_if(~F.col("_before")).alias("_a"), F.count_if("_before").alias("_b")
     )
-    msg = F.concat(F.lit(f"key repeats among the {side} images: "), F.to_json(F.struct(*[col(k) for k in keys])))
-    return grouped.select(
-        *[col(k) for k in keys],
-        F.when(F.col("_n") > 1, F.raise_error(msg)).otherwise(F.col("_v")).alias("_v"),
-    ).select(*[col(k) for k in keys], "_v.*")
+    side = F.when(F.col("_a") > 1, F.lit("after")).otherwise(F.lit("before"))
+    error = F.raise_error(F.concat(F.lit("key repeats among the "), side, F.lit(" images: "), F.to_json(F.struct(*[col(k) for k in keys]))))
+    once = F.when((F.col("_a") > 1) | (F.col("_b") > 1), error.cast("boolean")).otherwise(True)
+    return grouped.where(once).withColumns({"_a": F.col("_a") > 0, "_b": F.col("_b") > 0})
 
 
 def apply_changes(
@@ -220,6 +222,7 @@ def apply_changes(
     *,
     mode: str = NULL_SAFE,
     compared: Sequence[str] | None = None,
+    old_values: Sequence[str] = (),
 ) -> DataFrame:
     """Apply a statement's after images (``inserted``) and before images
     (``deleted``) by the no-op-skipping decision table.
@@ -230,41 +233,27 @@ def apply_changes(
     image on a stored natural key fails (it is not an upsert). Images whose key
     is not stored do nothing. Rows no image reaches keep ``action`` NULL.
     For an identity key, give lone after images fresh ids first.
+
+    The stored rows look for their images and stay where they are while the images
+    are few. New keys are then the images that no stored key has met.
     """
     keys = list(spec.keys)
-    after = _one_per_key(inserted, keys, "after").withColumn("_has_after", F.lit(True))
-    before = _one_per_key(deleted.select(*[col(k) for k in keys]), keys, "before").withColumn("_has_before", F.lit(True))
-    images = key_join(after, before, keys, "full_outer", spec.null_safe_keys)
     scols = [c for c in inserted.columns if c not in keys]
     cmp_cols = list(compared) if compared is not None else spec.compared(target.columns, scols)
+    images = _images(inserted, deleted, keys, scols)
 
-    t = target.select(*[col(k) for k in keys], F.struct(*[col(c) for c in spec.non_key(target.columns)]).alias(OLD), F.lit(True).alias(IN_TARGET))
-    s = images.select(
-        *[col(k) for k in keys],
-        F.when(F.col("_has_after").isNotNull(), F.struct(*[col(c) for c in scols])).alias(NEW),
-        F.coalesce(F.col("_has_after"), F.lit(False)).alias("_a"),
-        F.coalesce(F.col("_has_before"), F.lit(False)).alias("_b"),
-        F.lit(True).alias(IN_SOURCE),
-    )
-    joined = key_join(t, s, keys, "full_outer", spec.null_safe_keys)
-    diffs = column_differences(target.schema, cmp_cols, old, new, mode)
-    changed = any_true(list(diffs.values()))
-    in_t = F.col(IN_TARGET).isNotNull()
-    a = F.coalesce(F.col("_a"), F.lit(False))
-    b = F.coalesce(F.col("_b"), F.lit(False))
+    t = target.select(*[col(k) for k in keys], F.struct(*[col(c) for c in spec.non_key(target.columns)]).alias(OLD))
+    joined = key_join(t, images, keys, "left", spec.null_safe_keys)
+    changed = any_true(list(column_differences(target.schema, cmp_cols, old, new, mode).values()))
     dup = F.raise_error(F.concat(F.lit("insert of an existing key: "), F.to_json(F.struct(*[col(k) for k in keys])))).cast("string")
-    action = (
-        F.when(in_t & a & b & changed, F.lit(UPDATE))
-        .when(in_t & a & b, F.lit(NOOP))
-        .when(in_t & b, F.lit(DELETE))
-        .when(in_t & a, dup)
-        .when(~in_t & a & ~b, F.lit(INSERT))
-        .when(~in_t, F.lit("nothing"))
-    )
-    classified = joined.select(*[col(k) for k in keys], action.alias(ACTION), F.col(OLD), F.col(NEW)).where(
-        F.col(ACTION).isNull() | (F.col(ACTION) != "nothing")
-    )
-    return resulting_rows(classified, target.columns, spec, scols)
+    a, b = F.col("_a"), F.col("_b")
+    action = F.when(a & b & changed, F.lit(UPDATE)).when(a & b, F.lit(NOOP)).when(b, F.lit(DELETE)).when(a, dup)
+    stored = joined.select(*[col(k) for k in keys], action.alias(ACTION), OLD, NEW)
+
+    met = key_join(target.select(*[col(k) for k in keys]), images.select(*[col(k) for k in keys]), keys, "left_semi", spec.null_safe_keys)
+    fresh = key_join(images.where(a & ~b), met, keys, "left_anti", spec.null_safe_keys)
+    fresh = fresh.select(*[col(k) for k in keys], F.lit(INSERT).alias(ACTION), F.lit(None).cast(t.schema[OLD].dataType).alias(OLD), NEW)
+    return resulting_rows(stored.union(fresh), target.columns, spec, scols, old_values=old_values)
 
 
 def update_keys(target: DataFrame, assignments: Mapping[str, Column], spec: TableSpec, where: Column | None = None) -> DataFrame:

@@ -11,15 +11,22 @@ warehouse alone: grouping and joining use the pair, which spreads evenly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidesync.functions.compare import any_true
 from tidesync.functions.names import col
 from tidesync.operators.changes import change_feed, delete_rows, merge, next_state, refresh_rollup
 from tidesync.operators.classify import ACTION, key_join
+from tidesync.operators.rollup import Rollup
 from tidesync.plans.catalog import snapshot_lines, snapshot_source
 from tidesync.sources.feed import ntz
-from tidesync.sources.sink import change_table
+from tidesync.sources.sink import Output, change_table, open_table, write_table
+from tidesync.sources.statements import write_few
 from tidesync.sources.tables import read_table
 from tidesync.spec import TableSpec
 
@@ -233,3 +240,82 @@ def stock_value_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_value_view(spark: SparkSession, path: str, fresh: DataFrame) -> dict:
     """Write the changed rows of ``fresh`` to the view at ``path``, partitioned by warehouse."""
     return change_table(spark, path, "warehouse_code", lambda stored: merge(stored, fresh, VIEW_SPEC, delete=True))
+
+
+@dataclass(frozen=True)
+class MovesView:
+    """A rollup of the moves that count at some time."""
+
+    rollup: Rollup
+    covers: Callable[[str], Column]
+
+    def at(self, moves: DataFrame, time: str) -> DataFrame:
+        """The view as of ``time``, from all of its moves."""
+        return self.rollup.compute(distinct_moves(moves.where(self.covers(time))))
+
+    def advance(self, stored: DataFrame, moves: DataFrame, old: str, new: str) -> DataFrame:
+        """Groups that change between two times, from the moves that enter or leave the view between them."""
+        before, after = self.covers(old), self.covers(new)
+        entering, leaving = (distinct_moves(moves.where(x & ~y)) for x, y in ((after, before), (before, after)))
+        return self.rollup.adjust(stored, entering, leaving, distinct_moves(moves.where(after)))
+
+
+def week_view() -> MovesView:
+    """Units in and out of the last seven days, the largest move and the latest one."""
+    qty = F.col("qty").cast("bigint")
+    sums = {"units_in": F.greatest(qty, F.lit(0)), "units_out": F.greatest(-qty, F.lit(0))}
+
+    def covers(time: str) -> Column:
+        moved, end = F.col("moved_at"), ntz(time)
+        return (moved >= end - F.expr("INTERVAL 7 DAYS")) & (moved < end) & (F.col("loaded_at") < end)
+
+    return MovesView(Rollup(tuple(GROUP), "moves", sums, {"largest_move": F.abs(qty), "last_moved_at": F.col("moved_at")}), covers)
+
+
+def totals_view() -> MovesView:
+    """The stock rollup: all moves loaded so far."""
+    rollup = Rollup(tuple(GROUP), "move_count", {"on_hand": F.col("qty")}, {"last_moved_at": F.col("moved_at")})
+    return MovesView(rollup, lambda time: F.col("loaded_at") < ntz(time))
+
+
+def stock_rolling_week_refresh(spark: SparkSession, data_dir: str, old: str = LAST_REFRESH, new: str = "2026-11-26 00:00:00") -> DataFrame:
+    """Groups of the seven-day view that change as it moves on by a day."""
+    moves, view = read_table(spark, data_dir, MOVES), week_view()
+    shown = [*view.rollup.sums, *view.rollup.maxima]
+    changed = change_feed(view.advance(view.at(moves, old), moves, old, new))
+    # Groups of which only the number of moves differs look the same.
+    moved = any_true([~col(c).eqNullSafe(col(f"_old_{c}")) for c in shown])
+    return changed.where((F.col(ACTION) != "update") | moved).select(*[col(c) for c in GROUP], ACTION, *[col(c) for c in shown])
+
+
+def _as_of_path(path: str) -> str:
+    return f"{path.rstrip('/')}_as_of"
+
+
+def _as_of(spark: SparkSession, path: str, time: str) -> Output:
+    """The time that a stored view stands at, kept beside its table."""
+    rows = spark.createDataFrame([("view", time)], "of string, time string")
+    return Output(_as_of_path(path), "of", lambda _: rows)
+
+
+def start_view(spark: SparkSession, path: str, view: MovesView, moves: DataFrame, time: str) -> None:
+    """Write ``view`` as of ``time`` to a new table at ``path``, for :func:`advance_view` to keep fresh."""
+    first = _as_of(spark, path, time)
+    # The time comes first, so that a table never lacks it.
+    first.rows(moves).write.mode("overwrite").partitionBy(first.by).parquet(first.path)
+    write_table(view.at(moves, time), path, "warehouse_code", ["product_id"])
+
+
+def advance_view(spark: SparkSession, path: str, view: MovesView, moves: DataFrame, time: str) -> dict:
+    """Move the stored view on to ``time``, changing only groups whose values move.
+
+    Table and time are written as one, so that no move is ever added twice: a run that was cut short
+    is finished first, and one for a time that was reached before changes nothing.
+    """
+    stored = open_table(spark, path)
+    old = spark.read.parquet(_as_of_path(path)).first()["time"]
+    if datetime.fromisoformat(old) >= datetime.fromisoformat(time):
+        return {"rewritten": [], "emptied": []}
+    result = view.advance(stored, moves, old, time).withColumn("_old_warehouse_code", F.col("warehouse_code"))
+    result = result.drop(*[f"_old_{c}" for c in view.rollup.values])
+    return write_few(spark, path, result, ROLLUP_SPEC, "warehouse_code", [_as_of(spark, path, time)])

@@ -140,3 +140,18 @@ SELECT CASE WHEN a.units IS NULL THEN b.warehouse_code ELSE a.warehouse_code END
 FROM before b FULL JOIN after a ON a.warehouse_code IS NOT DISTINCT FROM b.warehouse_code AND a.category IS NOT DISTINCT FROM b.category
 WHERE a.units IS DISTINCT FROM b.units OR a.stock_value IS DISTINCT FROM b.stock_value
 """
+
+STOCK_ROLLING_WEEK_REFRESH_SQL = """
+WITH m AS (SELECT DISTINCT * FROM stock_moves),
+v AS (
+  SELECT t, warehouse_code, product_id, CAST(sum(greatest(qty, 0)) AS BIGINT) AS units_in, CAST(sum(greatest(-qty, 0)) AS BIGINT) AS units_out,
+         CAST(max(abs(qty)) AS BIGINT) AS largest_move, max(moved_at) AS last_moved_at
+  FROM m, (VALUES (TIMESTAMP '2026-11-25 00:00:00'), (TIMESTAMP '2026-11-26 00:00:00')) AS times(t)
+  WHERE moved_at >= t - INTERVAL 7 DAYS AND moved_at < t AND loaded_at < t GROUP BY ALL),
+o AS (SELECT * FROM v WHERE t = TIMESTAMP '2026-11-25 00:00:00'), n AS (SELECT * FROM v WHERE t = TIMESTAMP '2026-11-26 00:00:00')
+SELECT CASE WHEN n.t IS NULL THEN o.warehouse_code ELSE n.warehouse_code END, coalesce(n.product_id, o.product_id),
+       CASE WHEN o.t IS NULL THEN 'insert' WHEN n.t IS NULL THEN 'delete' ELSE 'update' END,
+       coalesce(n.units_in, o.units_in), coalesce(n.units_out, o.units_out), coalesce(n.largest_move, o.largest_move), coalesce(n.last_moved_at, o.last_moved_at)
+FROM o FULL JOIN n ON o.warehouse_code IS NOT DISTINCT FROM n.warehouse_code AND o.product_id = n.product_id
+WHERE o.t IS NULL OR n.t IS NULL OR (o.units_in, o.units_out, o.largest_move, o.last_moved_at) IS DISTINCT FROM (n.units_in, n.units_out, n.largest_move, n.last_moved_at)
+"""

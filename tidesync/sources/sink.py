@@ -112,21 +112,41 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, _schema_path(path))
 
 
-def write_table(df: DataFrame, path: str, partition_by: str) -> None:
-    """Write the first version of a table; it may be empty."""
-    _save(df.withColumn(PART, part_value(col(partition_by))).hint("rebalance", PART), path, PART, "static")
+def write_table(df: DataFrame, path: str, partition_by: str, find_by: Sequence[str] = ()) -> None:
+    """Write the first version of a table; it may be empty.
+
+    ``find_by`` names the key columns by which small statements find their rows. Files then
+    hold narrow ranges of the first one and Bloom filters of all, also after later writes.
+    """
+    rows = df.withColumn(PART, part_value(col(partition_by)))
+    _save(_dealt(rows, find_by), path, PART, "static", find_by)
     spark = df.sparkSession
     files, where = _hadoop(spark, _schema_path(path))
-    _write_text(spark, f"{_schema_path(path)}-new", df.schema.json())
+    _write_text(spark, f"{_schema_path(path)}-new", json.dumps({"rows": df.schema.jsonValue(), "find_by": list(find_by)}))
     files.rename(_hadoop(spark, f"{_schema_path(path)}-new")[1], where)
 
 
-def _save(df: DataFrame, path: str, partition_by: str, mode: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(partition_by).parquet(path)
+def _dealt(rows: DataFrame, find_by: Sequence[str]) -> DataFrame:
+    """Rows dealt to tasks as they should lie in files."""
+    if not find_by:
+        return rows.hint("rebalance", PART)
+    order = [F.col(PART), *[col(c) for c in find_by]]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _save(df: DataFrame, path: str, partition_by: str, mode: str, find_by: Sequence[str] = ()) -> None:
+    filters = {f"parquet.bloom.filter.enabled#{c}": "true" for c in find_by}
+    df.write.mode("overwrite").options(partitionOverwriteMode=mode, **filters).partitionBy(partition_by).parquet(path)
+
+
+def _about(spark: SparkSession, path: str) -> tuple[StructType, list[str]]:
+    """The schema of a table, and the columns by which its rows are found."""
+    about = json.loads(_read_text(spark, _schema_path(path)))
+    return StructType.fromJson(about["rows"]), about["find_by"]
 
 
 def _schema(spark: SparkSession, path: str) -> StructType:
-    return StructType.fromJson(json.loads(_read_text(spark, _schema_path(path))))
+    return _about(spark, path)[0]
 
 
 def read_stored(spark: SparkSession, path: str, values: Sequence | None = None) -> DataFrame:
@@ -172,7 +192,7 @@ def _finish(spark: SparkSession, path: str, outputs: list[dict]) -> None:
             continue
         if output["rewritten"]:
             rows = next_state(rows.where(F.col(PART).isin(output["rewritten"])))
-            _save(rows.drop(*[c for c in rows.columns if c.startswith("_old_")]), path, PART, "dynamic")
+            _save(rows.drop(*[c for c in rows.columns if c.startswith("_old_")]), path, PART, "dynamic", _about(spark, path)[1])
         for part in output["emptied"]:
             _empty_partition(spark, path, part)
     _note(spark, path, outputs, True)
@@ -236,7 +256,7 @@ def write_changed(
     touched = result.limit(0)
     if parts:
         touched = result.withColumn(PART, part_value(col(partition_col))).where(F.col(PART).isin(rewritten + emptied))
-        touched = stage(touched.hint("rebalance", PART), path, PART, rewritten=rewritten, emptied=emptied).drop(PART)
+        touched = stage(_dealt(touched, _about(spark, path)[1]), path, PART, rewritten=rewritten, emptied=emptied).drop(PART)
     for output in also:
         stage(output.rows(touched), output.path, output.by)
     if outputs:

@@ -63,6 +63,20 @@ def test_csv_round_trip_keeps_every_value(spark):
     assert sorted(map(tuple, load_feed_csv(spark, path, df.schema).collect())) == sorted(map(tuple, df.collect()))
 
 
+def test_a_large_file_without_line_breaks_is_split_over_tasks(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
+    df = spark.range(20_000).select("id", F.concat(F.lit(" é, "), "id").alias("name"))
+    write_csv(df.coalesce(1), path)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        split, whole = (load_feed_csv(spark, path, df.schema, line_breaks=breaks) for breaks in (False, True))
+        assert split.rdd.getNumPartitions() > 4 and whole.rdd.getNumPartitions() == 1
+        assert split.exceptAll(df).isEmpty() and split.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_odd_partition_values_survive_repeated_runs(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
     schema, spec = "k int, part string, v int", TableSpec(keys=("k",), preserved=())

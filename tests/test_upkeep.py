@@ -120,3 +120,39 @@ def test_an_update_may_move_rows_between_partitions(spark, small_dir):
     change_table(spark, path, "state_abbrev", upper)
     assert rows(read_stored(spark, path)) == rows(people.withColumn("state_abbrev", F.upper("state_abbrev")))
     assert change_table(spark, path, "state_abbrev", upper) == UNCHANGED
+
+
+def test_jobs_write_what_their_queries_report(spark, small_dir):
+    """Each job changes as many rows of its stored table as its query lists, and none on a second run."""
+    read = {name: read_table(spark, small_dir, name) for name in ("product_catalog", "catalog_feed", "notes", "stock_rollup", "stock_moves", "warehouses", "customer_accounts")}
+    feed, moves, sites = read["catalog_feed"], read["stock_moves"], read["warehouses"]
+    jobs = [
+        ("product_catalog", "category", catalog.catalog_update_from, lambda path: catalog.update_names_and_prices(spark, path, feed)),
+        ("product_catalog", "category", catalog.supplier_scoped_sync, lambda path: catalog.sync_covered_suppliers(spark, path, feed)),
+        ("product_catalog", "category", catalog.price_band_recompute, lambda path: catalog.restate_price_bands(spark, path)),
+        ("notes", "column_id", notes.note_delete_blank, lambda path: notes.delete_blank_notes(spark, path, "column_id")),
+        ("notes", "column_id", notes.note_trim_text, lambda path: notes.trim_notes(spark, path, "column_id")),
+        ("stock_rollup", "warehouse_code", stock.stock_rollup_incremental, lambda path: stock.refresh_touched_groups(spark, path, moves)),
+        ("stock_rollup", "warehouse_code", stock.warehouse_merge, lambda path: stock.fold_closed_warehouses(spark, path, sites)),
+        ("customer_accounts", "state_abbrev", accounts.account_state_upper_trim, lambda path: accounts.normalise_states(spark, path)),
+    ]
+    for table, part, query, job in jobs:
+        path = stored_copy(spark, read[table], part)
+        reported = {tuple(r) for r in query(spark, small_dir).select(*read[table].columns[: 2 if table == "stock_rollup" else 1]).collect()}
+        assert reported and job(path) != UNCHANGED, query
+        before, after = ({tuple(map(str, r)) for r in df.collect()} for df in (read[table], read_stored(spark, path)))
+        keys = 2 if table == "stock_rollup" else 1
+        assert {r[:keys] for r in before ^ after} == {tuple(map(str, r)) for r in reported}, query
+        assert job(path) == UNCHANGED, query
+
+
+def test_a_statement_is_applied_to_the_note_table_once(spark, small_dir):
+    stored, images = notes.load(spark, small_dir)
+    _, statement = notes.first_merge_statement(images)
+    path = stored_copy(spark, stored, "column_id")
+    reached = notes.apply_statement(stored, statement)
+    want = stored.join(reached, notes.KEY, "left_anti").union(reached.where("action != 'delete'").select(stored.columns))
+    assert notes.apply_to_table(spark, path, statement, "column_id") != UNCHANGED
+    assert rows(read_stored(spark, path)) == rows(want)
+    assert notes.apply_to_table(spark, path, statement, "column_id") == UNCHANGED
+    assert rows(read_stored(spark, path)) == rows(want)

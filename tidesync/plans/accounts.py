@@ -10,6 +10,7 @@ from tidesync.functions.names import col
 from tidesync.operators.changes import change_summary, update_set
 from tidesync.operators.classify import ACTION, NOOP, UPDATE
 from tidesync.operators.columns import check_constraints
+from tidesync.sources.sink import change_table
 from tidesync.sources.tables import read_table
 from tidesync.spec import TableSpec
 
@@ -46,6 +47,15 @@ def account_state_upper_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     return _changed(_state_update(accounts, F.upper(F.trim(F.col("state_abbrev")))))
 
 
+def normalise_states(spark: SparkSession, path: str) -> dict:
+    """Trim and upper-case the state codes of the account table at ``path``, partitioned by state."""
+
+    def change(stored: DataFrame) -> DataFrame:
+        return _state_update(stored, F.upper(F.trim(F.col("state_abbrev")))).withColumnRenamed("_old_state", "_old_state_abbrev")
+
+    return change_table(spark, path, "state_abbrev", change)
+
+
 def uppercase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows rewritten and rows skipped as no-ops by the upper-casing job."""
     accounts = read_table(spark, data_dir, ACCOUNTS)

@@ -22,11 +22,11 @@ from tidesync.functions.compare import COLLATED, NULL_SAFE, STRICT, column_diffe
 from tidesync.functions.fingerprint import row_fingerprint
 from tidesync.functions.names import col
 from tidesync.functions.rules import price_band
-from tidesync.operators.changes import change_feed, change_summary, merge, sync_snapshot, update_from
+from tidesync.operators.changes import change_feed, change_summary, merge, sync_snapshot, update_from, update_set
 from tidesync.operators import diff
 from tidesync.operators.classify import ACTION, DELETE, INSERT, NOOP, OLD, UPDATE, classify, new, old
 from tidesync.sources.feed import accepted_rows, file_by_snapshot, quarantine
-from tidesync.sources.sink import Output, open_table, write_changed
+from tidesync.sources.sink import Output, change_table, open_table, write_changed
 from tidesync.sources.tables import read_table
 from tidesync.spec import TableSpec
 
@@ -37,6 +37,9 @@ KEY = "product_id"
 COMPARED = ["supplier_code", "sku", "name", "description", "category", "unit_price", "size", "color"]
 CATALOG_COLUMNS = [KEY, *COMPARED, "price_band", "created", "modified"]
 
+# What the hand-written update copies.
+HAND_UPDATED = ["name", "unit_price"]
+
 CATALOG_SPEC = TableSpec(
     keys=(KEY,),
     computed={"price_band": lambda: price_band(F.col("unit_price"))},
@@ -119,21 +122,32 @@ def change_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_summary(sync_result(catalog, snapshot_lines(feed)))
 
 
-def supplier_scoped_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync that deletes only products of suppliers the snapshot covers, so a
-    partial file cannot wipe out other suppliers."""
-    catalog, feed = load(spark, data_dir)
-    source = snapshot_source(snapshot_lines(feed))
+def scoped_result(catalog: DataFrame, lines: DataFrame, old_values: Sequence[str] = ()) -> DataFrame:
+    """The catalog synced with a snapshot that need not cover all suppliers: products of others stay."""
+    source = snapshot_source(lines)
     covered = (
         source.where(~F.col("_conflict") & F.col("supplier_code").isNotNull())
         .select(F.col("supplier_code").alias("_covered"))
         .distinct()
     )
-    result = sync_snapshot(catalog, source, CATALOG_SPEC, conflict_col="_conflict")
+    result = sync_snapshot(catalog, source, CATALOG_SPEC, conflict_col="_conflict", old_values=old_values)
     # Spark broadcasts the supplier list if it is small, and splits a large supplier otherwise.
     scoped = result.join(covered, result["supplier_code"] == covered["_covered"], "left")
     act = F.when((F.col(ACTION) == DELETE) & F.col("_covered").isNull(), F.lit(None)).otherwise(F.col(ACTION))
-    return _feed_output(change_feed(scoped.withColumn(ACTION, act).drop("_covered")))
+    return scoped.withColumn(ACTION, act).drop("_covered")
+
+
+def supplier_scoped_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync that deletes only products of suppliers the snapshot covers, so a
+    partial file cannot wipe out other suppliers."""
+    catalog, feed = load(spark, data_dir)
+    return _feed_output(change_feed(scoped_result(catalog, snapshot_lines(feed))))
+
+
+def sync_covered_suppliers(spark: SparkSession, path: str, feed: DataFrame, partition_col: str = "category") -> dict:
+    """Bring the stored catalog in line with the newest file, for the suppliers that it covers."""
+    lines = snapshot_lines(feed)
+    return change_table(spark, path, partition_col, lambda stored: scoped_result(stored, lines, (partition_col,)))
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,9 +184,7 @@ def catalog_update_from(spark: SparkSession, data_dir: str) -> DataFrame:
     new values of every row it rewrites."""
     catalog, feed = load(spark, data_dir)
     source = snapshot_source(snapshot_lines(feed), keep_conflicts=False)
-    spec = TableSpec(keys=(KEY,))
-    chosen = ["name", "unit_price"]
-    result = update_from(catalog.withColumns({f"_old_{c}": col(c) for c in chosen}), source, spec, chosen)
+    result = update_from(catalog.withColumns({f"_old_{c}": col(c) for c in HAND_UPDATED}), source, TableSpec(keys=(KEY,)), HAND_UPDATED)
     return result.where(F.col(ACTION) == UPDATE).select(
         col(KEY),
         F.col("_old_name").alias("old_name"),
@@ -182,6 +194,12 @@ def catalog_update_from(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def update_names_and_prices(spark: SparkSession, path: str, feed: DataFrame, partition_col: str = "category") -> dict:
+    """The hand-written update on the stored catalog."""
+    source = snapshot_source(snapshot_lines(feed), keep_conflicts=False)
+    return change_table(spark, path, partition_col, lambda stored: update_from(stored, source, TableSpec(keys=(KEY,)), HAND_UPDATED))
+
+
 def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored products paired with their accepted newest-snapshot row."""
     catalog, feed = load(spark, data_dir)
@@ -340,6 +358,12 @@ def price_band_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restate_price_bands(spark: SparkSession, path: str, partition_col: str = "category") -> dict:
+    """Correct every stored price band that does not follow the price rule."""
+    bands = {"price_band": price_band(F.col("unit_price"))}
+    return change_table(spark, path, partition_col, lambda stored: update_set(stored, bands, TableSpec(keys=(KEY,))))
+
+
 def catalog_csv_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Export the catalog as CSV in the supplier's format and read it back with
     the declared types; the result equals the stored catalog exactly."""

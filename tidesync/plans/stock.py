@@ -76,16 +76,24 @@ def touched_groups(moves: DataFrame, since: str) -> DataFrame:
     return moves.where(F.col("loaded_at") >= ntz(since)).select(*[col(c) for c in GROUP]).distinct()
 
 
-def stock_rollup_incremental(spark: SparkSession, data_dir: str, since: str = LAST_REFRESH) -> DataFrame:
-    """Refresh only the groups touched by moves loaded since the last refresh,
-    recomputing each from all of its moves; unchanged groups are absent."""
-    moves = read_table(spark, data_dir, MOVES)
-    stored = read_table(spark, data_dir, ROLLUP)
+def touched_result(stored: DataFrame, moves: DataFrame, since: str) -> DataFrame:
+    """Groups with moves loaded since then, recomputed from all of their moves."""
     touched = touched_groups(moves, since)
     base = key_join(moves, touched, GROUP, "left_semi", null_safe=True)
     stored_touched = key_join(stored, touched, GROUP, "left_semi", null_safe=True)
-    result = refresh_rollup(stored_touched, distinct_moves(base), GROUP, rollup_aggs(), deletes=False)
-    return _output(result)
+    return refresh_rollup(stored_touched, distinct_moves(base), GROUP, rollup_aggs(), deletes=False)
+
+
+def stock_rollup_incremental(spark: SparkSession, data_dir: str, since: str = LAST_REFRESH) -> DataFrame:
+    """Refresh only the groups touched by moves loaded since the last refresh,
+    recomputing each from all of its moves; unchanged groups are absent."""
+    return _output(touched_result(read_table(spark, data_dir, ROLLUP), read_table(spark, data_dir, MOVES), since))
+
+
+def refresh_touched_groups(spark: SparkSession, path: str, moves: DataFrame, since: str = LAST_REFRESH) -> dict:
+    """Refresh those groups in the rollup table at ``path``, partitioned by warehouse."""
+    result = touched_result(open_table(spark, path), moves, since).withColumn("_old_warehouse_code", F.col("warehouse_code"))
+    return write_few(spark, path, result, ROLLUP_SPEC, "warehouse_code")
 
 
 def stock_late_moves(spark: SparkSession, data_dir: str, refresh: str = LAST_REFRESH) -> DataFrame:
@@ -138,13 +146,10 @@ def resolve_successors(warehouses: DataFrame) -> DataFrame:
     return step.select("warehouse_code", F.col("next").alias("final_code"))
 
 
-def warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold rollup rows of closed warehouses into their successor sites and report
-    the groups that change."""
-    stored = read_table(spark, data_dir, ROLLUP)
-    sites = resolve_successors(read_table(spark, data_dir, WAREHOUSES))
+def merged_result(stored: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """The rollup with the rows of closed warehouses folded into their successor sites."""
     # The site table does not grow with the data; Spark broadcasts it by its size.
-    moved = stored.join(sites, "warehouse_code", "left").withColumn(
+    moved = stored.join(resolve_successors(warehouses), "warehouse_code", "left").withColumn(
         "warehouse_code", F.coalesce(F.col("final_code"), F.col("warehouse_code"))
     )
     merged = moved.groupBy(*[col(c) for c in GROUP]).agg(
@@ -152,7 +157,18 @@ def warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("move_count").cast("bigint").alias("move_count"),
         F.max("last_moved_at").alias("last_moved_at"),
     )
-    return _output(merge(stored, merged, ROLLUP_SPEC, delete=True))
+    return merge(stored, merged, ROLLUP_SPEC, delete=True)
+
+
+def warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold rollup rows of closed warehouses into their successor sites and report
+    the groups that change."""
+    return _output(merged_result(read_table(spark, data_dir, ROLLUP), read_table(spark, data_dir, WAREHOUSES)))
+
+
+def fold_closed_warehouses(spark: SparkSession, path: str, warehouses: DataFrame) -> dict:
+    """Do so in the rollup table at ``path``, partitioned by warehouse."""
+    return change_table(spark, path, "warehouse_code", lambda stored: merged_result(stored, warehouses))
 
 
 def rollup_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,17 +26,20 @@ NULL_KEY = "null_key"
 CONFLICT = "conflict"
 
 
-def load_feed_csv(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
+def load_feed_csv(spark: SparkSession, path: str, schema: StructType, *, line_breaks: bool = True, **options) -> DataFrame:
     """Load a supplier CSV file or folder with a declared schema.
 
     Malformed lines fail the read (``FAILFAST``) instead of turning into NULLs.
     The options keep NULL and empty text apart, keep leading and trailing
     blanks, and allow quoted values with line breaks, so a file written by
     :func:`tidesync.sources.csv.write_csv` reads back unchanged.
+
+    A file whose values may hold line breaks has to be read from its start, by one
+    task. Without ``line_breaks`` large files are split over tasks.
     """
     from tidesync.sources.csv import CSV_READ_OPTIONS, marker_texts
 
-    opts = {**CSV_READ_OPTIONS, "mode": "FAILFAST", **options}
+    opts = {**CSV_READ_OPTIONS, "multiLine": str(line_breaks).lower(), "mode": "FAILFAST", **options}
     return marker_texts(spark.read.schema(schema).options(**opts).csv(path))
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -238,3 +239,35 @@ def test_quality_without_labels(spark):
     got = {r["id"]: r["quality"] for r in quality.score_quality(rows, "t", quality.train_quality(rows, "id", "t")).collect()}
     assert np.mean([(got[k] >= 0.5) == (k % 5 > 0) for k, _ in made]) > 0.95 and got[900] >= 0.5
     assert quality.train_quality(rows.limit(0), "id", "t").intercept > 0
+
+
+def test_overlapping_license_detections_are_settled_as_one_by_one():
+    """Every detection compared with every other, on made-up rules whose matches overlap, nest and touch."""
+    rules = [licenses.Rule(p.decode(), p[:1], re.compile(p), 1.0) for p in (b"abc", b"bcd", b"ab", b"abcdab", b"c", b"cda", b"da", b"abc")]
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        text = bytes(rng.choice(list(b"abcd"), 30).tolist()) + b"abcdab"
+        found = [(m.start(), m.end(), r.label) for r in rules for m in r.pattern.finditer(text)]
+        kept = []
+        for start, end, label in found:
+            within = any(s <= start and end <= e and (s, e) != (start, end) for s, e, _ in found)
+            if not within and all(end <= s or e <= start for s, e, _ in kept):
+                kept.append((start, end, label))
+        assert [d[:3] for d in licenses.detect(text, rules)] == kept
+
+
+def test_a_text_of_license_notices_takes_no_time():
+    started = time.perf_counter()
+    text = b"licensed under the mit license . licensed under creative commons attribution 4 0 international " * 50_000
+    assert licenses.scan(text)[1] == 50_000 and time.perf_counter() - started < 60
+
+
+def test_quality_is_learnt_from_texts_without_ids(spark):
+    """More texts than the sample takes, none with an id: good prose scores high, junk low."""
+    rng = np.random.default_rng(6)
+    good = [". ".join(" ".join(rng.choice(["the", "river", "was", "old", "and", "people", "of", "town", "walked", "it"], 12)).capitalize() for _ in range(6)) + "." for _ in range(300)]
+    junk = ["$$ ## 0x9 | | " * 20 + str(k) for k in range(100)]
+    texts = spark.createDataFrame([(None, t) for t in good + junk], "id long, t string")
+    model = quality.train_quality(texts, "id", "t", sample_rows=150)
+    scores = [r["quality"] for r in quality.score_quality(spark.createDataFrame([(good[0],), (junk[0],)], "t string"), "t", model).collect()]
+    assert np.any(model.weights) and max(scores) > min(scores)

@@ -9,6 +9,7 @@ that lies within another's span goes.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -119,10 +120,18 @@ def detect(text: bytes, rules: Sequence[Rule] = RULES) -> list[tuple[int, int, s
             present[rule.keyword] = rule.keyword in text
         if present[rule.keyword]:
             found += [(rank, m.start(), m.end(), rule) for m in rule.pattern.finditer(text)]
+    # By start, longest first: what ends no later than a span before it lies within that one.
+    inner, reach = set(), -1
+    for start, end in sorted({(start, end) for _, start, end, _ in found}, key=lambda span: (span[0], -span[1])):
+        if end <= reach:
+            inner.add((start, end))
+        reach = max(reach, end)
     kept: list[tuple[int, int, str, float]] = []
+    taken: list[tuple[int, int]] = []  # of those kept, sorted; they do not overlap
     for _, start, end, rule in found:  # in order of priority
-        within = any(s <= start and end <= e and (s, e) != (start, end) for _, s, e, _ in found)
-        if not within and all(end <= s or e <= start for s, e, _, _ in kept):
+        at = bisect_left(taken, (end, 0))
+        if (start, end) not in inner and (at == 0 or taken[at - 1][1] <= start):
+            taken.insert(at, (start, end))
             kept.append((start, end, rule.label, rule.certainty))
     return kept
 

@@ -160,7 +160,8 @@ def train_quality(rows: DataFrame, key: str, text: str, *, sample_rows: int = SA
     """Learn from unlabelled texts. Of ``rows``, the driver sees the counts of vote patterns
     and the hashed shapes of ``sample_rows`` texts. An empty table gives a model that calls
     every text good."""
-    texts = rows.select(F.xxhash64(col(key)).alias("k"), col(text).alias("t"))
+    # The sample is drawn by this hash, which has to differ between texts without an id, too.
+    texts = rows.select(F.xxhash64(col(key), col(text)).alias("k"), col(text).alias("t"))
     width = len(HEURISTICS)
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

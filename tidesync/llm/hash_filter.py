@@ -6,6 +6,8 @@ what passes still has to be joined; a very large set only makes that join larger
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,3 +40,41 @@ def build_filter(hashes: DataFrame, value: Column) -> np.ndarray:
 def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     slot = hashes >> np.uint64(64 - BITS)
     return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+#: Size of a :class:`SizedFilter` for each member, and at most (64 MB).
+_BITS_EACH, _MOST_BITS = 12, 29
+_PROBES = 3
+
+
+@dataclass(frozen=True)
+class SizedFilter:
+    """A Bloom filter that grows with its members, so that the share of strangers it lets through
+    stays at about one in 50 up to 45 million members. Its hashes have to be mixed in all 64 bits."""
+
+    bits: np.ndarray
+    members: int
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        found = np.full(len(hashes), self.members > 0)
+        first, step = hashes >> np.uint64(32), hashes & np.uint64(0xFFFFFFFF) | np.uint64(1)
+        for k in range(_PROBES):
+            slot = first + np.uint64(k) * step & np.uint64(8 * len(self.bits) - 1)
+            found &= self.bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1
+        return found
+
+
+def size_filter(hashes: DataFrame, value: str) -> SizedFilter:
+    """A filter that holds every ``value`` (a bigint) of ``hashes``, which is read twice."""
+    members = hashes.count()
+    size = min(_MOST_BITS, max(10, (_BITS_EACH * members).bit_length()))
+    probes = ", ".join(f"shiftrightunsigned({value}, 32) + {k}L * ({value} & 4294967295L | 1L)" for k in range(_PROBES))
+    words = (
+        hashes.select(F.explode(F.expr(f"transform(array({probes}), s -> s & {(1 << size) - 1}L)")).alias("s"))
+        .groupBy(F.shiftright("s", 6).alias("w"))
+        .agg(F.expr("bit_or(shiftleft(1L, cast(s & 63 as int)))").alias("b"))
+        .toArrow()
+    )
+    bits = np.zeros(1 << (size - 6), np.int64)
+    bits[words["w"].to_numpy()] = words["b"].to_numpy()
+    return SizedFilter(bits.view(np.uint8), members)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidesync.functions.names import col
 from tidesync.llm.bwt import merge, transform
-from tidesync.llm.hash_filter import build_filter, build_filters, may_hold
+from tidesync.llm.hash_filter import size_filter
 from tidesync.llm.words import hash_spans, hash_windows, mix, pieces
 from tidesync.operators.columns import reliable_checkpoint
 from tidesync.sources.tables import read_table
@@ -144,7 +144,7 @@ def remove_repeats(rows: DataFrame, key: str, text: str) -> DataFrame:
     copied = outlines.groupBy("whole", "n").agg(F.min("k").alias("first"), F.max("k").alias("last")).where(f"first < last and n >= {LENGTH}")
     copies = outlines.join(copied, ["whole", "n"]).where("k > first")
     # Texts that take part: all but copies. The filter may let a copy through, which changes no result.
-    single = build_filter(outlines.join(copies.select("tag"), "tag", "left_anti"), F.col("tag"))
+    single = size_filter(outlines.join(copies.select("tag"), "tag", "left_anti"), "tag")
     size = outlines.agg(F.sum("n")).first()[0] or 0
     buckets = max(1024, size >> 25)
 
@@ -154,7 +154,7 @@ def remove_repeats(rows: DataFrame, key: str, text: str) -> DataFrame:
             for row, data, offsets in pieces(batch.column(1)):
                 keys = batch.column(0).to_numpy()[row : row + len(offsets) - 1]
                 tag = tags(keys, hash_spans(data, offsets[:-1], offsets[1:]))
-                use = may_hold(single, tag) & (np.diff(offsets) >= LENGTH)
+                use = single.may_hold(tag) & (np.diff(offsets) >= LENGTH)
                 data = data[np.repeat(use, np.diff(offsets))]
                 yield keys[use], tag[use], data, np.concatenate([[0], np.cumsum(np.diff(offsets)[use])]).astype(np.int64)
 
@@ -193,11 +193,11 @@ def remove_repeats(rows: DataFrame, key: str, text: str) -> DataFrame:
         met = np.unique(anchor[1:][differ])
         places = np.searchsorted(anchor, met, "right") - np.searchsorted(anchor, met)
         bucket = found["bucket"].iat[0]
-        # The filter reads leading bits: spread what is known of the anchor over them.
+        # The filter reads all bits: spread what is known of the anchor over them.
         return pd.DataFrame({"h": mix(met.astype(np.uint64) << np.uint64(32) | np.uint64(bucket)).view(np.int64), "often": places >= _OFTEN // _STEP})
 
-    met = source.mapInArrow(gather, "bucket bigint, c0 binary, c1 binary").groupBy("bucket").applyInPandas(shared, "h bigint, often boolean")
-    wanted, often = build_filters(met, F.col("h"), F.lit(True), F.col("often"))
+    met = reliable_checkpoint(source.mapInArrow(gather, "bucket bigint, c0 binary, c1 binary").groupBy("bucket").applyInPandas(shared, "h bigint, often boolean"))
+    wanted, often = size_filter(met, "h"), size_filter(met.where("often"), "h")
 
     def runs(batches: Iterator[pa.RecordBatch], frequent: bool) -> Iterator[tuple[np.ndarray, ...]]:
         """Bytes of some texts, and of their runs with a frequent or another shared anchor: where
@@ -205,7 +205,7 @@ def remove_repeats(rows: DataFrame, key: str, text: str) -> DataFrame:
         for keys, tag, data, offsets in texts(batches):
             owner, start, count, anchor = _anchors(data, offsets)
             known = mix(anchor >> np.uint64(32) << np.uint64(32) | anchor % np.uint64(buckets))
-            use = may_hold(wanted, known) & (may_hold(often, known) == frequent)
+            use = wanted.may_hold(known) & (often.may_hold(known) == frequent)
             owner, start, count, anchor = owner[use], start[use], count[use], anchor[use]
             if len(start):
                 name = hash_spans(data, start, start + count + LENGTH - 1)
@@ -264,10 +264,10 @@ def remove_repeats(rows: DataFrame, key: str, text: str) -> DataFrame:
 
     layout = "bucket bigint, " + ", ".join(f"c{k} binary" for k in range(7))
     found = source.mapInArrow(surroundings, layout).groupBy("bucket").applyInPandas(judge, "tag bigint, start bigint, bits bigint")
-    if often.any():
+    if often.members:
         found = found.union(frequent_repeats())
     repeats = reliable_checkpoint(found.groupBy("tag").agg(F.collect_list(F.struct("start", "bits")).alias("repeats")))
-    touched = build_filter(repeats.select("tag").union(copies.select("tag")), F.col("tag"))
+    touched = size_filter(repeats.select("tag").union(copies.select("tag")), "tag")
 
     def finish(cut: bool) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,7 +275,7 @@ def remove_repeats(rows: DataFrame, key: str, text: str) -> DataFrame:
                 for row, data, offsets in pieces(batch.column(1)):
                     keys = batch.column(0).to_numpy()[row : row + len(offsets) - 1]
                     tag = tags(keys, hash_spans(data, offsets[:-1], offsets[1:]))
-                    use = np.flatnonzero((may_hold(touched, tag) & may_hold(single, tag)) if cut else ~may_hold(touched, tag))
+                    use = np.flatnonzero((touched.may_hold(tag) & single.may_hold(tag)) if cut else ~touched.may_hold(tag))
                     own = [data[offsets[k] : offsets[k + 1]].tobytes() for k in use]
                     if cut:
                         yield pa.RecordBatch.from_arrays([pa.array(keys[use]), pa.array(tag[use].view(np.int64)), pa.array(own, pa.binary())], ["k", "tag", "t"])

@@ -1,14 +1,16 @@
 """Turn a raw corpus into shuffled, sharded training data.
 
 Each stage takes the documents that the one before kept. Stages are written as Parquet in the
-shared checkpoint folder, so a lost executor never costs more than the stage at hand.
+shared checkpoint folder, so a lost executor never costs more than the stage at hand. Columns that
+no stage reads come out as they went in, whatever their names; only ``shard`` and ``slot`` are replaced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidesync.functions.names import col
 from tidesync.llm.decontaminate import find_contamination
 from tidesync.llm.mixing import mix_sources, word_count
 from tidesync.llm.near_duplicates import near_duplicates
@@ -21,10 +23,19 @@ from tidesync.sources.tables import read_table
 SHARDS = 24
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with the columns ``used`` and all others within ``_others``, where the columns that an
+    operator adds cannot meet them; and the expressions that restore the columns of ``docs``."""
+    others = F.struct(F.lit(True).alias("_row"), *[col(c) for c in docs.columns if c not in used]).alias("_others")
+    restored = [col(c) if c in used else F.col("_others").getField(c).alias(c) for c in docs.columns]
+    return docs.select(*[col(c) for c in used], others), restored
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely good than bad."""
-    scored = score_quality(docs, "text", train_quality(docs, "doc_id", "text"))
-    return scored.where(F.col("quality") >= 0.5).select(docs.columns)
+    rows, restored = set_aside(docs, "text")
+    scored = score_quality(rows, "text", train_quality(docs, "doc_id", "text"))
+    return scored.where(F.col("quality") >= 0.5).select(*restored)
 
 
 def number_rows(docs: DataFrame) -> DataFrame:
@@ -39,22 +50,23 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     rows = number_rows(docs)
     groups = near_duplicates(rows, "_row", "text").join(rows.select("_row", "doc_id"), "_row")
     kept = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")).alias("first"))
-    return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*[col(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no passage with a benchmark item, each row judged by its own text."""
     rows = number_rows(docs)
     found = find_contamination(rows, "_row", "text", read_table(spark, sf_dir, "benchmark"), "item_id", "text")
-    return rows.join(found.where("n_hit > 0").select("_row"), "_row", "left_anti").select(docs.columns)
+    return rows.join(found.where("n_hit > 0").select("_row"), "_row", "left_anti").select(*[col(c) for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them; the last one of a source comes whole.
 
     A document without words adds nothing to a mix and leaves it. ``_copy`` numbers the copies of each row."""
-    mixed = mix_sources(docs.withColumn("_words", word_count("text")), "source", F.col("_words"), "doc_id")
-    return mixed.select(*docs.columns, F.posexplode("copies").alias("_copy", "_shard")).drop("_shard")
+    rows, restored = set_aside(docs, "doc_id", "text", "source")
+    mixed = mix_sources(rows.withColumn("_words", word_count("text")), "source", F.col("_words"), "doc_id")
+    return mixed.select(*restored, F.posexplode("copies").alias("_copy", "_shard")).drop("_shard")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,8 +6,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import numpy as np
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tidesync.llm import shards
+from tidesync.llm.hash_filter import size_filter
 
 SCHEMA = "doc_id bigint, text string, source string"
 
@@ -45,3 +49,24 @@ def test_copies_are_spread_over_shards(spark, monkeypatch):
         places[r["text"]].append(r["shard"])
     together = [len(set(p)) == 1 for p in places.values() if len(p) == 2]
     assert len(together) > 200 and sum(together) < 0.12 * len(together)
+
+
+def test_columns_that_operators_also_add_keep_their_values(spark, tmp_path):
+    spark.createDataFrame([("i", words("q", 12))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(k, " ".join(f"the town of n{k}x{j} is old." for j in range(20)), "ab"[k % 2]) for k in range(40)]
+    extra = {"quality": F.concat(F.lit("q"), "doc_id"), "size": -F.col("doc_id"), "taken": F.lit("t"), "copies": F.lit("c"), "a.b": F.lit(1)}
+    docs = spark.createDataFrame(rows, SCHEMA).withColumns(extra)
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        before, docs = docs, stage(spark, docs, str(tmp_path))
+        assert [c for c in docs.columns if c != "_copy"] == before.columns
+    got = docs.collect()
+    assert got and all((r["quality"], r["size"], r["taken"], r["copies"], r["a.b"]) == (f"q{r['doc_id']}", -r["doc_id"], "t", "c", 1) for r in got)
+
+
+def test_a_filter_keeps_its_members_and_few_others(spark):
+    hashes = np.random.default_rng(3).integers(-(2**63), 2**63 - 1, 60_000)
+    members, others = hashes[:20_000], hashes[20_000:]
+    found = size_filter(spark.createDataFrame([(int(h),) for h in members], "h bigint"), "h")
+    assert found.may_hold(members.view(np.uint64)).all()
+    assert found.may_hold(others.view(np.uint64)).mean() < 0.03
+    assert not size_filter(spark.range(0), "id").may_hold(others.view(np.uint64)).any()

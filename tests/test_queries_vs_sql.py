@@ -53,6 +53,7 @@ CASES = [
     (stock.stock_daily_balance_restate, stock_sql.STOCK_DAILY_BALANCE_RESTATE_SQL),
     (stock.stock_rolling_week_refresh, stock_sql.STOCK_ROLLING_WEEK_REFRESH_SQL),
     (stock.stock_value_view_refresh, stock_sql.STOCK_VALUE_VIEW_REFRESH_SQL),
+    (stock.stock_corrections_merge, stock_sql.STOCK_CORRECTIONS_MERGE_SQL),
     (database.database_sync, database_sql.DATABASE_SYNC_SQL),
     (catalog.fingerprint_diff, catalog_sql.FINGERPRINT_DIFF_SQL),
     (notes.note_delete_blank, notes_sql.NOTE_DELETE_BLANK_SQL),

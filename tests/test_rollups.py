@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows
-from tidesync.operators.changes import next_state
+from tidesync.operators.changes import next_state, update_set
 from tidesync.plans import stock
-from tidesync.sources.sink import read_stored, scratch_path
+from tidesync.sources.sink import change_table, read_stored, scratch_path
 from tidesync.sources.tables import read_table
 
 TIMES = ["2026-11-20 00:00:00", "2026-11-21 00:00:00", "2026-11-23 12:00:00", "2026-12-09 00:00:00"]
@@ -70,3 +70,28 @@ def test_a_rollup_moves_on_without_its_old_moves(spark, small_dir):
     kept = stored.join(changed, [stored[c].eqNullSafe(changed[c]) for c in stock.GROUP], "left_anti")
     columns = stored.columns
     assert rows(next_state(changed).select(columns).union(kept.select(columns))) == rows(view.at(moves, new).select(columns))
+
+
+def test_hand_corrections_outlive_refreshes(spark, moves):
+    """Someone corrects two groups by hand, one of them again later; moves keep coming in."""
+    path, view, group = scratch_path(spark, "corrected"), stock.totals_view(), stock.GROUP
+    stock.start_view(spark, path, view, moves, TIMES[0])
+
+    def correct(where, by):
+        change_table(spark, path, "warehouse_code", lambda t: update_set(t, {"on_hand": F.col("on_hand") + by}, stock.ROLLUP_SPEC, F.expr(where)))
+
+    wanted = {("A", 1): 100, (None, 2): -7}
+    correct("warehouse_code = 'A' AND product_id = 1", 100)
+    correct("warehouse_code IS NULL AND product_id = 2", -7)
+    for time in TIMES[1:]:
+        stock.refresh_corrected(spark, path, moves, time)
+        plain = {(r["warehouse_code"], r["product_id"]): r for r in view.at(moves, time).collect()}
+        got = {(r["warehouse_code"], r["product_id"]): r for r in read_stored(spark, path).collect()}
+        assert {k: (r["on_hand"] - wanted.get(k, 0), r["move_count"], r["last_moved_at"]) for k, r in got.items()} == {
+            k: (r["on_hand"], r["move_count"], r["last_moved_at"]) for k, r in plain.items()
+        }
+        kept = spark.read.parquet(stock.corrections_path(path)).where(F.col("refreshed") == F.lit(time).cast("timestamp"))
+        assert {(r["warehouse_code"], r["product_id"]): r["correction"] for r in kept.select(*group, "correction").collect()} == wanted
+        assert stock.refresh_corrected(spark, path, moves, time) == {"rewritten": [], "emptied": []}
+        correct("warehouse_code = 'A' AND product_id = 1", 5)
+        wanted[("A", 1)] += 5

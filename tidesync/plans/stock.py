@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from tidesync.functions.compare import any_true
 from tidesync.functions.names import col
 from tidesync.operators.changes import change_feed, delete_rows, merge, next_state, refresh_rollup
-from tidesync.operators.classify import ACTION, key_join
+from tidesync.operators.classify import ACTION, DELETE, INSERT, STORED_FLAG, UPDATE, key_join
+from tidesync.operators.columns import reliable_checkpoint
 from tidesync.operators.rollup import Rollup
 from tidesync.plans.catalog import snapshot_lines, snapshot_source
 from tidesync.sources.feed import ntz
-from tidesync.sources.sink import Output, change_table, open_table, write_table
+from tidesync.sources.sink import Output, change_table, open_table, write_changed, write_table
 from tidesync.sources.statements import write_few
 from tidesync.sources.tables import read_table
 from tidesync.spec import TableSpec
@@ -335,3 +336,52 @@ def advance_view(spark: SparkSession, path: str, view: MovesView, moves: DataFra
     result = view.advance(stored, moves, old, time).withColumn("_old_warehouse_code", F.col("warehouse_code"))
     result = result.drop(*[f"_old_{c}" for c in view.rollup.values])
     return write_few(spark, path, result, ROLLUP_SPEC, "warehouse_code", [_as_of(spark, path, time)])
+
+
+def corrected_rollup(stored: DataFrame, moves: DataFrame, since: str) -> DataFrame:
+    """The rollup over all ``moves`` with the hand corrections that ``stored`` got on top of its last refresh.
+
+    A ``correction`` is what the stored amount differs by from the moves loaded before ``since``, the time of
+    that refresh. A group that is not stored, or had no moves then, has none. Groups without any moves are deleted
+    and keep their stored values; unchanged ones have the action ``keep``.
+    """
+    groups, known = [col(c) for c in GROUP], F.col("loaded_at") < ntz(since)
+    fresh = distinct_moves(moves).groupBy(*groups).agg(*rollup_aggs(), F.sum(F.when(known, F.col("qty"))).cast("bigint").alias("_known"))
+    before = stored.select(*groups, *[col(c).alias(f"_old_{c}") for c in VALUES], F.lit(True).alias(STORED_FLAG))
+    both = key_join(before, fresh, GROUP, "full_outer", null_safe=True)
+    both = both.withColumn("correction", F.coalesce(F.col("_old_on_hand") - F.col("_known"), F.lit(0)).cast("bigint"))
+    both = both.withColumns({"on_hand": F.col("on_hand") + F.col("correction"), STORED_FLAG: F.col(STORED_FLAG).isNotNull()})
+    differs = any_true([~col(c).eqNullSafe(col(f"_old_{c}")) for c in VALUES])
+    action = F.when(~F.col(STORED_FLAG), INSERT).when(F.col("move_count").isNull(), DELETE).when(differs, UPDATE).otherwise("keep")
+    return both.withColumn(ACTION, action).select(
+        *groups, ACTION, STORED_FLAG, *[F.when(F.col(ACTION) == DELETE, col(f"_old_{c}")).otherwise(col(c)).alias(c) for c in VALUES], "correction"
+    )
+
+
+def stock_corrections_merge(spark: SparkSession, data_dir: str, since: str = LAST_REFRESH) -> DataFrame:
+    """Groups that a refresh changes when it keeps hand corrections, and all groups that have one."""
+    result = corrected_rollup(read_table(spark, data_dir, ROLLUP), read_table(spark, data_dir, MOVES), since)
+    return result.where((F.col(ACTION) != "keep") | (F.col("correction") != 0)).select(
+        *[col(c) for c in GROUP], ACTION, "on_hand", "correction", "move_count", "last_moved_at"
+    )
+
+
+def corrections_path(path: str) -> str:
+    """Where the corrections of the rollup at ``path`` are kept: group, ``correction`` and the refresh that found it."""
+    return f"{path.rstrip('/')}_corrections"
+
+
+def refresh_corrected(spark: SparkSession, path: str, moves: DataFrame, time: str) -> dict:
+    """Bring the rollup at ``path`` up to the moves loaded before ``time`` without losing hand corrections.
+
+    The table (of :func:`start_view` with :func:`totals_view`), the time it stands at and the corrections in force are
+    written as one run. A refresh for a time that was reached before changes nothing.
+    """
+    stored = open_table(spark, path)
+    since = spark.read.parquet(_as_of_path(path)).first()["time"]
+    if datetime.fromisoformat(since) >= datetime.fromisoformat(time):
+        return {"rewritten": [], "emptied": []}
+    result = reliable_checkpoint(corrected_rollup(stored, moves.where(F.col("loaded_at") < ntz(time)), since))
+    found = result.where("correction <> 0").select(*[col(c) for c in GROUP], "correction", F.lit(time).alias("refreshed"))
+    also = [Output(corrections_path(path), "refreshed", lambda _: found), _as_of(spark, path, time)]
+    return write_changed(spark, path, result.select(*stored.columns, ACTION, STORED_FLAG), "warehouse_code", also=also)

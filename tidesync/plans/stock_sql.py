@@ -155,3 +155,21 @@ SELECT CASE WHEN n.t IS NULL THEN o.warehouse_code ELSE n.warehouse_code END, co
 FROM o FULL JOIN n ON o.warehouse_code IS NOT DISTINCT FROM n.warehouse_code AND o.product_id = n.product_id
 WHERE o.t IS NULL OR n.t IS NULL OR (o.units_in, o.units_out, o.largest_move, o.last_moved_at) IS DISTINCT FROM (n.units_in, n.units_out, n.largest_move, n.last_moved_at)
 """
+
+STOCK_CORRECTIONS_MERGE_SQL = """
+WITH n AS (
+  SELECT warehouse_code, product_id, CAST(sum(qty) AS BIGINT) AS on_hand, count(*) AS move_count, max(moved_at) AS last_moved_at,
+         CAST(sum(qty) FILTER (WHERE loaded_at < TIMESTAMP '2026-11-25 00:00:00') AS BIGINT) AS known
+  FROM (SELECT DISTINCT * FROM stock_moves) GROUP BY ALL),
+b AS (
+  SELECT CASE WHEN n.move_count IS NULL THEN r.warehouse_code ELSE n.warehouse_code END AS warehouse_code, coalesce(n.product_id, r.product_id) AS product_id,
+         r.move_count IS NULL AS added, n.move_count IS NULL AS gone, coalesce(r.on_hand - n.known, 0) AS correction,
+         n.on_hand + coalesce(r.on_hand - n.known, 0) AS on_hand, n.move_count, n.last_moved_at,
+         r.on_hand AS old_on_hand, r.move_count AS old_count, r.last_moved_at AS old_last
+  FROM stock_rollup r FULL JOIN n ON r.warehouse_code IS NOT DISTINCT FROM n.warehouse_code AND r.product_id = n.product_id),
+a AS (
+  SELECT *, CASE WHEN added THEN 'insert' WHEN gone THEN 'delete'
+                 WHEN on_hand <> old_on_hand OR move_count <> old_count OR last_moved_at <> old_last THEN 'update' ELSE 'keep' END AS action FROM b)
+SELECT warehouse_code, product_id, action, coalesce(on_hand, old_on_hand), correction, coalesce(move_count, old_count), coalesce(last_moved_at, old_last)
+FROM a WHERE action <> 'keep' OR correction <> 0
+"""

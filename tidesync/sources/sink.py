@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,37 +113,86 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, _schema_path(path))
 
 
-def write_table(df: DataFrame, path: str, partition_by: str, find_by: Sequence[str] = ()) -> None:
-    """Write the first version of a table; it may be empty.
-
-    ``find_by`` names the key columns by which small statements find their rows. Files then
-    hold narrow ranges of the first one and Bloom filters of all, also after later writes.
+@dataclass(frozen=True)
+class Layout:
+    """How the rows of a table lie in the files of its partitions, also after later writes.
+
+    ``find_by`` names the key columns by which small statements find their rows: files hold narrow
+    ranges of the first one and Bloom filters of all. ``join_by`` names the key by which large sources
+    are joined: each of the ``buckets`` holds all rows with some of its values, so that a join on it
+    moves only the other side. A bucket is read by one task and should stay within some GB. With fewer
+    buckets than ``spark.sql.shuffle.partitions`` Spark may still choose to move the table.
     """
-    rows = df.withColumn(PART, part_value(col(partition_by)))
-    _save(_dealt(rows, find_by), path, PART, "static", find_by)
+
+    find_by: Sequence[str] = ()
+    join_by: Sequence[str] = ()
+    buckets: int = 0
+
+    def __post_init__(self) -> None:
+        if self.find_by and self.join_by:
+            raise ValueError("a table is laid out either by find_by or by join_by")
+
+
+def write_table(df: DataFrame, path: str, partition_by: str, find_by: Sequence[str] = (), join_by: Sequence[str] = (), buckets: int | None = None) -> None:
+    """Write the first version of a table; it may be empty. For the last three see :class:`Layout`; there
+    are as many buckets as shuffle partitions if their number is not given."""
     spark = df.sparkSession
+    layout = Layout(list(find_by), list(join_by), buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = df.withColumn(PART, part_value(col(partition_by)))
+    _save(_dealt(rows, layout), path, PART, "static", layout)
     files, where = _hadoop(spark, _schema_path(path))
-    _write_text(spark, f"{_schema_path(path)}-new", json.dumps({"rows": df.schema.jsonValue(), "find_by": list(find_by)}))
+    _write_text(spark, f"{_schema_path(path)}-new", json.dumps({"rows": df.schema.jsonValue(), **asdict(layout)}))
     files.rename(_hadoop(spark, f"{_schema_path(path)}-new")[1], where)
 
 
-def _dealt(rows: DataFrame, find_by: Sequence[str]) -> DataFrame:
-    """Rows dealt to tasks as they should lie in files."""
-    if not find_by:
+def _dealt(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Rows dealt to tasks as they should lie in files. Buckets are dealt when they are saved."""
+    if layout.join_by:
+        return rows
+    if not layout.find_by:
         return rows.hint("rebalance", PART)
-    order = [F.col(PART), *[col(c) for c in find_by]]
+    order = [F.col(PART), *[col(c) for c in layout.find_by]]
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def _save(df: DataFrame, path: str, partition_by: str, mode: str, find_by: Sequence[str] = ()) -> None:
-    filters = {f"parquet.bloom.filter.enabled#{c}": "true" for c in find_by}
+def _save(df: DataFrame, path: str, partition_by: str, mode: str, layout: Layout = Layout()) -> None:
+    if layout.join_by:
+        columns = [c for c in df.columns if c != PART]
+        with _registered(df.sparkSession, path, df.select(*[col(c) for c in columns]).schema, layout, mode) as table:
+            dealt = df.repartition(layout.buckets, *[col(c) for c in layout.join_by])
+            dealt.select(*[col(c) for c in columns], PART).write.mode("overwrite").insertInto(table)
+        return
+    filters = {f"parquet.bloom.filter.enabled#{c}": "true" for c in layout.find_by}
     df.write.mode("overwrite").options(partitionOverwriteMode=mode, **filters).partitionBy(partition_by).parquet(path)
 
 
-def _about(spark: SparkSession, path: str) -> tuple[StructType, list[str]]:
-    """The schema of a table, and the columns by which its rows are found."""
+@contextmanager
+def _registered(spark: SparkSession, path: str, schema: StructType, layout: Layout, mode: str = "static") -> Iterator[str]:
+    """A passing name for the folder at ``path`` in the session's catalog, the only place where Spark
+    looks up buckets. The partitions are those found in the folder."""
+    settings = {"spark.sql.hive.manageFilesourcePartitions": "false", "spark.sql.sources.partitionOverwriteMode": mode}
+    before = {name: spark.conf.get(name) for name in settings}
+    table = f"_tidesync_t_{uuid.uuid4().hex}"
+    columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    keys, location = ", ".join(quote(c) for c in layout.join_by), path.replace("'", "\\'")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        spark.sql(
+            f"CREATE TABLE {table} ({columns}, {PART} string) USING parquet PARTITIONED BY ({PART}) "
+            f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {layout.buckets} BUCKETS LOCATION '{location}'"
+        )
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def _about(spark: SparkSession, path: str) -> tuple[StructType, Layout]:
+    """The schema of a table and how its rows are laid out."""
     about = json.loads(_read_text(spark, _schema_path(path)))
-    return StructType.fromJson(about["rows"]), about["find_by"]
+    return StructType.fromJson(about.pop("rows")), Layout(**about)
 
 
 def _schema(spark: SparkSession, path: str) -> StructType:
@@ -151,9 +201,13 @@ def _schema(spark: SparkSession, path: str) -> StructType:
 
 def read_stored(spark: SparkSession, path: str, values: Sequence | None = None) -> DataFrame:
     """The table at ``path``; with ``values`` only the partitions of these."""
-    schema = _schema(spark, path)
+    schema, layout = _about(spark, path)
     names = list(schema.names)
-    rows = spark.read.schema(schema.add(PART, "string")).parquet(path)
+    if layout.join_by:
+        with _registered(spark, path, schema, layout) as table:
+            rows = spark.table(table)
+    else:
+        rows = spark.read.schema(schema.add(PART, "string")).parquet(path)
     if values is not None:
         rows = rows.where(F.col(PART).isin(["n" if v is None else f"v{v}" for v in values]))
     return rows.select(*[col(c) for c in names])

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidesync.functions.compare import any_true
 from tidesync.functions.names import col
@@ -79,6 +80,18 @@ def row_index(rows: DataFrame, order_by: Sequence[Column | str], *, partitions:
     )
 
 
+def widened_schema(target: DataFrame, source: DataFrame) -> StructType:
+    """The columns of ``target`` and then those that only ``source`` has, each with a type that holds both sides' values."""
+    return target.limit(0).unionByName(source.limit(0), allowMissingColumns=True).schema
+
+
+def fit_schema(rows: DataFrame, schema: StructType, fill: bool = False) -> DataFrame:
+    """``rows`` with the types of ``schema``; with ``fill`` also with the columns that they lack, as NULL."""
+    return rows.select(
+        *[(col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema if fill or f.name in rows.columns]
+    )
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the cluster's checkpoint folder and cut its lineage."""
     from tidesync.sources.sink import ensure_checkpoint_dir

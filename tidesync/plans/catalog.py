@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tidesync.functions.compare import COLLATED, NULL_SAFE, STRICT, column_differences
 from tidesync.functions.fingerprint import row_fingerprint
@@ -25,8 +26,9 @@ from tidesync.functions.rules import price_band
 from tidesync.operators.changes import change_feed, change_summary, merge, sync_snapshot, update_from, update_set
 from tidesync.operators import diff
 from tidesync.operators.classify import ACTION, DELETE, INSERT, NOOP, OLD, UPDATE, classify, new, old
+from tidesync.operators.columns import fit_schema, widened_schema
 from tidesync.sources.feed import accepted_rows, file_by_snapshot, quarantine
-from tidesync.sources.sink import Output, change_table, open_table, write_changed
+from tidesync.sources.sink import Output, change_table, open_table, widen_stored, write_changed
 from tidesync.sources.tables import read_table
 from tidesync.spec import TableSpec
 
@@ -421,3 +423,34 @@ def apply_snapshot(
     out = out_dir.rstrip("/")
     outputs = [Output(f"{out}/quarantine", "feed_file", lambda _: quarantine(lines, KEY, COMPARED)), Output(f"{out}/changes", "feed_file", changes), *also]
     return write_changed(spark, table_path, result, partition_col, old_partition_col=f"_old_{partition_col}", also=outputs)
+
+
+def new_format_result(catalog: DataFrame, lines: DataFrame, columns: Sequence[str], old_values: tuple[str, ...] = ()) -> DataFrame:
+    """Sync with a file that has the supplier columns ``columns``, whatever the catalog has.
+
+    The catalog gains columns that only the file has, NULL in stored rows, and takes the wider type where both have
+    one. Columns that the file lacks are no change: they keep their values, and are NULL in new products.
+    """
+    accepted = accepted_rows(lines, KEY, columns, group=(), keep_conflicts=True, carry=("snapshot_ts",))
+    audit = [F.col("snapshot_ts").alias("created"), F.lit(None).cast("timestamp_ntz").alias("modified")]
+    source = accepted.select(col(KEY), *[col(c) for c in columns], *audit, "_conflict")
+    schema = widened_schema(catalog, source.drop("_conflict"))
+    incoming = fit_schema(source, StructType([*schema, StructField("_conflict", BooleanType())]))
+    return sync_snapshot(fit_schema(catalog, schema, fill=True), incoming, CATALOG_SPEC, conflict_col="_conflict", old_values=old_values)
+
+
+def sync_new_format(
+    spark: SparkSession, table_path: str, lines: DataFrame, columns: Sequence[str], name: str, out_dir: str, partition_col: str = "category"
+) -> dict:
+    """Make the catalog table match such a file, and write the change feed under ``out_dir`` in the same run.
+
+    The table's description changes first; that alone changes no value. A second run changes nothing."""
+    current = open_table(spark, table_path)
+    widen_stored(spark, table_path, widened_schema(current, lines.select(*[col(c) for c in columns])))
+    result = new_format_result(open_table(spark, table_path), lines, columns, (partition_col,))
+
+    def changes(touched: DataFrame) -> DataFrame:
+        return change_feed(touched).drop(f"_old_{partition_col}").withColumn("feed_file", F.lit(name))
+
+    also = [Output(f"{out_dir.rstrip('/')}/changes", "feed_file", changes)]
+    return write_changed(spark, table_path, result, partition_col, old_partition_col=f"_old_{partition_col}", also=also)

@@ -140,9 +140,31 @@ def write_table(df: DataFrame, path: str, partition_by: str, find_by: Sequence[s
     layout = Layout(list(find_by), list(join_by), buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = df.withColumn(PART, part_value(col(partition_by)))
     _save(_dealt(rows, layout), path, PART, "static", layout)
+    _describe(spark, path, df.schema, layout)
+
+
+def _describe(spark: SparkSession, path: str, schema: StructType, layout: Layout) -> None:
+    """Replace what is known of a table in one step, so that there is always a whole description."""
+    jvm, fresh = spark._jvm, f"{_schema_path(path)}-new"
+    _write_text(spark, fresh, json.dumps({"rows": schema.jsonValue(), **asdict(layout)}))
     files, where = _hadoop(spark, _schema_path(path))
-    _write_text(spark, f"{_schema_path(path)}-new", json.dumps({"rows": df.schema.jsonValue(), **asdict(layout)}))
-    files.rename(_hadoop(spark, f"{_schema_path(path)}-new")[1], where)
+    kind = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(kind, 1)
+    options[0] = kind.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(_hadoop(spark, fresh)[1], where, options)
+
+
+def widen_stored(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Give the table at ``path`` new columns or wider types. No file is written anew: what the
+    stored files lack reads as NULL, and narrower numbers are widened as they are read."""
+    finish_pending(spark, path)
+    now, layout = _about(spark, path)
+    lost = [c for c in now.names if c not in schema.names]
+    if lost:
+        raise ValueError(f"columns {lost} of the table are missing from its new schema")
+    if [(f.name, f.dataType) for f in now] != [(f.name, f.dataType) for f in schema]:
+        _describe(spark, path, schema, layout)
 
 
 def _dealt(rows: DataFrame, layout: Layout) -> DataFrame:

@@ -237,3 +237,26 @@ def test_scheduled_sync_refuses_an_empty_snapshot(spark, small_dir):
     if only_null_keys.count():
         with pytest.raises(ValueError):
             cat.sync_newest_snapshot(spark, root + "/catalog", only_null_keys, root + "/out")
+
+
+def test_lines_of_a_snapshot_in_one_file_are_shared_out_over_tasks(spark, monkeypatch):
+    from tidesync.plans.catalog import CATALOG_COLUMNS
+    from tidesync.sources.sink import scratch_path
+    from tidesync.streaming import catalog as stream
+
+    texts = [f"'{c}' as {c}" for c in ("supplier_code", "sku", "name", "description", "category", "color")]
+    products = spark.range(40).selectExpr("id as product_id", *texts, "cast(id as decimal(12,2)) as unit_price", "1 as size")
+    times = [f"timestamp_ntz'2026-01-01 00:00:00' as {c}" for c in ("created", "modified")]
+    stored = products.selectExpr("*", "'low' as price_band", *times).where("product_id < 30").select(*CATALOG_COLUMNS)
+    feed = products.selectExpr("*", "'a.csv' as feed_file", "timestamp_ntz'2026-01-02 00:00:00' as snapshot_ts")
+    root, seen, sync_result = scratch_path(spark, "one-file"), [], stream.sync_result
+    feed.coalesce(1).write.parquet(f"{root}/landing")
+
+    def watched(current, lines, **more):
+        seen.append(lines.rdd.getNumPartitions())
+        return sync_result(current, lines, **more)
+
+    monkeypatch.setattr(stream, "sync_result", watched)
+    got = stream.sync_stream(spark, f"{root}/landing", f"{root}/table", f"{root}/checkpoint", feed.schema, stored)
+    assert got.count() == 40
+    assert seen == [int(spark.conf.get("spark.sql.shuffle.partitions"))]

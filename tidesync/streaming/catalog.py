@@ -51,8 +51,9 @@ def apply_file(spark: SparkSession, lines: DataFrame, batch_id: int, table_dir:
     log = _read_log(spark, table_dir)
     if log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
         return "replayed"
-    # The batch is read several times (checks, then the sync); keep it in memory once.
-    lines = lines.persist()
+    # The batch is read several times (checks, then the sync); keep it in memory once. One file may
+    # reach few tasks, so its lines are dealt out by product, as the sync needs them.
+    lines = lines.repartition(col("product_id")).persist()
     # One row per file in the batch: a handful of values reach the driver.
     files = lines.groupBy("feed_file").agg(F.max("snapshot_ts").alias("snapshot_ts"), F.count(F.lit(1)).alias("n")).collect()
     if not files:

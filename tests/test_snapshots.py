@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import rows
 from tidesync.operators.changes import next_state
 from tidesync.plans import catalog as cat
-from tidesync.sources.sink import scratch_path
+from tidesync.sources.sink import scratch_path, write_table
 from tidesync.sources.tables import read_table
 from tidesync.streaming.snapshots import MANIFEST, snapshot_log, snapshot_stream
 
@@ -99,3 +99,15 @@ def test_a_stop_while_a_snapshot_is_written_is_made_good(spark, small_dir, monke
     assert len(written) == 2 and snapshot_log(spark, f"{supplier.root}/out").isEmpty()
     assert supplier.run() == (supplier.after(name), {name: ("applied", 3, 3)})
     assert not spark.read.parquet(f"{supplier.root}/out/changes").isEmpty()
+
+
+def test_a_snapshot_is_compared_with_the_catalog_once(spark, monkeypatch):
+    columns = ", ".join(f"'{c}' as {c}" for c in ("supplier_code", "sku", "name", "description", "category", "color"))
+    time = "timestamp_ntz'2026-01-01 00:00:00'"
+    lines = spark.sql(f"select 1 as product_id, {columns}, 1.50 as unit_price, 1 as size, 'a.csv' as feed_file, 2 as line_no, {time} as snapshot_ts")
+    stored = lines.selectExpr("*", "'low' as price_band", f"{time} as created", f"{time} as modified").select(*cat.CATALOG_COLUMNS)
+    path, kept = scratch_path(spark, "compared-once"), []
+    write_table(stored, f"{path}/catalog", "category")
+    monkeypatch.setattr(cat, "write_changed", lambda spark, path, result, *_, **__: kept.append(result.is_cached))
+    cat.apply_snapshot(spark, f"{path}/catalog", lines, "a.csv", path)
+    assert kept == [True]

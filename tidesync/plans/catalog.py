@@ -419,10 +419,14 @@ def apply_snapshot(
         return change_feed(touched).drop(f"_old_{partition_col}").withColumn("feed_file", F.lit(name))
 
     current = open_table(spark, table_path).select(*[col(c) for c in CATALOG_COLUMNS])
-    result = sync_result(current, lines, old_values=(partition_col,))
+    # Read twice: to find the changed partitions, and to write their rows.
+    result = sync_result(current, lines, old_values=(partition_col,)).persist()
     out = out_dir.rstrip("/")
     outputs = [Output(f"{out}/quarantine", "feed_file", lambda _: quarantine(lines, KEY, COMPARED)), Output(f"{out}/changes", "feed_file", changes), *also]
-    return write_changed(spark, table_path, result, partition_col, old_partition_col=f"_old_{partition_col}", also=outputs)
+    try:
+        return write_changed(spark, table_path, result, partition_col, old_partition_col=f"_old_{partition_col}", also=outputs)
+    finally:
+        result.unpersist()
 
 
 def new_format_result(catalog: DataFrame, lines: DataFrame, columns: Sequence[str], old_values: tuple[str, ...] = ()) -> DataFrame:

@@ -69,8 +69,10 @@ def apply_file(spark: SparkSession, lines: DataFrame, batch_id: int, table_dir:
         status = STALE
     else:
         current = open_table(spark, _catalog_path(table_dir)).select(*[col(c) for c in CATALOG_COLUMNS])
-        result = sync_result(current, lines, old_values=(partition_col,))
+        # Read twice: to find the changed partitions, and to write their rows.
+        result = sync_result(current, lines, old_values=(partition_col,)).persist()
         write_changed(spark, _catalog_path(table_dir), result, partition_col, old_partition_col=f"_old_{partition_col}")
+        result.unpersist()
     entry = spark.createDataFrame(
         [(batch_id, name, ts, status)], "batch_id long, feed_file string, snapshot_ts timestamp_ntz, status string"
     )

@@ -80,7 +80,7 @@ def apply_complete(spark: SparkSession, landing_dir: str, table_dir: str, schema
         folder = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(name)
         lines = spark.read.schema(schema).option("basePath", f"{landing_dir}/lines").parquet(f"{landing_dir}/lines/feed_file={folder}")
         lines = lines.withColumn("file", F.col("_metadata.file_path")).join(wanted, "file", "left_semi").drop("file", "part")
-        lines = lines.persist()  # read several times, from what may be many small files
+        lines = lines.repartition(col(KEY)).persist()  # read several times, from what may be many small files
         if lines.where(col(KEY).isNotNull()).isEmpty():  # it would delete the whole catalog
             _replace(entry(EMPTY), f"{table_dir}/snapshots", "feed_file")
             lines.unpersist()

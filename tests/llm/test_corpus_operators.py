@@ -271,3 +271,7 @@ def test_quality_is_learnt_from_texts_without_ids(spark):
     model = quality.train_quality(texts, "id", "t", sample_rows=150)
     scores = [r["quality"] for r in quality.score_quality(spark.createDataFrame([(good[0],), (junk[0],)], "t string"), "t", model).collect()]
     assert np.any(model.weights) and max(scores) > min(scores)
+
+
+def test_parts_of_a_large_corpus_stay_as_small_as_those_of_a_small_one():
+    assert all(size / repeated_text._parts(size) <= 1 << 20 for size in (10**6, 10**9, 10**10, 10**12))

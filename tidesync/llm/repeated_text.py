@@ -41,6 +41,12 @@ _OFTEN = 1 << 15
 _STEP = 64
 
 
+def _parts(size: int) -> int:
+    """Parts for a corpus of ``size`` bytes. Merging passes over the letters of a part fifty times, which
+    is twice as fast while they fit into a processor's cache, so parts do not grow with the corpus."""
+    return max(1024, size >> 19)
+
+
 def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of strings with one anchor: text, first start, number of starts, anchor hash."""
     if len(data) < LENGTH:
@@ -146,7 +152,7 @@ def remove_repeats(rows: DataFrame, key: str, text: str) -> DataFrame:
     # Texts that take part: all but copies. The filter may let a copy through, which changes no result.
     single = size_filter(outlines.join(copies.select("tag"), "tag", "left_anti"), "tag")
     size = outlines.agg(F.sum("n")).first()[0] or 0
-    buckets = max(1024, size >> 25)
+    buckets = _parts(size)
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Keys, tags, bytes and offsets of the texts that take part."""

@@ -34,7 +34,7 @@ def transform(letters: np.ndarray, bounds: np.ndarray) -> Transform:
         keys = keys << 8 | letters[begin + (place + covered) % size]
         covered += 1
     while True:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         keys = keys[order]
         rank = np.empty_like(keys)
         rank[order] = np.concatenate([[0], np.cumsum(keys[1:] != keys[:-1])])

@@ -35,7 +35,7 @@ _WIDTH = LENGTH + _SPREAD - 1
 #: Text that a task gathers before it sends off what it has found.
 _HELD_BYTES = 1 << 25
 #: Rows of one shard's transform, about.
-_SHARD_ROWS = 1 << 16
+_SHARD_ROWS = 1 << 18
 #: Places from which on an anchor is never left to one task. Their number is known to within steps.
 _OFTEN = 1 << 15
 _STEP = 64
@@ -97,14 +97,22 @@ def _repeats(anchor: np.ndarray, name: np.ndarray, owner: np.ndarray, count: np.
             own = np.arange(_WIDTH + 1) < sizes[k : k + per, None]
             parts.append(transform(letters[k : k + per][own], np.concatenate([[0], np.cumsum(sizes[k : k + per])])))
             rows.append(np.flatnonzero(own) + k * (_WIDTH + 1))
-        source, starts, interval = merge(parts, LENGTH)
-        cell = np.empty(len(starts), np.int64)
-        for k, own in enumerate(rows):
-            mine = source == k
-            cell[mine] = own[starts[mine]]
+        if len(parts) == 1:
+            cell, interval = rows[0][parts[0].starts], None
+        else:
+            source, starts, interval = merge(parts, LENGTH)
+            cell = np.empty(len(starts), np.int64)
+            for k, own in enumerate(rows):
+                mine = source == k
+                cell[mine] = own[starts[mine]]
         run, place = cell // (_WIDTH + 1), cell % (_WIDTH + 1)
         whole = place < count[kept[sort]][run]
-        run, place, interval = run[whole], place[whole], interval[whole]
+        run, place = run[whole], place[whole]
+        if interval is None:  # nothing to merge: equal strings are neighbours
+            strings = np.lib.stride_tricks.sliding_window_view(letters.ravel(), LENGTH)[cell[whole]]
+            interval = np.concatenate([[0], np.cumsum((strings[1:] != strings[:-1]).any(1))])
+        else:
+            interval = interval[whole]
         smallest = np.full(int(interval.max()) + 1, np.iinfo(np.int64).max)
         np.minimum.at(smallest, interval, least[sort][run])
         first[sort[run], place] = smallest[interval]
